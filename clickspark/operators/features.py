@@ -48,17 +48,25 @@ def features_activity(cat: Catalog) -> DataFrame:
                        "search_category_id", "num_phone_requests", "num_views")
 
 
+def fill_categorical(rows: DataFrame) -> DataFrame:
+    """-1 for NULL or NaN in the five categorical-model features; other columns kept."""
+    filled = {
+        "position": fill_missing("position", FILL).cast("int"),
+        "price": fill_missing("price", float(FILL)),
+        "hist_ctr": fill_missing("hist_ctr", float(FILL)),
+        "category_id": fill_missing("category_id", FILL).cast("int"),
+        "search_category_id": fill_missing("search_category_id", FILL).cast("int"),
+    }
+    return rows.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in rows.columns])
+
+
 def filled_sides(cat: Catalog) -> DataFrame:
     """Both sides with -1 for NULL or NaN in the five categorical-model features."""
     train, score = _sides(cat)
     rows = train.unionByName(score)
-    return rows.select(
-        "side", "row_id", "is_click",
-        fill_missing("position", FILL).cast("int").alias("position"),
-        fill_missing("price", float(FILL)).alias("price"),
-        fill_missing("hist_ctr", float(FILL)).alias("hist_ctr"),
-        fill_missing("category_id", FILL).cast("int").alias("category_id"),
-        fill_missing("search_category_id", FILL).cast("int").alias("search_category_id"))
+    return fill_categorical(rows.select(
+        "side", "row_id", "is_click", "position", "price", "hist_ctr", "category_id",
+        "search_category_id"))
 
 
 def factor_levels(train: DataFrame, factors=FACTORS) -> DataFrame:

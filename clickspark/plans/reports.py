@@ -239,3 +239,19 @@ pairs AS (SELECT c.imp_id, c.region_id,
           FROM clicks c JOIN visits1 v ON c.user_id = v.user_id)
 SELECT region_id, hour, count(*)::BIGINT AS pairs, count(DISTINCT imp_id)::BIGINT AS clicks
 FROM pairs GROUP BY ALL"""
+
+
+def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> DataFrame:
+    """Daily clicks of click-visit pairs per search parent category, with a
+    seven-day smoothed forecast flagged 'estimate' after the actual days."""
+    from clickspark.operators.forecast import holt_forecast
+    from clickspark.operators.joins import distinct_visits, user_agent_clicks
+    cat = Catalog(spark, source_dir)
+    visits = (distinct_visits(cat).where(F.col("user_id").isNotNull()
+                                         & F.col("view_time").isNotNull())
+              .groupBy("user_id", F.to_date("view_time").alias("day"))
+              .agg(F.count(F.lit(1)).alias("visits")))
+    pairs = (user_agent_clicks(cat).join(visits, "user_id")
+             .withColumn("clicks", F.col("visits") * F.col("is_click")))
+    out = holt_forecast(pairs, "parent_category_id", "day", "clicks", horizon)
+    return out.select("parent_category_id", "day", F.col("value").alias("clicks"), "kind")
