@@ -114,8 +114,12 @@ def apply_levels(rows: DataFrame, ordered: dict[str, list[int]], factors=FACTORS
 
 
 def features_categorical(cat: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Filled feature rows of both sides with their level indexes, and the level table."""
-    rows = filled_sides(cat)
+    """Filled feature rows of both sides with their level indexes, and the level table.
+
+    The joined rows are cached: learning the levels reads them once and the
+    caller reads them again.
+    """
+    rows = filled_sides(cat).persist()
     levels = factor_levels(rows.where(F.col("side") == "train"))
     out = apply_levels(rows, collect_levels(levels))
     return out.select("side", "row_id", "is_click", "position", "price", "hist_ctr",

@@ -127,11 +127,14 @@ def with_factor_text(df: DataFrame, levels: dict[str, list[int]]) -> DataFrame:
 
 def fit_forest(train: DataFrame, numeric: Sequence[str], levels: dict[str, list[int]] | None = None,
                label: str = "is_click", trees: int = FOREST_TREES, seed: int = 7,
-               max_depth: int = FOREST_DEPTH) -> PipelineModel:
+               max_depth: int = FOREST_DEPTH, max_memory_mb: int = 1024,
+               cache_node_ids: bool = True) -> PipelineModel:
     """Regression forest of ``trees`` trees, each on rows drawn without replacement.
 
     The 0/1 click is a number, so each tree predicts a click share and the
     forest's mean is a probability. Factors enter as categorical features.
+    Node ids of the rows are cached between levels (checkpointed to the shared
+    folder), so deep trees do not re-walk every row from the root.
     """
     levels = levels or {}
     indexers = category_indexers(levels)
@@ -142,7 +145,8 @@ def fit_forest(train: DataFrame, numeric: Sequence[str], levels: dict[str, list[
         featuresCol="__features", labelCol=label, predictionCol="score", numTrees=trees,
         bootstrap=False, subsamplingRate=FOREST_SUBSAMPLE,
         featureSubsetStrategy=str(max(1, p // 3)), minInstancesPerNode=FOREST_MIN_ROWS,
-        maxDepth=max_depth, maxBins=max_bins, seed=seed)
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, maxMemoryInMB=max_memory_mb,
+        cacheNodeIds=cache_node_ids)
     pipeline = Pipeline(stages=[*indexers, VectorAssembler(inputCols=inputs, outputCol="__features"),
                                 forest])
     return pipeline.fit(with_factor_text(train, levels).withColumn(label, F.col(label).cast("double")))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from clickspark.functions.dates import parse_view_time
 from clickspark.operators.relational import distinct_events
 from clickspark.session import join_path, run_folder
-from clickspark.sources.store import publish_version, read_latest
+from clickspark.sources.store import publish_version
 from clickspark.sources.tables import Catalog
 
 NULL_BATCH = "undated"
@@ -82,8 +82,8 @@ class ActivityTable:
         whether the table changed."""
         if batch_id in self.merged:
             return False
-        publish_version(fold(self.state, batch_activity(views, requests)), self.state_root)
-        self.state = read_latest(self.spark, self.state_root)
+        path = publish_version(fold(self.state, batch_activity(views, requests)), self.state_root)
+        self.state = self.spark.read.parquet(path)
         self.merged.add(batch_id)
         ledger = self.spark.createDataFrame([(b,) for b in sorted(self.merged)], "batch string")
         publish_version(ledger, self.ledger_root)
