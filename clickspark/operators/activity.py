@@ -112,3 +112,38 @@ def user_history(cat: Catalog, user: DataFrame | int) -> DataFrame:
         F.col("request_date").alias("event_time"), format_time("request_date").alias("raw_time"))
     return visits.unionByName(phones).orderBy(F.col("event_time").asc_nulls_last(),
                                               "source", "event_id")
+
+
+def ad_click_profile(cat: Catalog) -> DataFrame:
+    """Per-ad profile, the ad-side counterpart of the user profile: impressions
+    of any object type, labelled contextual impressions, clicks, click rate,
+    page views and phone requests of every ad in the ads table.
+
+    Each log is reduced to distinct events, then counted per ad with a
+    partial-then-final aggregate, so an ad holding a large share of the
+    impressions is combined map-side; the per-ad counts (one row per ad) are
+    then left-joined onto the ads.
+    """
+    imps = distinct_events(cat.impressions.select("imp_id", "ad_id", "object_type", "is_click"),
+                           "imp_id")
+    labelled = (F.col("object_type") == 3) & F.col("is_click").isNotNull()
+    per_ad = imps.groupBy("ad_id").agg(
+        F.count(F.lit(1)).alias("num_impressions"),
+        F.count_if(labelled).alias("num_contextual"),
+        F.count_if(labelled & (F.col("is_click") == 1)).alias("num_clicks"))
+    views = (distinct_events(cat.visits.select("visit_id", "ad_id"), "visit_id")
+             .groupBy("ad_id").agg(F.count(F.lit(1)).alias("num_views")))
+    phones = (distinct_events(cat.phone_requests.select("request_id", "ad_id"), "request_id")
+              .groupBy("ad_id").agg(F.count(F.lit(1)).alias("num_phone_requests")))
+    out = (cat.ads.select("ad_id", "category_id", "is_context")
+           .join(per_ad, "ad_id", "left").join(views, "ad_id", "left")
+           .join(phones, "ad_id", "left"))
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "ad_id", "category_id", "is_context",
+        F.coalesce("num_impressions", zero).alias("num_impressions"),
+        F.coalesce("num_contextual", zero).alias("num_contextual"),
+        F.coalesce("num_clicks", zero).alias("num_clicks"),
+        F.try_divide(F.col("num_clicks"), F.col("num_contextual")).alias("ctr"),
+        F.coalesce("num_views", zero).alias("num_views"),
+        F.coalesce("num_phone_requests", zero).alias("num_phone_requests"))

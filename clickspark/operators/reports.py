@@ -236,3 +236,23 @@ def region_time_hourly(cat: Catalog) -> DataFrame:
     return (clicks.join(per_hour, "user_id")
             .groupBy("region_id", "hour")
             .agg(F.sum("visits").alias("pairs"), F.count(F.lit(1)).alias("clicks")))
+
+
+def clicks_by_region_hour_rate(cat: Catalog) -> DataFrame:
+    """Labelled contextual impressions, clicks and click rate per region of the
+    search location and hour of the search time.
+
+    The rate is over impressions, not over visits, so it complements the
+    click-visit pair counts of ``region_time_hourly``. Impressions whose search
+    or search location is unknown drop (inner joins); the location table is
+    small and joins by broadcast under the planner's size check.
+    """
+    imps = labelled_contextual(cat.impressions).select("search_id", "is_click")
+    searches = cat.searches.select("search_id", "location_id",
+                                   F.hour("search_date").alias("hour"))
+    rows = imps.join(searches, "search_id").join(
+        cat.locations.select("location_id", "region_id"), "location_id")
+    return (rows.groupBy("region_id", "hour")
+            .agg(F.count(F.lit(1)).alias("impressions"),
+                 F.count_if(F.col("is_click") == 1).alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("impressions")))

@@ -93,3 +93,27 @@ UNION ALL
 SELECT 'phone_request', request_id, ad_id, request_date,
        strftime(request_date, '%Y-%m-%d %H:%M:%S')
 FROM phone_requests WHERE user_id IN (SELECT user_id FROM top)"""
+
+
+def ad_click_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-ad impressions, labelled contextual impressions, clicks, click rate,
+    page views and phone requests for every ad: the ad-side targeting profile."""
+    return A.ad_click_profile(Catalog(spark, source_dir))
+
+
+AD_CLICK_PROFILE_SQL = """
+WITH i AS (SELECT ad_id,
+                  count(*) AS n,
+                  count(*) FILTER (WHERE object_type = 3 AND is_click IS NOT NULL) AS nc,
+                  count(*) FILTER (WHERE object_type = 3 AND is_click = 1) AS nk
+           FROM (SELECT DISTINCT imp_id, ad_id, object_type, is_click FROM impressions)
+           GROUP BY ad_id),
+v AS (SELECT ad_id, count(DISTINCT visit_id) AS n FROM visits GROUP BY ad_id),
+p AS (SELECT ad_id, count(DISTINCT request_id) AS n FROM phone_requests GROUP BY ad_id)
+SELECT a.ad_id, a.category_id, a.is_context,
+       coalesce(i.n, 0)::BIGINT AS num_impressions, coalesce(i.nc, 0)::BIGINT AS num_contextual,
+       coalesce(i.nk, 0)::BIGINT AS num_clicks,
+       CASE WHEN i.nc > 0 THEN i.nk::DOUBLE / i.nc END AS ctr,
+       coalesce(v.n, 0)::BIGINT AS num_views, coalesce(p.n, 0)::BIGINT AS num_phone_requests
+FROM ads a LEFT JOIN i ON a.ad_id = i.ad_id LEFT JOIN v ON a.ad_id = v.ad_id
+LEFT JOIN p ON a.ad_id = p.ad_id"""

@@ -241,6 +241,23 @@ SELECT region_id, hour, count(*)::BIGINT AS pairs, count(DISTINCT imp_id)::BIGIN
 FROM pairs GROUP BY ALL"""
 
 
+def clicks_by_region_hour_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled contextual impressions, clicks and click rate per region of the
+    search location and hour of the search time."""
+    return R.clicks_by_region_hour_rate(Catalog(spark, source_dir))
+
+
+CLICKS_BY_REGION_HOUR_RATE_SQL = """
+WITH i AS (SELECT DISTINCT imp_id, search_id, is_click FROM impressions
+           WHERE object_type = 3 AND is_click IS NOT NULL)
+SELECT l.region_id, hour(s.search_date)::INT AS hour, count(*)::BIGINT AS impressions,
+       count(*) FILTER (WHERE i.is_click = 1)::BIGINT AS clicks,
+       (count(*) FILTER (WHERE i.is_click = 1))::DOUBLE / count(*) AS ctr
+FROM i JOIN searches s ON i.search_id = s.search_id
+JOIN locations l ON s.location_id = l.location_id
+GROUP BY ALL"""
+
+
 def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> DataFrame:
     """Daily clicks of click-visit pairs per search parent category, with a
     seven-day smoothed forecast flagged 'estimate' after the actual days."""

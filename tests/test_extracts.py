@@ -33,6 +33,7 @@ CASES = [
     (activity.views_per_user, activity.VIEWS_PER_USER_SQL),
     (activity.user_activity, activity.USER_ACTIVITY_SQL),
     (activity.user_click_profile, activity.USER_CLICK_PROFILE_SQL),
+    (activity.ad_click_profile, activity.AD_CLICK_PROFILE_SQL),
     (activity.user_history, activity.USER_HISTORY_SQL),
 ]
 

@@ -22,6 +22,7 @@ CASES = [
     (reports.stacked_hourly_totals, reports.STACKED_HOURLY_TOTALS_SQL),
     (reports.histctr_bins, reports.HISTCTR_BINS_SQL),
     (reports.region_time_hourly, reports.REGION_TIME_HOURLY_SQL),
+    (reports.clicks_by_region_hour_rate, reports.CLICKS_BY_REGION_HOUR_RATE_SQL),
 ]
 
 
