@@ -18,7 +18,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,16 +239,57 @@ def entropy_of(p: float) -> float:
     return 0.0 if p <= 0 or p >= 1 else -(p * math.log2(p) + (1 - p) * math.log2(1 - p))
 
 
+def tree_structure(model: PipelineModel) -> dict:
+    """The nodes of a fitted tree as nested dicts: each node's prediction and,
+    for a split node, its gain, feature index, split and two children."""
+    def walk(node) -> dict:
+        if node.getClass().getSimpleName() != "InternalNode":
+            return {"prediction": float(node.prediction())}
+        split = node.split()
+        out = {"prediction": float(node.prediction()), "gain": float(node.gain()),
+               "feature": int(split.featureIndex()),
+               "left": walk(node.leftChild()), "right": walk(node.rightChild())}
+        if split.getClass().getSimpleName() == "CategoricalSplit":
+            out["left_categories"] = [float(v) for v in split.leftCategories()]
+        else:
+            out["threshold"] = float(split.threshold())
+        return out
+    return walk(model.stages[-1]._java_obj.rootNode())
+
+
+def cut_back_prediction(node: dict, features: Sequence[str], min_gain: float) -> Column:
+    """Prediction, as a column expression over the feature columns, of the tree
+    grown with ``min_gain`` as the least gain of a split.
+
+    MLlib leaves a node unsplit when its best split gains less than the least
+    gain, and the least gain never changes which split is best. So the tree
+    grown with a larger least gain is the tree grown with a smaller one, cut
+    back at every node whose gain is below the larger value.
+    """
+    if "gain" not in node or node["gain"] < min_gain:
+        return F.lit(node["prediction"])
+    value = F.col(features[node["feature"]]).cast("double")
+    goes_left = (value.isin(*node["left_categories"]) if "left_categories" in node
+                 else value <= F.lit(node["threshold"]))
+    return F.when(goes_left, cut_back_prediction(node["left"], features, min_gain)).otherwise(
+        cut_back_prediction(node["right"], features, min_gain))
+
+
 def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: DataFrame, key: str,
                    costs: Sequence[float], complexities: Sequence[float], reps: int,
-                   label: str = "is_click", parallelism: int = 8) -> DataFrame:
+                   label: str = "is_click", parallelism: int = 16) -> DataFrame:
     """Accuracy over bootstrap resamples for each (miss cost, complexity) point.
 
     For each resample the tree is fitted with weight = resample weight x cost
     of the row's class, and scored on the rows the resample left out (weight
     0). Complexity is the least information gain a split must bring, relative
-    to the entropy of the weighted root. Fits run concurrently as independent
-    Spark jobs over one cached frame.
+    to the entropy of the weighted root. One tree per (cost, resample) is
+    fitted at the smallest complexity; the trees of the larger complexities
+    are exactly that tree cut back (see ``cut_back_prediction``), so a third
+    of the fits suffice. Fits run concurrently as independent Spark jobs over
+    one cached frame (``parallelism`` at a time, which overlaps the Spark
+    driver's work between the short jobs of a fit), and one aggregate scores
+    every point and resample.
     """
     spark = train.sparkSession
     wide = (weights.groupBy(key).pivot("rep", list(range(1, reps + 1))).agg(F.first("weight")))
@@ -258,42 +299,39 @@ def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: DataFrame
                      F.count(F.lit(1)).alias("n")).first()
     base_rate = float(stats["p"] or 0.0)
 
-    def fit_one(cost: float, complexity: float, rep: int):
+    def root_entropy(cost: float) -> float:
+        pos = base_rate * cost
+        return entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
+
+    least = min(complexities)
+
+    def fit_one(cost: float, rep: int):
         w = F.col(f"w{rep}") * F.when(F.col(label) == 1, F.lit(float(cost))).otherwise(F.lit(1.0))
         weighted = data.withColumn("__w", w.cast("double"))
-        pos = base_rate * cost
-        root = entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
         model = entropy_tree(weighted.where(F.col("__w") > 0), features, label, weight="__w",
-                             min_info_gain=complexity * root, max_depth=5)
-        return cost, complexity, rep, model
+                             min_info_gain=least * root_entropy(cost), max_depth=5)
+        return cost, rep, tree_structure(model)
 
-    grid = [(c, cp, r) for c in costs for cp in complexities for r in range(1, reps + 1)]
+    fits = [(c, r) for c in costs for r in range(1, reps + 1)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(lambda g: fit_one(*g), grid))
-
-    def accuracy_of(point):
-        cost, complexity = point
-        models = [(rep, m) for c, cp, rep, m in fitted if (c, cp) == point]
-        scored = models[0][1].stages[0].transform(data)
-        for rep, model in models:
-            tree = (model.stages[-1].copy().setFeaturesCol("__features")
-                    .setPredictionCol(f"__p{rep}").setLeafCol("")
-                    .setProbabilityCol(f"__pr{rep}").setRawPredictionCol(f"__r{rep}"))
-            scored = tree.transform(scored)
-        aggs = [F.avg(F.when(F.col(f"w{rep}") == 0,
-                             (F.col(f"__p{rep}") == F.col(label)).cast("double"))).alias(f"a{rep}")
-                for rep, _ in models]
-        row = scored.agg(*aggs).first()
-        accs = [row[f"a{rep}"] for rep, _ in models if row[f"a{rep}"] is not None]
-        mean = sum(accs) / len(accs) if accs else None
-        sd = (math.sqrt(sum((a - mean) ** 2 for a in accs) / (len(accs) - 1))
-              if len(accs) > 1 else None)
-        return (float(cost), float(complexity), mean, sd)
+        trees = {(c, r): tree for c, r, tree in pool.map(lambda g: fit_one(*g), fits)}
 
     points = [(c, cp) for c in costs for cp in complexities]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(accuracy_of, points))
+    aggs = []
+    for i, (cost, complexity) in enumerate(points):
+        for rep in range(1, reps + 1):
+            pred = cut_back_prediction(trees[(cost, rep)], features, complexity * root_entropy(cost))
+            hit = (pred == F.col(label).cast("double")).cast("double")
+            aggs.append(F.avg(F.when(F.col(f"w{rep}") == 0, hit)).alias(f"a{i}_{rep}"))
+    row = data.agg(*aggs).first()
     data.unpersist()
+    results = []
+    for i, (cost, complexity) in enumerate(points):
+        accs = [row[f"a{i}_{rep}"] for rep in range(1, reps + 1) if row[f"a{i}_{rep}"] is not None]
+        mean = sum(accs) / len(accs) if accs else None
+        sd = (math.sqrt(sum((a - mean) ** 2 for a in accs) / (len(accs) - 1))
+              if len(accs) > 1 else None)
+        results.append((float(cost), float(complexity), mean, sd))
     best = max(results, key=lambda r: (r[2] if r[2] is not None else -1.0, r[1], -r[0]))
     rows = [(c, cp, acc, sd, (c, cp) == (best[0], best[1])) for c, cp, acc, sd in results]
     schema = T.StructType([T.StructField("cost", T.DoubleType()),

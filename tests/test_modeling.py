@@ -142,3 +142,33 @@ def test_model_save_reload_scores_identically(spark, sf01):
     out = MP.model_save_reload(spark, sf01)
     assert out.count() == out.select("row_id").distinct().count()
     assert out.where(F.col("score_original") != F.col("score_reloaded")).count() == 0
+
+
+def test_cut_back_tree_equals_refit_with_larger_gain(spark, sf01):
+    """A tree grown at a small least gain and cut back at a larger one predicts
+    exactly like the tree grown at the larger one, on every training row."""
+    rows = MP.tree_rows(Catalog(spark, sf01)).withColumn(
+        "__w", F.when(F.col("is_click") == 1, F.lit(5.0)).otherwise(F.lit(1.0))).persist()
+    features = list(MP.FE.ACTIVITY_FEATURES)
+    small = MD.tree_structure(MD.entropy_tree(rows, features, weight="__w",
+                                              min_info_gain=1e-4, max_depth=5))
+    assert "gain" in small
+    sizes = set()
+    for gain in (1e-3, 1e-2, 5e-2):
+        refit = MD.entropy_tree(rows, features, weight="__w", min_info_gain=gain, max_depth=5)
+        scored = refit.transform(rows).withColumn(
+            "cut", MD.cut_back_prediction(small, features, gain))
+        assert scored.where(F.col("cut") != F.col("prediction")).count() == 0
+        assert scored.count() == rows.count()
+        sizes.add(refit.stages[-1].numNodes)
+    assert len(sizes) > 1
+    rows.unpersist()
+
+
+def test_cost_tuning_grid(spark, sf01):
+    grid = MP.tree_cost_tuned(spark, sf01).collect()
+    assert len(grid) == len(MP.COST_GRID) * len(MP.COMPLEXITY_GRID)
+    assert sum(r.selected for r in grid) == 1
+    assert all(0.0 <= r.accuracy <= 1.0 for r in grid)
+    best = max(grid, key=lambda r: (r.accuracy, r.complexity, -r.cost))
+    assert best.selected
