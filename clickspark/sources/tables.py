@@ -8,11 +8,13 @@ into the parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickspark.operators.relational import take_prefix
 from clickspark.schemas import SCHEMAS, TABLE_NAMES
 from clickspark.session import join_path
 
@@ -68,6 +70,17 @@ class Catalog:
         self.register_views()
         return self.spark.sql(query, **frames)
 
+    def fetch(self, query: str, n: int = -1, order: Sequence[str] = ()) -> DataFrame:
+        """The result of ``query``, all rows for ``n = -1``, else its first ``n``
+        rows in ``order`` (a unique key, so the prefix is deterministic) with a
+        1-based ``row_id``."""
+        out = self.sql(query)
+        if n == -1:
+            return out
+        if not order:
+            raise ValueError("a prefix of n rows needs an order")
+        return take_prefix(out, n, list(order))
+
 
 def list_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> DataFrame:
     """One row per table: name, stored row count (copies included), column count."""

@@ -69,3 +69,31 @@ def test_member_filter_null_semantics(spark):
     assert df.count() == 3 and filter_members(df, {"c": None}).count() == 3
     assert filter_members(df, {"c": [1]}).count() == 1
     assert filter_members(df, {"c": [1, None]}).count() == 2
+
+
+def test_cluster_labels_and_manual_order(spark, sf01):
+    from clickspark.functions.labels import (CLUSTER_LABELS, FORECAST_KIND_ORDER, label_values,
+                                             sort_dimension)
+    clusters = reports.cluster_hourly_clicks(spark, sf01)
+    labelled = clusters.withColumn("label", label_values("cluster", CLUSTER_LABELS)).collect()
+    assert labelled and all(r.label == f"Cluster {r.cluster}" for r in labelled)
+    codes = spark.createDataFrame([(-1,), (0,), (7,), (None,)], "c int")
+    got = {r.c: r.label for r in codes.withColumn("label", label_values("c", CLUSTER_LABELS)).collect()}
+    assert got == {-1: "Cluster Outliers", 0: "Not Clustered", 7: "7", None: None}
+    kinds = spark.createDataFrame([("estimate",), (None,), ("actual",), ("other",)], "kind string")
+    ordered = [r.kind for r in sort_dimension(kinds, "kind", FORECAST_KIND_ORDER).collect()]
+    assert ordered == ["actual", "estimate", "other", None]
+    assert [r.kind for r in sort_dimension(kinds, "kind").collect()] == \
+        ["actual", "estimate", "other", None]
+
+
+def test_fetch_is_whole_result_or_ordered_prefix(spark, odd):
+    from clickspark.sources.tables import Catalog
+    cat = Catalog(spark, odd)
+    query = "SELECT DISTINCT imp_id, position FROM impressions"
+    whole = cat.fetch(query)
+    assert whole.count() == cat.impressions.select("imp_id").distinct().count()
+    first = cat.fetch(query, 6, ["imp_id"]).orderBy("row_id").collect()
+    smallest = sorted(r.imp_id for r in whole.collect())[:6]
+    assert [r.imp_id for r in first] == smallest
+    assert [r.row_id for r in first] == list(range(1, len(smallest) + 1))
