@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.functions.members import filter_members, filter_params
+from clickspark.functions.members import filter_members, filter_params, member_predicate
 from clickspark.operators.joins import (category_position_rows, distinct_visits,
                                         labelled_contextual, region_clicks, user_agent_clicks)
 from clickspark.sources.tables import Catalog
@@ -136,31 +136,35 @@ def dashboard_reports(cat: Catalog, browser=None, os=None, device=None, parent_c
     Shared filters (browser, OS, search parent category) apply to every
     sheet; device only to 'hour_category' and ad category only to 'position'.
     Each pair counts its click, so a sheet's clicks are sums of visit counts.
+
+    The clicks meet the visits per (user, hour) once, in one aggregate at the
+    grain of every sheet key and sheet filter (bounded by the dimensions, not
+    by the rows). Each sheet sums that table conditionally instead of
+    filtering it, so the three sheets share its one shuffle; a sheet key
+    appears when at least one of its rows passes the sheet's filter.
     """
     clicks = filter_members(user_agent_clicks(cat), {
         "user_agent_family_id": browser, "user_agent_os_id": os,
         "parent_category_id": parent_category})
-    per_hour = visits_per_user_hour(cat)
-    per_user = per_hour.groupBy("user_id").agg(F.sum("visits").alias("visits"))
-
-    position = (filter_members(clicks, {"ad_category_id": ad_category})
-                .join(per_user, "user_id")
-                .groupBy("position").agg(F.sum(F.col("visits") * F.col("is_click")).alias("clicks"))
-                .select(F.lit("position").alias("sheet"), "position",
-                        F.lit(None).cast("int").alias("hour"),
-                        F.lit(None).cast("int").alias("parent_category_id"), "clicks"))
-    hour_category = (filter_members(clicks, {"user_device_id": device})
-                     .join(per_hour, "user_id")
-                     .groupBy("hour", "parent_category_id")
-                     .agg(F.sum(F.col("visits") * F.col("is_click")).alias("clicks"))
-                     .select(F.lit("hour_category").alias("sheet"),
-                             F.lit(None).cast("int").alias("position"), "hour",
-                             "parent_category_id", "clicks"))
-    hour = (clicks.join(per_hour, "user_id")
-            .groupBy("hour").agg(F.sum(F.col("visits") * F.col("is_click")).alias("clicks"))
-            .select(F.lit("hour").alias("sheet"), F.lit(None).cast("int").alias("position"),
-                    "hour", F.lit(None).cast("int").alias("parent_category_id"), "clicks"))
-    return position.unionByName(hour_category).unionByName(hour)
+    grain = clicks.join(visits_per_user_hour(cat), "user_id").groupBy(
+        "position", "ad_category_id", "user_device_id", "parent_category_id", "hour").agg(
+        F.sum(F.col("visits") * F.col("is_click")).alias("clicks"))
+
+    def sheet(name: str, keys: list[str], keep) -> DataFrame:
+        keep = F.lit(True) if keep is None else keep
+        out = (grain.groupBy(*keys)
+               .agg(F.sum(F.when(keep, F.col("clicks"))).alias("clicks"),
+                    F.count_if(keep).alias("__kept"))
+               .where(F.col("__kept") > 0))
+        return out.select(F.lit(name).alias("sheet"),
+                          *[F.col(k) if k in keys else F.lit(None).cast("int").alias(k)
+                            for k in ("position", "hour", "parent_category_id")],
+                          F.col("clicks").cast("long").alias("clicks"))
+
+    return (sheet("position", ["position"], member_predicate("ad_category_id", ad_category))
+            .unionByName(sheet("hour_category", ["hour", "parent_category_id"],
+                               member_predicate("user_device_id", device)))
+            .unionByName(sheet("hour", ["hour"], None)))
 
 
 def clicks_by_hour(cat: Catalog, browser=None, os=None, parent_category=None) -> DataFrame:

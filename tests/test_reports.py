@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickspark.plans import reports
+from clickspark.sources.tables import Catalog
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -97,3 +98,36 @@ def test_fetch_is_whole_result_or_ordered_prefix(spark, odd):
     smallest = sorted(r.imp_id for r in whole.collect())[:6]
     assert [r.imp_id for r in first] == smallest
     assert [r.row_id for r in first] == list(range(1, len(smallest) + 1))
+
+
+@pytest.mark.parametrize("filters", [
+    {"browser": [1, 2, None], "device": [1, None], "ad_category": [1040, 1054]},
+    {"parent_category": [1, 2, 3], "os": [1, 2], "device": [2]},
+    {"ad_category": [None], "device": []},
+])
+def test_dashboard_filters_match_listed_pairs(spark, odd, sf01, filters):
+    """Each sheet equals counting the listed click-visit pairs under its filters."""
+    from clickspark.functions.members import filter_members
+    from clickspark.operators import reports as R
+    from clickspark.operators.joins import user_agent_pairs
+    for source in (odd, sf01):
+        cat = Catalog(spark, source)
+        out = R.dashboard_reports(cat, **filters)
+        pairs = filter_members(user_agent_pairs(cat).withColumn("hour", F.hour("view_time")), {
+            "user_agent_family_id": filters.get("browser"), "user_agent_os_id": filters.get("os"),
+            "parent_category_id": filters.get("parent_category")})
+        expected = {
+            "position": filter_members(pairs, {"ad_category_id": filters.get("ad_category")})
+            .groupBy("position").agg(F.sum("is_click").alias("clicks")),
+            "hour_category": filter_members(pairs, {"user_device_id": filters.get("device")})
+            .groupBy("hour", "parent_category_id").agg(F.sum("is_click").alias("clicks")),
+            "hour": pairs.groupBy("hour").agg(F.sum("is_click").alias("clicks")),
+        }
+        keys = {"position": ["position"], "hour_category": ["hour", "parent_category_id"],
+                "hour": ["hour"]}
+        for sheet, want in expected.items():
+            got = out.where(F.col("sheet") == sheet).select(*keys[sheet], "clicks")
+            rows = sorted(map(tuple, got.collect()), key=str)
+            assert rows == sorted(map(tuple, want.collect()), key=str), sheet
+            if source == sf01 and (sheet == "hour" or filters.get("device") != []):
+                assert rows, sheet
