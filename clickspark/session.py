@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "clickspark", master: str | None = None,
@@ -27,6 +28,9 @@ def build_session(app_name: str = "clickspark", master: str | None = None,
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time, and splits skewed join partitions (one ad holds a tenth of
     all impressions). Times are zoneless, so the session runs in UTC.
+    Streaming state (the event ids seen so far, which deduplication must
+    remember for as long as copies can arrive) lives in RocksDB on executor
+    disk with changelog checkpoints in the shared folder, not in memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +42,8 @@ def build_session(app_name: str = "clickspark", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -8,6 +8,8 @@ and readers keep the latest row per key, so the output is exactly-once; a
 restart with the same ``root`` resumes from the checkpoint. Repeated events
 are removed by event id in the streaming state, so arrival order and batch
 boundaries never change the result, and nothing is dropped for lateness.
+That deduplication state grows with the ids seen; ``build_session`` keeps it
+in RocksDB (executor disk, changelog checkpoints in the shared folder).
 """
 
 from __future__ import annotations
@@ -33,7 +35,10 @@ def stream_path(folder: str, name: str) -> str:
     return join_path(folder, "{" + f"{name}.parquet" + "}")
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str,
+                files_per_batch: int = 1000) -> DataFrame:
+    """A table's files as a stream with its declared schema; a backlog is taken
+    ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_path(folder, name)))
 

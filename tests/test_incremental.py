@@ -106,6 +106,33 @@ def test_stream_restarts_give_batch_answer(spark, odd, job, names, sql):
     assert rows_of(again) == rows_of(out)
 
 
+def test_stream_restarts_with_rocksdb_state(spark, odd):
+    """The deduplication state kept in RocksDB, as sessions from build_session
+    keep it, gives the same answer across restarts."""
+    from clickspark.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        names = ["visits", "phone_requests"]
+        staging, chunks = _stage_in_parts(spark, odd, names)
+        root = tempfile.mkdtemp(prefix="stream-rocksdb-")
+        live = os.path.join(staging, "live")
+        for i in range(len(chunks[names[0]])):
+            for name in names:
+                _arrive(spark, staging, name, chunks[name][i])
+            out = ST.stream_user_activity(spark, odd, root=root, stream_dir=live)
+        assert_matches_sql(out, odd, ST.STREAM_USER_ACTIVITY_SQL)
+        assert any("changelog" in f or f.endswith(".zip")
+                   for _, _, files in os.walk(os.path.join(root, "checkpoint", "state"))
+                   for f in files)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def test_stream_scoring_matches_batch(spark, sf01):
     from clickspark.plans import modeling as MP
     model_dir = tempfile.mkdtemp(prefix="model-") + "/forest"
