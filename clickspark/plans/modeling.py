@@ -245,10 +245,12 @@ def experiment_basic(spark: SparkSession, source_dir: str) -> DataFrame:
     cat = Catalog(spark, source_dir)
     rows = basic_rows(cat)
     sample = S.stratified_sample(rows, "is_click", "imp_id", BASIC_SAMPLE_SIZE, SAMPLE_SEED)
+    split = _stable(S.stratified_split(sample, "is_click", "imp_id", "0.8", SPLIT_SEED))
+    # The split holds every sample row, so the check reads the stored split
+    # instead of selecting the sample a second time.
     check = (click_ratio(rows).select(F.lit("full").alias("set"), "*")
-             .unionByName(click_ratio(sample).select(F.lit("sample").alias("set"), "*")))
+             .unionByName(click_ratio(split).select(F.lit("sample").alias("set"), "*")))
     log_stratification(check)
-    split = _stable(S.stratified_split(sample, "is_click", "imp_id", "0.8", SPLIT_SEED))
     train, holdout = _train_holdout(split)
     n_train, n_holdout = train.count(), holdout.count()
     logit, _ = MD.fit_logistic(train, BASIC_FEATURES)
