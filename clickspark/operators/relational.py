@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickspark.session import ensure_checkpoint_dir
 
@@ -57,19 +58,60 @@ def dense_row_index(df: DataFrame, order: Sequence[str], name: str = "row_id",
             .drop("__part", "__local", "__offset"))
 
 
-def take_prefix(df: DataFrame, n: int, order: Sequence[str], name: str = "row_id",
-                in_memory_limit: int = 1_000_000) -> DataFrame:
-    """The first ``n`` rows in ``order`` with their row numbers 1..n.
+TOP_K_ROWS = 10_000
+QUANTILE_ACCURACY = 1_000_000
+
 
-    A small ``n`` is a top-k (each task keeps its best ``n``); a large one
-    filters the dense numbering instead of sorting into one task.
+def leading_rows(df: DataFrame, n: int, lead: str) -> DataFrame:
+    """A superset of the first ``n`` rows in ascending ``lead`` (NULL first):
+    the NULL rows and the rows at or below a cutoff that at least ``n`` rows
+    reach.
+
+    The cutoff is an approximate quantile, whose rank error is at most the
+    row count / ``QUANTILE_ACCURACY``; asking for a little more than the
+    needed fraction (and doubling it while too few rows pass) keeps the
+    superset exact and only that error above ``n`` rows. Leading columns
+    that have no quantile (text, for one) keep every row.
+    """
+    if not isinstance(df.schema[lead].dataType, (T.NumericType, T.DateType, T.TimestampType,
+                                                 T.TimestampNTZType)):
+        return df
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count(lead).alias("known")).first()
+    nulls = counts["rows"] - counts["known"]
+    need = n - nulls
+    if need <= 0:
+        return df.where(F.col(lead).isNull())
+    if need >= counts["known"]:
+        return df
+    fraction = need / counts["known"] + 2.0 / QUANTILE_ACCURACY
+    while fraction < 1.0:
+        cutoff = df.agg(F.percentile_approx(lead, fraction, QUANTILE_ACCURACY)).first()[0]
+        kept = df.where(F.col(lead).isNull() | (F.col(lead) <= F.lit(cutoff)))
+        if kept.count() >= n:
+            return kept
+        fraction *= 2
+    return df
+
+
+def take_prefix(df: DataFrame, n: int, order: Sequence[str], name: str = "row_id",
+                top_k_rows: int = TOP_K_ROWS) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a unique key, NULL first) with their
+    row numbers 1..n.
+
+    A small ``n`` is a top-k: each task keeps its best ``n`` and one task
+    merges them. A larger one would send ``n`` rows per partition through
+    that one task, so the rows are first narrowed to a superset of the prefix
+    by a cutoff on the leading key (``leading_rows``), and only those are
+    numbered, range-partitioned across tasks.
     """
     if n < 0:
         raise ValueError("n must be at least 0")
-    if n <= in_memory_limit:
-        top = df.orderBy(*order).limit(n)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return dense_row_index(df, order, name).where(F.col(name) <= n)
+    if n <= top_k_rows:
+        top = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+        return top.withColumn(name, F.row_number().over(
+            Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).cast("long"))
+    narrowed = leading_rows(df, n, order[0])
+    return dense_row_index(narrowed, order, name).where(F.col(name) <= n)
 
 
 def select_by_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
