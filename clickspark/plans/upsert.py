@@ -3,7 +3,8 @@
 Each log is cut into batches by calendar day of its event time (NULL or
 unparsable times form one last batch). Merging a batch aggregates it per
 user and folds it into the current table with a full outer join on user_id;
-the table and a ledger of merged batch ids are published as new versions.
+the table and the ledger of merged batch ids are published together as one
+new version, and a job restarted on the same folder resumes from it.
 A batch already in the ledger is skipped, so replaying it never
 double-counts. Copies of an event share all columns, hence its day, so
 distinct counts per batch add up to distinct counts overall.
@@ -11,6 +12,7 @@ distinct counts per batch add up to distinct counts overall.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from clickspark.functions.dates import parse_view_time
 from clickspark.operators.relational import distinct_events
 from clickspark.session import join_path, run_folder
-from clickspark.sources.store import publish_version
+from clickspark.sources.store import new_version_id, publish_version, read_latest
 from clickspark.sources.tables import Catalog
 
 NULL_BATCH = "undated"
@@ -68,25 +70,44 @@ def fold(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class ActivityTable:
-    """The per-user activity table and its ledger of merged batches."""
+    """The per-user activity table and its ledger of merged batches.
+
+    Each merge publishes one new version holding both (rows tagged ``part``
+    'state' or 'ledger'), written by a single job, so the table and its ledger
+    never disagree. A table opened on a root that already holds versions
+    resumes from the latest one: its users and its merged batches.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.state_root = join_path(root, "user_activity")
-        self.ledger_root = join_path(root, "merged_batches")
+        self.root = join_path(root, "user_activity")
         self.merged: set[str] = set()
         self.state = spark.createDataFrame([], STATE_SCHEMA)
+        try:
+            latest = read_latest(spark, self.root)
+        except AnalysisException:
+            return
+        self.state = self._state_of(latest)
+        self.merged = {r.batch for r in latest.where(F.col("part") == "ledger").collect()}
+
+    @staticmethod
+    def _state_of(version: DataFrame) -> DataFrame:
+        return version.where(F.col("part") == "state").select(*STATE_SCHEMA.fieldNames())
 
     def merge(self, batch_id: str, views: DataFrame, requests: DataFrame) -> bool:
         """Merge one batch by user_id; a batch merged before is left out. Returns
         whether the table changed."""
         if batch_id in self.merged:
             return False
-        path = publish_version(fold(self.state, batch_activity(views, requests)), self.state_root)
-        self.state = self.spark.read.parquet(path)
-        self.merged.add(batch_id)
-        ledger = self.spark.createDataFrame([(b,) for b in sorted(self.merged)], "batch string")
-        publish_version(ledger, self.ledger_root)
+        merged = self.merged | {batch_id}
+        state = fold(self.state, batch_activity(views, requests))
+        ledger = self.spark.createDataFrame([(b,) for b in sorted(merged)], "batch string")
+        version = (state.withColumn("part", F.lit("state"))
+                   .unionByName(ledger.withColumn("part", F.lit("ledger")),
+                                allowMissingColumns=True))
+        path = publish_version(version, self.root)
+        self.state = self._state_of(self.spark.read.parquet(path))
+        self.merged = merged
         return True
 
 
@@ -96,11 +117,13 @@ def upsert_user_activity(spark: SparkSession, source_dir: str, table_root: str |
     merge any ``replay`` batches again; return the final per-user table."""
     root = table_root or run_folder(spark, "upsert_user_activity")
     views, requests = dated_events(Catalog(spark, source_dir))
-    # Stage both logs once, partitioned by batch, so each merge reads one partition.
-    views.write.partitionBy("batch").parquet(join_path(root, "staged", "views"))
-    requests.write.partitionBy("batch").parquet(join_path(root, "staged", "requests"))
-    views = spark.read.parquet(join_path(root, "staged", "views"))
-    requests = spark.read.parquet(join_path(root, "staged", "requests"))
+    # Stage both logs once per run, partitioned by batch, so each merge reads
+    # one partition; a rerun on the same root stages into a folder of its own.
+    staged = join_path(root, "staged", new_version_id())
+    views.write.partitionBy("batch").parquet(join_path(staged, "views"))
+    requests.write.partitionBy("batch").parquet(join_path(staged, "requests"))
+    views = spark.read.parquet(join_path(staged, "views"))
+    requests = spark.read.parquet(join_path(staged, "requests"))
     days = sorted({r.batch for r in views.select("batch").union(requests.select("batch"))
                    .distinct().collect()}, key=lambda b: (b == NULL_BATCH, b))
     table = ActivityTable(spark, root)

@@ -55,6 +55,18 @@ def test_merge_skips_a_batch_merged_before(spark):
     assert [(r.user_id, r.num_views, r.num_phone_requests) for r in row] == [(10, 1, 0)]
 
 
+def test_table_resumes_from_its_latest_version(spark, odd):
+    """A job restarted on the same folder picks up the merged batches and the
+    users, so rerunning every batch changes nothing."""
+    root = tempfile.mkdtemp(prefix="upsert-resume-")
+    first = upsert.upsert_user_activity(spark, odd, root)
+    reopened = upsert.ActivityTable(spark, root)
+    assert reopened.merged and rows_of(reopened.state) == rows_of(first)
+    again = upsert.upsert_user_activity(spark, odd, root)
+    assert rows_of(again) == rows_of(first)
+    assert_matches_sql(again, odd, upsert.UPSERT_USER_ACTIVITY_SQL)
+
+
 def test_forecast_flags_actuals_and_estimates(spark, sf01):
     out = reports.forecast_clicks(spark, sf01, horizon=5)
     kinds = {r.kind for r in out.select("kind").distinct().collect()}
