@@ -29,7 +29,7 @@ def holt_forecast(df: DataFrame, series: str, time: str, value: str, horizon: in
     a, b = F.lit(alpha), F.lit(beta)
     first_value = F.col("points")[0]["value"]
     state = F.aggregate(
-        F.slice("points", 2, 1_000_000),
+        F.slice("points", F.lit(2), F.size("points")),
         F.struct(first_value.alias("level"), F.lit(0.0).alias("trend")),
         lambda acc, p: F.struct(
             (a * p["value"] + (F.lit(1.0) - a) * (acc["level"] + acc["trend"])).alias("level"),

@@ -137,18 +137,19 @@ def dashboard_reports(cat: Catalog, browser=None, os=None, device=None, parent_c
     sheet; device only to 'hour_category' and ad category only to 'position'.
     Each pair counts its click, so a sheet's clicks are sums of visit counts.
 
-    The clicks meet the visits per (user, hour) once, in one aggregate at the
-    grain of every sheet key and sheet filter (bounded by the dimensions, not
-    by the rows). Each sheet sums that table conditionally instead of
+    Clicks are counted per user and sheet key first, then meet the visits per
+    (user, hour) once, in one aggregate at the grain of every sheet key and
+    sheet filter (bounded by the dimensions, not by the rows). Each sheet sums that table conditionally instead of
     filtering it, so the three sheets share its one shuffle; a sheet key
     appears when at least one of its rows passes the sheet's filter.
     """
     clicks = filter_members(user_agent_clicks(cat), {
         "user_agent_family_id": browser, "user_agent_os_id": os,
         "parent_category_id": parent_category})
-    grain = clicks.join(visits_per_user_hour(cat), "user_id").groupBy(
-        "position", "ad_category_id", "user_device_id", "parent_category_id", "hour").agg(
-        F.sum(F.col("visits") * F.col("is_click")).alias("clicks"))
+    keys = ["position", "ad_category_id", "user_device_id", "parent_category_id"]
+    per_user = clicks.groupBy("user_id", *keys).agg(F.sum("is_click").alias("n"))
+    grain = per_user.join(visits_per_user_hour(cat), "user_id").groupBy(*keys, "hour").agg(
+        F.sum(F.col("visits") * F.col("n")).alias("clicks"))
 
     def sheet(name: str, keys: list[str], keep) -> DataFrame:
         keep = F.lit(True) if keep is None else keep
@@ -234,12 +235,19 @@ def bin_measure(df: DataFrame, column: str, size: float = 1.0, peg: float = 0.0)
 
 
 def region_time_hourly(cat: Catalog) -> DataFrame:
-    """Click-visit pairs and distinct clicks per (region, view hour), without listing pairs."""
-    clicks = region_clicks(cat).where(F.col("user_id").isNotNull())
+    """Click-visit pairs and distinct clicks per (region, view hour), without listing pairs.
+
+    Clicks are counted per (user, region) before they meet the visits per
+    (user, hour), so a user with a large share of the clicks adds a few rows
+    to the join, not one per click.
+    """
+    clicks = (region_clicks(cat).where(F.col("user_id").isNotNull())
+              .groupBy("user_id", "region_id").agg(F.count(F.lit(1)).alias("n")))
     per_hour = visits_per_user_hour(cat)
     return (clicks.join(per_hour, "user_id")
             .groupBy("region_id", "hour")
-            .agg(F.sum("visits").alias("pairs"), F.count(F.lit(1)).alias("clicks")))
+            .agg(F.sum(F.col("n") * F.col("visits")).alias("pairs"),
+                 F.sum("n").alias("clicks")))
 
 
 def clicks_by_region_hour_rate(cat: Catalog) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.operators import reports as R
-from clickspark.operators.joins import labelled_contextual
+from clickspark.operators.forecast import holt_forecast
+from clickspark.operators.joins import distinct_visits, labelled_contextual, user_agent_clicks
 from clickspark.operators.clustering import cluster_marks
 from clickspark.sources.tables import Catalog
 
@@ -261,14 +262,15 @@ GROUP BY ALL"""
 def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> DataFrame:
     """Daily clicks of click-visit pairs per search parent category, with a
     seven-day smoothed forecast flagged 'estimate' after the actual days."""
-    from clickspark.operators.forecast import holt_forecast
-    from clickspark.operators.joins import distinct_visits, user_agent_clicks
     cat = Catalog(spark, source_dir)
     visits = (distinct_visits(cat).where(F.col("user_id").isNotNull()
                                          & F.col("view_time").isNotNull())
               .groupBy("user_id", F.to_date("view_time").alias("day"))
               .agg(F.count(F.lit(1)).alias("visits")))
-    pairs = (user_agent_clicks(cat).join(visits, "user_id")
-             .withColumn("clicks", F.col("visits") * F.col("is_click")))
+    # Clicks per (user, parent category) first, so a very active user adds a
+    # few rows to the join instead of one per click.
+    clicks = (user_agent_clicks(cat).groupBy("user_id", "parent_category_id")
+              .agg(F.sum("is_click").alias("n")))
+    pairs = clicks.join(visits, "user_id").withColumn("clicks", F.col("visits") * F.col("n"))
     out = holt_forecast(pairs, "parent_category_id", "day", "clicks", horizon)
     return out.select("parent_category_id", "day", F.col("value").alias("clicks"), "kind")
