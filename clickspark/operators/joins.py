@@ -51,6 +51,22 @@ def category_position_rows(cat: Catalog) -> DataFrame:
             .select("imp_id", "ad_id", "category_id", "is_click", "position", "parent_category_id"))
 
 
+def category_position_counts(cat: Catalog) -> DataFrame:
+    """The rows of ``category_position_rows`` counted per (ad, position): ad,
+    ad category, position, parent category and ``clicks``.
+
+    The clicks are counted before the ad and category joins (a partial
+    aggregate, combined map-side), so an ad holding a large share of the
+    clicks adds at most one row per position to the joins.
+    """
+    imps = (clicked_contextual(cat.impressions).groupBy("ad_id", "position")
+            .agg(F.count(F.lit(1)).alias("clicks")))
+    ads = cat.ads.select("ad_id", "category_id")
+    cats = cat.categories.select("category_id", "parent_category_id")
+    return (imps.join(ads, "ad_id").join(cats, "category_id")
+            .select("ad_id", "category_id", "position", "parent_category_id", "clicks"))
+
+
 def distinct_visits(cat: Catalog) -> DataFrame:
     """Page views once per visit id, with the parsed view time."""
     return (distinct_events(cat.visits, "visit_id")

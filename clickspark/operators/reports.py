@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.members import filter_members, filter_params, member_predicate
-from clickspark.operators.joins import (category_position_rows, distinct_visits,
+from clickspark.operators.joins import (category_position_counts, distinct_visits,
                                         labelled_contextual, region_clicks, user_agent_clicks)
 from clickspark.sources.tables import Catalog
 
@@ -26,8 +26,10 @@ def _all_rows():
 
 
 def category_position_cells(rows: DataFrame) -> DataFrame:
-    """Clicks per (ad category, position); a NULL position is a cell of its own."""
-    return rows.groupBy("category_id", "position").agg(F.count(F.lit(1)).alias("clicks"))
+    """Clicks per (ad category, position); a NULL position is a cell of its own.
+    ``rows`` are clicks, one per row, or click counts in a ``clicks`` column."""
+    clicks = F.sum("clicks") if "clicks" in rows.columns else F.count(F.lit(1))
+    return rows.groupBy("category_id", "position").agg(clicks.cast("long").alias("clicks"))
 
 
 def with_mean_cell(cells: DataFrame) -> DataFrame:
@@ -42,19 +44,21 @@ def expected_clicks(cat: Catalog, category: int | None = None,
     The mean is taken before the selection, so a chosen cell is compared with
     the mean over every cell.
     """
-    cells = with_mean_cell(category_position_cells(category_position_rows(cat)))
+    cells = with_mean_cell(category_position_cells(category_position_counts(cat)))
     return (filter_params(cells, category_id=category, position=position)
             .select("category_id", "position", "clicks", "mean_clicks"))
 
 
 def ctr_by_category_position(cat: Catalog) -> DataFrame:
     """Impressions, clicks and click rate of labelled contextual impressions per cell."""
-    imps = labelled_contextual(cat.impressions).select("ad_id", "position", "is_click")
-    rows = (imps.join(cat.ads.select("ad_id", "category_id"), "ad_id")
+    per_ad = (labelled_contextual(cat.impressions).groupBy("ad_id", "position")
+              .agg(F.count(F.lit(1)).alias("impressions"),
+                   F.count_if(F.col("is_click") == 1).alias("clicks")))
+    rows = (per_ad.join(cat.ads.select("ad_id", "category_id"), "ad_id")
             .join(cat.categories.select("category_id"), "category_id"))
     return (rows.groupBy("category_id", "position")
-            .agg(F.count(F.lit(1)).alias("impressions"),
-                 F.count_if(F.col("is_click") == 1).alias("clicks"))
+            .agg(F.sum("impressions").cast("long").alias("impressions"),
+                 F.sum("clicks").cast("long").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
 
 
@@ -79,9 +83,9 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
 def clicks_by_position(cat: Catalog, category_ids: Iterable | None = None,
                        parent_category_ids: Iterable | None = None) -> DataFrame:
     """Clicks per position of clicked contextual impressions under member filters."""
-    rows = filter_members(category_position_rows(cat),
+    rows = filter_members(category_position_counts(cat),
                           {"category_id": category_ids, "parent_category_id": parent_category_ids})
-    return rows.groupBy("position").agg(F.count(F.lit(1)).alias("clicks"))
+    return rows.groupBy("position").agg(F.sum("clicks").cast("long").alias("clicks"))
 
 
 DIMENSIONS = ("category_id", "position", "parent_category_id")
@@ -89,7 +93,7 @@ DIMENSIONS = ("category_id", "position", "parent_category_id")
 
 def dimension_members(cat: Catalog, selections: Mapping[str, Iterable | None] | None = None) -> DataFrame:
     """Members each report filter offers, narrowed by the selections on the other filters."""
-    rows = category_position_rows(cat).select(*DIMENSIONS)
+    rows = category_position_counts(cat).select(*DIMENSIONS)
     selections = selections or {}
     parts = []
     for dim in DIMENSIONS:

@@ -206,9 +206,9 @@ FROM l FULL OUTER JOIN r ON l.row_id = r.row_id"""
 def ad_click_summary(cat: Catalog) -> DataFrame:
     """One row per ad with clicked contextual impressions: its category, parent,
     clicks and the number of distinct positions it was clicked at."""
-    rows = J.category_position_rows(cat)
-    return rows.groupBy("ad_id", "category_id", "parent_category_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.countDistinct("position").alias("positions"))
+    counts = J.category_position_counts(cat)
+    return counts.groupBy("ad_id", "category_id", "parent_category_id").agg(
+        F.sum("clicks").cast("long").alias("clicks"), F.count("position").alias("positions"))
 
 
 def merge_extracts_by_ad(spark: SparkSession, source_dir: str) -> DataFrame:
