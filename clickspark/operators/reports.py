@@ -107,13 +107,20 @@ def dimension_members(cat: Catalog, selections: Mapping[str, Iterable | None] |
 
 
 def clicks_by_user_agent(cat: Catalog) -> DataFrame:
-    """Impressions, clicks and click rate per browser, OS and device of the searching user."""
+    """Impressions, clicks and click rate per browser, OS and device of the searching user.
+
+    Impressions and clicks are counted per user before the users join, so a
+    user behind a large share of the searches adds one row to it.
+    """
     imps = labelled_contextual(cat.impressions).select("search_id", "is_click")
-    rows = (imps.join(cat.searches.select("search_id", "user_id"), "search_id")
-            .join(cat.users, "user_id"))
+    per_user = (imps.join(cat.searches.select("search_id", "user_id"), "search_id")
+                .groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("impressions"),
+                     F.count_if(F.col("is_click") == 1).alias("clicks")))
+    rows = per_user.join(cat.users, "user_id")
     return (rows.groupBy("user_agent_family_id", "user_agent_os_id", "user_device_id")
-            .agg(F.count(F.lit(1)).alias("impressions"),
-                 F.count_if(F.col("is_click") == 1).alias("clicks"))
+            .agg(F.sum("impressions").cast("long").alias("impressions"),
+                 F.sum("clicks").cast("long").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
 
 
