@@ -17,7 +17,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.session import join_path
@@ -55,6 +55,11 @@ def read_current(spark: SparkSession, root: str, keys: Sequence[str], schema=Non
     if schema is not None:
         reader = reader.schema(schema)
     log = reader.parquet(root)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("__rank", F.row_number().over(latest)).where(F.col("__rank") == 1)
-            .drop("__rank", "batch_id"))
+    # An aggregate, not a window: it combines map-side, so a key written by
+    # many batches sends one row per task through the shuffle.
+    columns = [c for c in log.columns if c != "batch_id"]
+    values = [c for c in columns if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c)
+                           for c in columns])
