@@ -104,3 +104,20 @@ def test_prefix_by_cutoff_equals_sorting_everything(spark, odd):
     small = take_prefix(imps, 500, ["imp_id"]).orderBy("row_id").collect()
     narrowed = take_prefix(imps, 500, ["imp_id"], top_k_rows=0).orderBy("row_id").collect()
     assert small == narrowed and len(small) == 500
+
+
+def test_table_profile_counts_match_duckdb(spark, odd):
+    from clickspark.schemas import TABLE_NAMES
+    from tests.conftest import duck
+    got = {(r.table_name, r.column_name): r
+           for r in extracts.table_profile(spark, odd).collect()}
+    con = duck(odd)
+    for name in TABLE_NAMES:
+        columns = [row[0] for row in con.execute(f"DESCRIBE {name}").fetchall()]
+        (rows,) = con.execute(f"SELECT count(*) FROM {name}").fetchone()
+        for ordinal, column in enumerate(columns, start=1):
+            (nulls,) = con.execute(f"SELECT count(*) - count({column}) FROM {name}").fetchone()
+            r = got.pop((name, column))
+            assert (r.ordinal, r.row_count, r.null_count) == (ordinal, rows, nulls), (name, column)
+            assert (r.sample_value is None) == (nulls == rows), (name, column)
+    assert not got

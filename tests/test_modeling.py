@@ -172,3 +172,48 @@ def test_cost_tuning_grid(spark, sf01):
     assert all(0.0 <= r.accuracy <= 1.0 for r in grid)
     best = max(grid, key=lambda r: (r.accuracy, r.complexity, -r.cost))
     assert best.selected
+
+
+def test_bootstrap_resample_is_complete_and_reproducible(spark, odd):
+    weights = MP.bootstrap_resample(spark, odd, reps=5)
+    n = MP.tree_rows(Catalog(spark, odd)).count()
+    assert weights.count() == 5 * n
+    assert weights.select("rep", "row_id").distinct().count() == 5 * n
+    assert weights.where(F.col("weight") < 0).count() == 0
+    again = MP.bootstrap_resample(spark, odd, reps=5)
+    assert weights.exceptAll(again).count() == 0 and again.exceptAll(weights).count() == 0
+
+
+def test_logistic_importance_is_absolute_z(spark, sf01):
+    terms = {r.term: r for r in MP.logistic_basic(spark, sf01).collect()}
+    imp = {r.term: r for r in MP.logistic_importance(spark, sf01).collect()}
+    assert set(imp) == {"hist_ctr", "position"}
+    for term, r in imp.items():
+        assert r.importance == pytest.approx(abs(terms[term].z_value), rel=1e-9)
+    top = max(imp.values(), key=lambda r: r.importance)
+    assert top.rank == 1 and sorted(r.rank for r in imp.values())[0] == 1
+
+
+def test_forest_extended_scores_each_holdout_row_once(spark, sf01):
+    out = MP.forest_extended(spark, sf01)
+    labels = MP._extended(Catalog(spark, sf01))[1].select("row_id", "is_click")
+    joined = out.join(labels, "row_id")
+    assert out.count() == out.select("row_id").distinct().count() == labels.count() == joined.count()
+    assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    from clickspark.operators.metrics import auc
+    assert auc(joined).first().auc >= 0.70
+
+
+def test_score_with_tree_file_round_trips(spark, sf001):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="tree-scores-")
+    out = MP.score_with_tree(spark, sf001, target_dir=target)
+    score_side = MP.FE.features_activity(Catalog(spark, sf001)).where(F.col("side") == "score")
+    ids = [r.id for r in out.collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == {r.row_id for r in score_side.collect()}
+    assert out.where((F.col("is_click") < 0) | (F.col("is_click") > 1)).count() == 0
+    written = spark.read.option("header", "true").csv(f"{target}/prediction")
+    assert written.columns == ["ID", "IsClick"]
+    back = written.select(F.col("ID").cast("long").alias("id"),
+                          F.col("IsClick").cast("double").alias("is_click"))
+    assert back.exceptAll(out).count() == 0 and out.exceptAll(back).count() == 0
