@@ -85,7 +85,7 @@ class ActivityTable:
         self.state = spark.createDataFrame([], STATE_SCHEMA)
         try:
             latest = read_latest(spark, self.root)
-        except AnalysisException:
+        except (AnalysisException, FileNotFoundError):
             return
         self.state = self._state_of(latest)
         self.merged = {r.batch for r in latest.where(F.col("part") == "ledger").collect()}

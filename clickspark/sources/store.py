@@ -13,6 +13,7 @@ readers ignore.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -37,11 +38,19 @@ def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ())
     return path
 
 
+def latest_version_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the latest version of the table at ``root``, found from the
+    file listing alone (no file is opened)."""
+    files = spark.read.parquet(root).inputFiles()
+    versions = {m.group(1) for f in files if (m := re.search(r"/version=([^/]+)/", f))}
+    if not versions:
+        raise FileNotFoundError(f"no published version under {root}")
+    return join_path(root, f"version={max(versions)}")
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """The latest version of the table at ``root``."""
-    versions = spark.read.parquet(root)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(latest)).drop("version")
+    return spark.read.parquet(latest_version_dir(spark, root))
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
