@@ -159,3 +159,11 @@ def test_stream_scoring_matches_batch(spark, sf01):
     diff = out.join(batch.withColumnRenamed("is_click", "b"), "id").where(
         F.abs(F.col("is_click") - F.col("b")) > 1e-12)
     assert diff.count() == 0
+
+
+def test_latest_version_is_the_last_published(spark):
+    from clickspark.sources.store import publish_version, read_latest
+    root = tempfile.mkdtemp(prefix="versions-")
+    for value in (1, 2, 3):
+        publish_version(spark.createDataFrame([(value,)], "v int"), root)
+    assert [r.v for r in read_latest(spark, root).collect()] == [3]
