@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.llm.contamination import contamination
+from clickspark.llm.language import identify_languages, learn_languages
+from clickspark.llm.secrets import find_secrets
+from clickspark.llm.toxicity import learn_toxicity, score_toxicity
+
+#: Toxicity score from which a document is rejected.
+TOXIC_SCORE = 0.7
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document by its id, to keep some documents out of learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -18,3 +29,34 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of learning."""
+    docs = _read(spark, source_dir, "documents")
+    prototypes = learn_languages(docs.where(_fold(4) != 2))
+    return identify_languages(docs.select("doc_id", "text"), prototypes).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out of learning."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, _read(spark, source_dir, "labels").where(_fold(3) != 1))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their places, and all places."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return find_secrets(_read(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
