@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickspark.llm.contamination import contamination
 from clickspark.llm.language import identify_languages, learn_languages
+from clickspark.llm.mixture import mix
 from clickspark.llm.secrets import find_secrets
 from clickspark.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -60,3 +61,10 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_secrets(_read(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document and how many of them a mix of all sources by weight takes."""
+    shares, taken = mix(_read(spark, source_dir, "documents"))
+    words = taken.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("first")).alias("taken"))
+    return shares.join(words, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
