@@ -9,7 +9,9 @@ from clickspark.llm.contamination import contamination
 from clickspark.llm.language import identify_languages, learn_languages
 from clickspark.llm.mixture import mix
 from clickspark.llm.secrets import find_secrets
+from clickspark.llm.token_files import digests, read_token_files, tokenizer_file, write_token_files
 from clickspark.llm.toxicity import learn_toxicity, score_toxicity
+from clickspark.session import run_folder
 
 #: Toxicity score from which a document is rejected.
 TOXIC_SCORE = 0.7
@@ -68,3 +70,10 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     shares, taken = mix(_read(spark, source_dir, "documents"))
     words = taken.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("first")).alias("taken"))
     return shares.join(words, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+
+
+def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every document as coded token ids, read the files back and return a digest per document."""
+    path = run_folder(spark, "token-files")
+    write_token_files(_read(spark, source_dir, "documents"), path, tokenizer_file())
+    return digests(read_token_files(spark, path))
