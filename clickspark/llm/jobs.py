@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickspark.llm.contamination import contamination
 from clickspark.llm.language import identify_languages, learn_languages
+from clickspark.llm.lines import without_shared_lines
 from clickspark.llm.mixture import mix
 from clickspark.llm.secrets import find_secrets
 from clickspark.llm.token_files import digests, read_token_files, tokenizer_file, write_token_files
@@ -77,3 +78,10 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(_read(spark, source_dir, "documents"), path, tokenizer_file())
     return digests(read_token_files(spark, path))
+
+
+def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of every document, how many of them are dropped as shared, and a digest of the rest."""
+    docs = without_shared_lines(_read(spark, source_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
