@@ -10,6 +10,7 @@ from clickspark.llm.language import identify_languages, learn_languages
 from clickspark.llm.lines import without_shared_lines
 from clickspark.llm.mixture import mix
 from clickspark.llm.secrets import find_secrets
+from clickspark.llm.similar import similar_documents
 from clickspark.llm.token_files import digests, read_token_files, tokenizer_file, write_token_files
 from clickspark.llm.toxicity import learn_toxicity, score_toxicity
 from clickspark.session import run_folder
@@ -85,3 +86,8 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = without_shared_lines(_read(spark, source_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of every document's shingle set and the group of near copies that it belongs to."""
+    return similar_documents(_read(spark, source_dir, "documents"))
