@@ -9,6 +9,8 @@ from clickspark.llm.contamination import contamination
 from clickspark.llm.language import identify_languages, learn_languages
 from clickspark.llm.lines import without_shared_lines
 from clickspark.llm.mixture import mix
+from clickspark.llm.neighbours import nearest
+from clickspark.llm.repeats import without_repeats
 from clickspark.llm.secrets import find_secrets
 from clickspark.llm.similar import similar_documents
 from clickspark.llm.token_files import digests, read_token_files, tokenizer_file, write_token_files
@@ -91,3 +93,14 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size of every document's shingle set and the group of near copies that it belongs to."""
     return similar_documents(_read(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(_read(spark, source_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier one holds already, and a digest of the rest."""
+    return without_repeats(_read(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

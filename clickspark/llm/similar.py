@@ -232,52 +232,76 @@ def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int
 
 
 def leader_pairs(lists: DataFrame) -> DataFrame:
-    """Each set with the leader of its list: the one whose hashed name is smallest, so that lists agree on leaders."""
-    leaders = lists.groupBy("bucket", "key").agg(F.min_by("node", F.xxhash64("node")).alias("leader"))
+    """Each set with the leader of its list: the one that shares most of its shingles.
+
+    In a group of copies that is the text which the others were made from, or
+    one close to it, so most of the group is linked at once.
+    """
+    shares = lists.groupBy("node").agg(F.count("*").alias("shared"))
+    ranked = lists.join(shares, "node")
+    leaders = ranked.groupBy("bucket", "key").agg(F.max_by("node", F.struct("shared", "node")).alias("leader"))
     return lists.join(leaders, ["bucket", "key"]).where("node <> leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
 def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a list but not a component, if their sizes allow a link."""
-    def pairs(table: pa.Table) -> pa.Table:
-        key, node, label, size = (table[c].to_numpy() for c in ("key", "node", "label", "size"))
-        by = np.lexsort((size, key))
-        key, node, label, size = key[by], node[by], label[by], size[by]
-        found = [np.zeros((0, 2), np.int64)]
-        at, step = np.arange(len(key) - 1), 1
+    """Pairs of sets that share a list but not a component, if sizes and bin counts allow a link."""
+    def pairs(table: pa.Table, described: pa.Table) -> pa.Table:
+        names = described["node"].to_numpy()
+        by = np.argsort(names)
+        names, sizes = names[by], described["n_shingles"].to_numpy()[by]
+        bins = np.frombuffer(b"".join(described["bins"].to_pylist()), np.uint8).reshape(-1, BINS)[by]
+        key, label = table["key"].to_numpy(), table["label"].to_numpy()
+        node = np.searchsorted(names, table["node"].to_numpy())
+        by = np.lexsort((sizes[node], key))
+        key, node, label = key[by], node[by], label[by]
+        size = sizes[node]
+        found = [np.zeros(0, np.int64)]
+        at, step = np.arange(len(key)), 1
         while len(at):
             # Sizes ascend within a list: once a later set is too large, so are all behind it.
             at = at[at + step < len(key)]
             at = at[(key[at] == key[at + step]) & (size[at] * 100 >= size[at + step] * percent)]
             apart = at[label[at] != label[at + step]]
-            found.append(np.stack([np.minimum(node[apart], node[apart + step]), np.maximum(node[apart], node[apart + step])], 1))
-            if step % 64 == 0:
-                found = [np.unique(np.concatenate(found), axis=0)]
+            a, b = node[apart], node[apart + step]
+            pair = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
+            for part in np.array_split(pair, 1 + len(pair) // 100_000):
+                a, b = part // len(names), part % len(names)
+                found.append(part[may_link(bins[a], bins[b], sizes[a], sizes[b], percent)])
             step += 1
-        both = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
+            if step % 64 == 0:
+                found = [np.unique(np.concatenate(found))]
+        pair = np.unique(np.concatenate(found))
+        a, b = names[pair // max(1, len(names))], names[pair % max(1, len(names))]
+        return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
-    labelled = lists.join(labels, "node", "left").join(sets.select("node", F.col("n_shingles").alias("size")), "node").select(
-        "bucket", "key", "node", F.coalesce("component", "node").alias("label"), "size")
+    labelled = lists.join(labels, "node", "left").select("bucket", "key", "node", F.coalesce("component", "node").alias("label"))
     mixed = labelled.groupBy("bucket", "key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    return labelled.join(mixed.select("bucket", "key"), ["bucket", "key"], "left_semi").groupBy("bucket").applyInArrow(
-        pairs, "a long, b long").distinct()
+    rows = stored(labelled.join(mixed.select("bucket", "key"), ["bucket", "key"], "left_semi"), "mixed-lists")
+    members = rows.select(F.col("bucket").alias("own_bucket"), F.col("node").alias("member")).distinct()
+    described = members.join(sets, members["member"] == sets["node"]).select("own_bucket", "node", "n_shingles", "bins")
+    return rows.groupBy("bucket").cogroup(described.groupBy("own_bucket")).applyInArrow(pairs, "a long, b long").distinct()
+
+
+def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether bin counts allow a link: two sets can't share more of a bin than the smaller count."""
+    most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+    full = ((a == 255) & (b == 255)).any(axis=1)  # counts stop there and bound nothing
+    most = np.where(full, np.minimum(size_a, size_b), most)
+    return most * (100 + percent) >= percent * (size_a + size_b)
 
 
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes and bin counts allow a link: no bin can share more than the smaller count."""
-    def keep(batches):
+    """Pairs whose sizes and bin counts allow a link."""
+    def check(batches):
         for batch in batches:
             a, b = (np.frombuffer(W.text_bytes(batch[c])[0].tobytes(), np.uint8).reshape(-1, BINS) for c in ("bins_a", "bins_b"))
-            full = (a == 255) & (b == 255)
-            size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            most = np.where(full.any(axis=1), np.minimum(size_a, size_b), np.minimum(a, b).sum(axis=1, dtype=np.int64))
-            yield batch.select(["a", "b"]).filter(pa.array(most * (100 + percent) >= percent * (size_a + size_b)))
+            keep = may_link(a, b, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("bins").alias(f"bins_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).mapInArrow(keep, "a long, b long")
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).mapInArrow(check, "a long, b long")
 
 
 def full_sets(nodes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
@@ -328,7 +352,7 @@ def linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node").select("node", "doc_id")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets, "node").select("node", "doc_id")
     full = stored(full_sets(stored(nodes, "compared-nodes"), docs, n), "compared-sets")
     return stored(pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b").select(
         "a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "links")
@@ -350,7 +374,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
 
     links = linked(stored(possible(leader_pairs(lists), sets, percent), "leader-pairs"), docs, sets, n, percent)
     labels = components(links)
-    rest = stored(possible(cross_pairs(lists, labels, sets, percent), sets, percent), "cross-pairs")
+    rest = stored(cross_pairs(lists, labels, sets, percent), "cross-pairs")
     if not rest.isEmpty():
         labels = components(links.unionAll(linked(rest, docs, sets, n, percent)))
 

@@ -68,7 +68,8 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, bo
 def test_boundary_follows_cost():
     sizes = {8: 1000, 300: 1000}
     assert choose_boundary(sizes, 0.1) == 0
-    assert choose_boundary(sizes, 50) == 11
+    assert choose_boundary(sizes, 10) == 11
+    assert choose_boundary(sizes, 50) == 401
 
 
 def test_empty_table(spark):
