@@ -1,6 +1,6 @@
 """Range asymmetric numeral system coding of token ids, on NumPy arrays.
 
-One frequency table serves a whole corpus. A block of ids is coded by many
+One frequency table serves a large block of ids. The block is coded by many
 interleaved states: id ``i`` belongs to state ``i % lanes``, and all states
 move on together. The states at the start of each segment are its checkpoint,
 so segments can be decoded apart from each other.
@@ -26,7 +26,7 @@ _HEADER = struct.Struct("<IIII")
 
 @dataclass(frozen=True)
 class FrequencyTable:
-    """Parts of ``2 ** SCALE_BITS`` for every id; each id has one at least, so that any text can be coded."""
+    """Parts of ``2 ** SCALE_BITS`` for every id up to the largest; each has one at least."""
 
     parts: np.ndarray
 
@@ -41,6 +41,13 @@ class FrequencyTable:
         parts[np.argmax(counts)] += size - parts.sum()
         return FrequencyTable(parts.astype(np.uint64))
 
+    def to_bytes(self) -> bytes:
+        return zlib.compress(self.parts.astype("<u4").tobytes())
+
+    @staticmethod
+    def from_bytes(data: bytes) -> FrequencyTable:
+        return FrequencyTable(np.frombuffer(zlib.decompress(data), "<u4").astype(np.uint64))
+
     @property
     def starts(self) -> np.ndarray:
         return np.cumsum(self.parts) - self.parts

@@ -6,10 +6,10 @@ ascending order of ``doc_id``:
 * ``shard, block``: the block's place; a shard is what one task wrote;
 * ``first``: ids in the shard before this block;
 * ``doc_ids, lengths``: its documents and their numbers of ids, end id included;
+* ``frequencies``: the table that all segments of the block are coded with;
 * ``data``: the ids, coded by :mod:`clickspark.llm.rans` in segments that have
   their own states and checksum, so they can be decoded in parallel.
 
-A second table beside it, ``frequencies``, holds the counts behind the coding.
 A null text is written like an empty one: its end id alone. Repeated rows are
 written again, rows without a ``doc_id`` come first.
 """
@@ -27,16 +27,13 @@ from pyspark.sql import functions as F
 
 from clickspark.llm import words as W
 from clickspark.llm.rans import Coder, FrequencyTable
-from clickspark.llm.storage import stored
-from clickspark.llm.tokens import piece_encoder
-from clickspark.session import join_path
+from clickspark.llm.tokens import PieceEncoder, piece_encoder
 
 END_ID = 0
-#: A block is closed after this many ids; a longer document has a block of its own.
-BLOCK_IDS = 1 << 18
-#: Bytes of token ids for one output file.
-FILE_BYTES = 64 << 20
-BLOCKS = ("shard int, block int, first long, doc_ids array<long>, lengths array<long>, data binary")
+#: A block is closed after this many ids. A task holds one block in memory.
+BLOCK_IDS = 1 << 22
+BLOCKS = ("shard int, block int, first long, doc_ids array<long>, lengths array<long>, "
+          "frequencies binary, data binary")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -44,95 +41,55 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, n_ids, ids``: each text's ids and the end id, as little-endian unsigned 32-bit integers."""
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-
-    def encode(batches):
-        encoder = piece_encoder(shared.value)
-        for batch in W.chunks(batches):
-            ids, offsets = encoder.encode(batch["text"])
-            ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
-            offsets = offsets + np.arange(len(offsets))
-            column = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                None, pa.py_buffer((offsets * 4).astype(np.int32).tobytes()), pa.py_buffer(ids.tobytes())])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_ids": pa.array(np.diff(offsets)), "ids": column})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, n_ids long, ids binary")
-
-
-def count_ids(tokens: DataFrame) -> DataFrame:
-    """How often each id occurs: ``id, n``."""
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            data, _ = _binary(batch["ids"])
-            found = np.bincount(data, minlength=len(total))
-            found[:len(total)] += total
-            total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": pa.array(seen), "n": pa.array(total[seen])})
-
-    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a binary column in a row, and the offsets of its values in ids."""
-    data, offsets = W.text_bytes(column)
-    return np.frombuffer(data.tobytes(), "<u4"), offsets // 4
-
-
-def _coder(frequencies: DataFrame) -> Coder:
-    rows = frequencies.collect()  # as many rows as the vocabulary has ids
-    counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
-    for row in rows:
-        counts[row.id] = row.n
-    return Coder(FrequencyTable.from_counts(counts))
+def encode_texts(encoder: PieceEncoder, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, each with the end id behind it, and the offsets of the texts."""
+    ids, offsets = encoder.encode(column)
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Tokenize ``docs`` and write them as coded blocks under ``path``, which must be new."""
-    spark = docs.sparkSession
-    tokens = stored(tokenize(docs, tokenizer_path, end_id), "tokens")
-    frequencies = join_path(path, "frequencies")
-    count_ids(tokens).coalesce(1).write.parquet(frequencies)
-    shared = spark.sparkContext.broadcast(_coder(spark.read.parquet(frequencies)))
-    total = tokens.agg(F.sum("n_ids")).collect()[0][0] or 0
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def write(batches):
-        shard, block, first = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple[int, np.ndarray]] = []
+        encoder = piece_encoder(shared.value)
+        shard, block, first, size = TaskContext.get().partitionId(), 0, 0, 0
+        docs, lengths, parts = [], [], []
 
         def row() -> pa.RecordBatch:
-            lengths = [len(ids) for _, ids in held]
+            ids = np.concatenate(parts)
+            table = FrequencyTable.from_counts(np.bincount(ids))
             return pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()), "first": [first],
-                "doc_ids": pa.array([[doc for doc, _ in held]], pa.list_(pa.int64())),
-                "lengths": pa.array([lengths], pa.list_(pa.int64())),
-                "data": pa.array([shared.value.encode(np.concatenate([ids for _, ids in held]))], pa.binary())})
+                "doc_ids": pa.array([[x for part in docs for x in part]], pa.list_(pa.int64())),
+                "lengths": pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
+                "frequencies": pa.array([table.to_bytes()], pa.binary()),
+                "data": pa.array([Coder(table).encode(ids)], pa.binary())})
 
-        size = 0
-        for batch in batches:
-            ids, offsets = _binary(batch["ids"])
-            for doc, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):
-                held.append((doc, ids[a:b]))
-                size += int(b - a)
-                if size >= BLOCK_IDS:
-                    yield row()
-                    held, block, first, size = [], block + 1, first + size, 0
-        if held:
+        for batch in W.chunks(batches):
+            ids, offsets = encode_texts(encoder, batch["text"], end_id)
+            docs.append(batch["doc_id"].to_pylist())
+            lengths.append(np.diff(offsets))
+            parts.append(ids)
+            size += len(ids)
+            if size >= BLOCK_IDS:
+                yield row()
+                docs, lengths, parts, block, first, size = [], [], [], block + 1, first + size, 0
+        if size:
             yield row()
 
-    files = max(1, -(-4 * total // FILE_BYTES))
-    (tokens.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id").select("doc_id", "ids")
-     .mapInArrow(write, BLOCKS).write.option("compression", "uncompressed").parquet(join_path(path, "blocks")))
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(write, BLOCKS).write.option("compression", "uncompressed").parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of token files: ``doc_id, start, n_ids, ids``; ``start`` counts the ids of all documents before."""
-    blocks = spark.read.schema(BLOCKS).parquet(join_path(path, "blocks"))
-    coder = spark.sparkContext.broadcast(_coder(spark.read.parquet(join_path(path, "frequencies"))))
+    """The documents of token files: ``doc_id, start, n_ids, ids``.
+
+    ``start`` counts the ids of all documents before; ``ids`` are little-endian
+    unsigned 32-bit integers.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
     before, starts = 0, {}
     ends = blocks.select("shard", (F.col("first") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("end"))
     for row in ends.groupBy("shard").agg(F.max("end").alias("ids")).orderBy("shard").collect():  # one row a file
@@ -141,13 +98,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = coder.value.decode(row["data"]).astype("<u4")
-                offsets = np.concatenate([[0], np.cumsum(row["lengths"])]).astype(np.int64)
+            for i in range(batch.num_rows):
+                row = {name: batch[name][i] for name in batch.schema.names}
+                coder = Coder(FrequencyTable.from_bytes(row["frequencies"].as_py()))
+                ids = coder.decode(row["data"].as_buffer()).astype("<u4")
+                lengths = row["lengths"].values.to_numpy()
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "start": pa.array(offsets[:-1] + starts[row["shard"]] + row["first"]),
-                    "n_ids": pa.array(np.diff(offsets)),
+                    "doc_id": row["doc_ids"].values,
+                    "start": pa.array(offsets[:-1] + starts[row["shard"].as_py()] + row["first"].as_py()),
+                    "n_ids": pa.array(lengths),
                     "ids": pa.array([ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
 
     return blocks.mapInArrow(read, "doc_id long, start long, n_ids long, ids binary")
