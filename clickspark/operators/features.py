@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.numeric import fill_missing, nan_to_null
 from clickspark.operators.activity import with_activity_counts
 from clickspark.operators.joins import scoring_join, training_join
+from clickspark.session import ensure_checkpoint_dir
 from clickspark.sources.tables import Catalog
 
 ACTIVITY_FEATURES = ("position", "price", "hist_ctr", "location_id", "search_category_id",
@@ -116,10 +117,11 @@ def apply_levels(rows: DataFrame, ordered: dict[str, list[int]], factors=FACTORS
 def features_categorical(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     """Filled feature rows of both sides with their level indexes, and the level table.
 
-    The joined rows are cached: learning the levels reads them once and the
-    caller reads them again.
+    The joined rows are written once to the shared folder: learning the levels
+    reads them and so does the caller. A later call joins the tables anew.
     """
-    rows = filled_sides(cat).persist()
+    ensure_checkpoint_dir(cat.spark)
+    rows = filled_sides(cat).checkpoint()
     levels = factor_levels(rows.where(F.col("side") == "train"))
     out = apply_levels(rows, collect_levels(levels))
     return out.select("side", "row_id", "is_click", "position", "price", "hist_ctr",

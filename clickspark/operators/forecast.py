@@ -3,7 +3,8 @@
 A series is short (one value per day of the span), so each series is
 smoothed with the ``aggregate`` higher-order function over its ordered
 values, inside the JVM; series are independent and spread over tasks by the
-grouping. Days without clicks inside a series' span count as 0.
+grouping. Days without clicks count as 0, from a series' first day to the last
+day of all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ def holt_forecast(df: DataFrame, series: str, time: str, value: str, horizon: in
     """(series, time, value, kind): the actual daily values ('actual') and
     ``horizon`` smoothed estimates after the last day ('estimate')."""
     daily = df.groupBy(series, time).agg(F.sum(value).cast("double").alias("value"))
-    spans = daily.groupBy(series).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    last = daily.agg(F.max(time)).first()[0]  # all series are known up to the same day
+    spans = daily.groupBy(series).agg(F.min(time).alias("first")).withColumn(
+        "last", F.lit(last).cast(daily.schema[time].dataType))
     grid = spans.select(series, "last", F.explode(F.sequence("first", "last")).alias(time))
     g, d = grid.alias("g"), daily.alias("d")
     cond = F.col(f"g.{series}").eqNullSafe(F.col(f"d.{series}")) & (F.col(f"g.{time}") == F.col(f"d.{time}"))

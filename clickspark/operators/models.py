@@ -210,8 +210,12 @@ def error_curve(model: PipelineModel, holdout: DataFrame, levels: dict[str, list
 
 # ---------------------------------------------------------------- trees
 
+#: Deepest level of a classification tree, in tuning and in the final fit alike.
+TREE_DEPTH = 5
+
+
 def entropy_tree(train: DataFrame, features: Sequence[str], label: str = "is_click",
-                 weight: str | None = None, min_info_gain: float = 0.0, max_depth: int = 8,
+                 weight: str | None = None, min_info_gain: float = 0.0, max_depth: int = TREE_DEPTH,
                  seed: int = 7) -> PipelineModel:
     """Classification tree with information-gain splits, at least 7 rows per leaf."""
     tree = DecisionTreeClassifier(featuresCol="__features", labelCol=label, impurity="entropy",
@@ -309,7 +313,7 @@ def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: DataFrame
         w = F.col(f"w{rep}") * F.when(F.col(label) == 1, F.lit(float(cost))).otherwise(F.lit(1.0))
         weighted = data.withColumn("__w", w.cast("double"))
         model = entropy_tree(weighted.where(F.col("__w") > 0), features, label, weight="__w",
-                             min_info_gain=least * root_entropy(cost), max_depth=5)
+                             min_info_gain=least * root_entropy(cost))
         return cost, rep, tree_structure(model)
 
     fits = [(c, r) for c in costs for r in range(1, reps + 1)]

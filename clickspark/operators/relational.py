@@ -58,7 +58,6 @@ def dense_row_index(df: DataFrame, order: Sequence[str], name: str = "row_id",
             .drop("__part", "__local", "__offset"))
 
 
-TOP_K_ROWS = 10_000
 QUANTILE_ACCURACY = 1_000_000
 
 
@@ -93,23 +92,17 @@ def leading_rows(df: DataFrame, n: int, lead: str) -> DataFrame:
     return df
 
 
-def take_prefix(df: DataFrame, n: int, order: Sequence[str], name: str = "row_id",
-                top_k_rows: int = TOP_K_ROWS) -> DataFrame:
+def take_prefix(df: DataFrame, n: int, order: Sequence[str], name: str = "row_id") -> DataFrame:
     """The first ``n`` rows in ``order`` (a unique key, NULL first) with their
     row numbers 1..n.
 
-    A small ``n`` is a top-k: each task keeps its best ``n`` and one task
-    merges them. A larger one would send ``n`` rows per partition through
-    that one task, so the rows are first narrowed to a superset of the prefix
-    by a cutoff on the leading key (``leading_rows``), and only those are
-    numbered, range-partitioned across tasks.
+    A top-k would send ``n`` rows per partition through one task. Instead, the
+    rows are narrowed to a superset of the prefix by a cutoff on the leading
+    key (``leading_rows``), and only those are numbered, range-partitioned
+    across tasks.
     """
     if n < 0:
         raise ValueError("n must be at least 0")
-    if n <= top_k_rows:
-        top = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
-        return top.withColumn(name, F.row_number().over(
-            Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).cast("long"))
     narrowed = leading_rows(df, n, order[0])
     return dense_row_index(narrowed, order, name).where(F.col(name) <= n)
 

@@ -56,7 +56,8 @@ def sample_target(size: int):
     """ceil(f * n_c) with f = min(1, size / n), in exact integer arithmetic."""
     def target(nc: Column, n: Column) -> Column:
         return F.when(F.lit(int(size)) >= n, nc).otherwise(
-            F.floor((F.lit(int(size)).cast("decimal(38,0)") * nc + n - 1) / n.cast("decimal(38,0)")))
+            F.call_function("div", F.lit(int(size)).cast("decimal(19,0)") * nc.cast("decimal(18,0)") + n - 1,
+                            n.cast("decimal(38,0)")))
     return target
 
 
@@ -72,15 +73,14 @@ def split_target(p: str | float):
 def stratified_sample(df: DataFrame, label: str, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ceil(min(1, size / n) * n_c) rows of each class c."""
     flagged = exact_select(df, label, key, seed, sample_target(size), "__chosen")
-    return flagged.where("__chosen").drop("__chosen")
+    return flagged.where("__chosen").select(*df.columns)
 
 
 def stratified_split(df: DataFrame, label: str, key: str, p: str | float, seed: int,
                      name: str = "split") -> DataFrame:
     """Every row once, ``'train'`` for exactly ceil(p * n_c) rows of each class."""
     flagged = exact_select(df, label, key, seed, split_target(p), "__train")
-    return flagged.withColumn(name, F.when(F.col("__train"), "train").otherwise("holdout")).drop(
-        "__train")
+    return flagged.select(*df.columns, F.when(F.col("__train"), "train").otherwise("holdout").alias(name))
 
 
 def approx_stratified_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:

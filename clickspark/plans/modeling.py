@@ -38,9 +38,9 @@ BOOTSTRAP_REPS = 25
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage (reliable checkpoint in the shared folder) and cache."""
+    """Write the rows to the shared folder and go on from there."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist()
+    return df.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- features
@@ -226,7 +226,7 @@ def model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def holdout_metrics(scored: DataFrame, model_name: str, n_train: int, n_holdout: int,
                     label: str = "is_click", score: str = "score") -> DataFrame:
     """(model, metric, value, n_train, n_holdout) for log loss, AUC, RMSE, MAE and R²."""
-    scored = scored.select(label, F.col(score).alias("score"))
+    scored = _stable(scored.select(label, F.col(score).alias("score")))  # scored once for all metrics
     ll = M.log_loss(scored).select(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value"))
     au = M.auc(scored).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     reg = M.regression_metrics(scored)
@@ -348,7 +348,7 @@ def model_save_reload(spark: SparkSession, source_dir: str, target_dir: str | No
     stats.write.parquet(join_path(target, "logistic_statistics"))
 
     other = spark.newSession()
-    reloaded = PipelineModel.load(join_path(target, "forest"))
+    reloaded = PipelineModel.read().session(other).load(join_path(target, "forest"))
     saved_levels = FE.collect_levels(other.read.parquet(join_path(target, "levels")))
     saved_stats = {r.statistic: r.value for r in
                    other.read.parquet(join_path(target, "logistic_statistics")).collect()}
@@ -408,14 +408,19 @@ def score_with_tree(spark: SparkSession, source_dir: str, target_dir: str | None
     cat = Catalog(spark, source_dir)
     rows = _stable(tree_rows(cat))
     grid = _tune(rows)
-    best = grid.where("selected").first()
     base_rate = rows.agg(F.avg("is_click")).first()[0] or 0.0
-    weighted = rows.withColumn("__w", F.when(F.col("is_click") == 1, F.lit(best.cost))
-                               .otherwise(F.lit(1.0)))
-    pos = base_rate * best.cost
-    root = MD.entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
-    model = MD.entropy_tree(weighted, FE.ACTIVITY_FEATURES, weight="__w",
-                            min_info_gain=best.complexity * root)
+    # A missed click costs more than a false alarm. Clicks are rare, so a tree
+    # without a split is often the most accurate, but it ranks nothing: the
+    # best point whose tree splits is taken.
+    for best in grid.where("cost > 1").orderBy(F.desc("accuracy"), F.desc("complexity"), "cost").collect():
+        weighted = rows.withColumn("__w", F.when(F.col("is_click") == 1, F.lit(best.cost))
+                                   .otherwise(F.lit(1.0)))
+        pos = base_rate * best.cost
+        root = MD.entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
+        model = MD.entropy_tree(weighted, FE.ACTIVITY_FEATURES, weight="__w",
+                                min_info_gain=best.complexity * root)
+        if "left" in MD.tree_structure(model):
+            break
     shares = MD.leaf_click_share(model, rows)
     score_side = FE.features_activity(cat).where(F.col("side") == "score")
     complete = score_side.na.drop(subset=list(FE.ACTIVITY_FEATURES))
@@ -454,11 +459,10 @@ def train_scoring_forest(spark: SparkSession, source_dir: str, model_dir: str) -
 def score_rows_with(model: PipelineModel, score_side: DataFrame) -> DataFrame:
     """(id, is_click) for every score-side row: the model's probability in [0, 1],
     0 for a row it cannot score."""
-    scored = MD.score_forest(model, score_side, MD.saved_levels(model)).select("row_id", "score")
-    return (score_side.select("row_id").join(scored, "row_id", "left")
-            .select(F.col("row_id").alias("id"),
-                    F.coalesce(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)),
-                               F.lit(0.0)).alias("is_click")))
+    scored = MD.score_forest(model, score_side, MD.saved_levels(model))
+    return scored.select(F.col("row_id").alias("id"),
+                         F.coalesce(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)),
+                                    F.lit(0.0)).alias("is_click"))
 
 
 def score_with_forest(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:

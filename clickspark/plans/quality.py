@@ -49,11 +49,11 @@ def load_impressions(spark: SparkSession, source_dir: str, table_root: str | Non
 
 
 def clean_table(spark: SparkSession, version_dir: str) -> DataFrame:
-    return (spark.read.parquet(join_path(version_dir, "outcome=clean")).select(*COLUMNS))
+    return spark.read.parquet(version_dir).where("outcome = 'clean'").select(*COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, version_dir: str) -> DataFrame:
-    return (spark.read.parquet(join_path(version_dir, "outcome=quarantine"))
+    return (spark.read.parquet(version_dir).where("outcome = 'quarantine'")
             .select("imp_id", "search_id", "ad_id", "reason", "copies"))
 
 

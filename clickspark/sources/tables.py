@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +83,22 @@ class Catalog:
         return take_prefix(out, n, list(order))
 
 
+def stored_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> list[tuple[str, DataFrame]]:
+    """The tables that are there, with all their stored columns."""
+    found = []
+    for name in names:
+        try:
+            found.append((name, spark.read.parquet(table_path(source_dir, name))))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
+
+
 def list_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> DataFrame:
     """One row per table: name, stored row count (copies included), column count."""
     parts = []
-    for name in names:
-        frame = read_table(spark, source_dir, name)
+    for name, frame in stored_tables(spark, source_dir, names):
         parts.append(frame.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
                              F.lit(len(frame.columns)).cast("int").alias("column_count")))
@@ -101,8 +113,7 @@ def table_profile(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> Da
     then unpivoted to one row per column. NaN is a value, not a NULL.
     """
     parts = []
-    for name in names:
-        frame = read_table(spark, source_dir, name)
+    for name, frame in stored_tables(spark, source_dir, names):
         aggs = [F.count(F.lit(1)).alias("__rows")]
         for idx, field in enumerate(frame.schema.fields):
             aggs.append(F.count_if(F.col(field.name).isNull()).alias(f"n{idx}"))

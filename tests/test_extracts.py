@@ -89,7 +89,7 @@ def test_category_position_csv_reads_back(spark, sf01):
 
 
 def test_prefix_by_cutoff_equals_sorting_everything(spark, odd):
-    """The narrowed path (forced with top_k_rows=0) gives exactly the first n
+    """The narrowed path gives exactly the first n
     rows of a full sort, with tied and NULL leading keys (NULL first)."""
     from clickspark.operators.relational import take_prefix
     rows = [(None if i % 17 == 0 else (i * 7) % 23, i) for i in range(1, 400)]
@@ -97,12 +97,12 @@ def test_prefix_by_cutoff_equals_sorting_everything(spark, odd):
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     nulls = sum(1 for r in rows if r[0] is None)
     for n in (1, nulls - 1, nulls, nulls + 1, 150, len(rows), len(rows) + 5):
-        got = take_prefix(df, n, ["a", "b"], top_k_rows=0).orderBy("row_id").collect()
+        got = take_prefix(df, n, ["a", "b"]).orderBy("row_id").collect()
         assert [(r.a, r.b) for r in got] == ordered[:n], n
         assert [r.row_id for r in got] == list(range(1, min(n, len(rows)) + 1))
     imps = spark.read.parquet(f"{odd}/impressions.parquet").dropDuplicates(["imp_id"])
     small = take_prefix(imps, 500, ["imp_id"]).orderBy("row_id").collect()
-    narrowed = take_prefix(imps, 500, ["imp_id"], top_k_rows=0).orderBy("row_id").collect()
+    narrowed = take_prefix(imps, 500, ["imp_id"]).orderBy("row_id").collect()
     assert small == narrowed and len(small) == 500
 
 
