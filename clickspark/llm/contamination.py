@@ -7,15 +7,14 @@ marked. An item shorter than a window, but not empty, counts as one window.
 
 Words are runs of letters, digits and characters beyond ASCII, A-Z in lower
 case. A null or empty text has no words: such an item matches nothing, such a
-document has no hits. Repeated rows each get their own result. Only ``doc_id``
-and ``text`` of the documents and ``item_id`` and ``text`` of the items are
-read, so other columns and their names don't matter.
+document has no hits. Each row is handled by itself, so repeated and null ids
+don't matter. Columns named ``_n_words``, ``_spans`` and ``_items`` are replaced;
+other columns of the documents are passed on, those of the items not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm import words as W
+from clickspark.llm.storage import stored
 
 WINDOW = 10
-#: Words of items in one automaton. More items make more automata, sent one after another.
+#: Words of items in one automaton. More items make more automata; the documents pass them one after another.
 AUTOMATON_WORDS = 100_000
 #: Words in a row that must occur in the items before the automaton looks at a document.
 PROBE = 4
 FILTER_BITS = 20
+MARKS = {"_n_words": "long", "_items": "array<string>",
+         "_spans": "array<struct<first_word: long, end_word: long, first_byte: long, end_byte: long>>"}
 
 
 class ItemAutomaton:
@@ -182,30 +184,26 @@ def item_blocks(items: DataFrame, limit: int, window: int) -> Iterator[list[tupl
 
 def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                   automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
-    """Per document: its number of words, the marked passages and the items found.
+    """Add each document's number of words, the items found and the marked passages.
 
-    Returns ``doc_id, n_words, spans, items``. ``spans`` is a sorted array of
-    ``(first_word, end_word, first_byte, end_byte)``, ends exclusive; with
-    several automata its ranges may overlap. ``items`` holds item ids as
+    The new columns are ``_n_words, _items, _spans``. ``_spans`` is a sorted
+    array of ``(first_word, end_word, first_byte, end_byte)``, ends exclusive;
+    with several automata its ranges may overlap. ``_items`` holds item ids as
     strings, sorted.
     """
-    schema = ("doc_id long, n_words long, spans array<struct<first_word: long, end_word: long, "
-              "first_byte: long, end_byte: long>>, items array<string>")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = []
-    for block in item_blocks(items, automaton_words, window):
+    docs = docs.drop(*MARKS)
+    schema = docs.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in MARKS.items())).schema
+    for number, block in enumerate(item_blocks(items, automaton_words, window)):
+        if number:  # so that a task holds one automaton at a time
+            docs = stored(docs, "marked-documents")
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
         def mark(batches, shared=shared):
             for batch in W.chunks(batches):
                 yield _mark_batch(batch, shared.value)
 
-        parts.append(docs.mapInArrow(mark, schema))
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.unionAll, parts).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        docs = docs.mapInArrow(mark, schema)
+    return docs
 
 
 SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "first_byte", "end_byte")]))
@@ -227,9 +225,14 @@ def _mark_batch(batch: pa.RecordBatch, automaton: ItemAutomaton) -> pa.RecordBat
                 "end_byte": int(words.ends[start + b - 1] - text_at[doc])} for a, b in marked]
             items[doc] |= found
             start, doc = stop, doc + 1
-    return pa.RecordBatch.from_pydict({
-        "doc_id": batch["doc_id"], "n_words": pa.array(np.diff(words.offsets)),
-        "spans": pa.array(spans, SPANS), "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))})
+    own = [name for name in batch.schema.names if name not in MARKS]
+    if len(own) < batch.num_columns:  # marks of the automata before
+        for i, (before, known) in enumerate(zip(batch["_spans"].to_pylist(), batch["_items"].to_pylist())):
+            spans[i] = sorted(before + spans[i], key=lambda span: (span["first_word"], span["end_word"]))
+            items[i] |= set(known)
+    return pa.RecordBatch.from_arrays(
+        [*(batch[name] for name in own), pa.array(np.diff(words.offsets)),
+         pa.array([sorted(x) for x in items], pa.list_(pa.string())), pa.array(spans, SPANS)], [*own, *MARKS])
 
 
 def count_marked(spans: Column) -> Column:
@@ -245,9 +248,10 @@ def count_marked(spans: Column) -> Column:
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """A row per document: ``doc_id, n_words, n_hit, items, contaminated``."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return mark_passages(docs, items, window).select(
-        "doc_id", "n_words", count_marked(F.col("spans")).alias("n_hit"), "items"
-    ).withColumn("contaminated", F.col("n_hit") > 0)
+        "doc_id", F.col("_n_words").alias("n_words"), count_marked(F.col("_spans")).alias("n_hit"),
+        F.col("_items").alias("items")).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = 0.5) -> DataFrame:
@@ -256,18 +260,16 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_co
     A document of whose words more than ``max_coverage`` are marked is left
     out. Texts without a mark stay as they are, null ones too.
     """
-    marked = mark_passages(docs, items, window).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_doc"), "spans", (count_marked(F.col("spans")) / F.col("n_words")).alias("_covered")).distinct()
     data = F.encode("text", "UTF-8")
     state = "struct<kept: binary, at: bigint>"
     cut = F.aggregate(
-        "spans", F.struct(F.encode(F.lit(""), "UTF-8").alias("kept"), F.lit(0).cast("long").alias("at")).cast(state),
+        "_spans", F.struct(F.encode(F.lit(""), "UTF-8").alias("kept"), F.lit(0).cast("long").alias("at")).cast(state),
         lambda got, s: F.struct(
             F.concat(got["kept"], F.substring(data, (got["at"] + 1).cast("int"),
                                               F.greatest(F.lit(0), s["first_byte"] - got["at"]).cast("int"))).alias("kept"),
             F.greatest(got["at"], s["end_byte"]).alias("at")).cast(state),
         lambda got: F.decode(F.concat(got["kept"], F.substring(data, (got["at"] + 1).cast("int"), F.length(data))), "UTF-8"))
-    return docs.join(marked, docs["doc_id"] == marked["_doc"], "left").where(
-        F.coalesce("_covered", F.lit(0.0)) <= max_coverage
-    ).select(*(F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else docs[c]
+    return mark_passages(docs, items, window).where(
+        count_marked(F.col("_spans")) <= max_coverage * F.col("_n_words")
+    ).select(*(F.when(F.size("_spans") == 0, F.col("text")).otherwise(cut).alias("text") if c == "text" else F.col(c)
                for c in docs.columns))

@@ -64,6 +64,17 @@ def test_cut_keeps_the_rest_of_the_text(spark):
         1: "Début here. ! The end is longer than the passage itself, by a few more words.", 3: None, 4: "clean text"}
 
 
+@pytest.mark.parametrize("automaton_words", [100_000, 5])
+def test_rows_with_equal_or_null_ids_are_cut_by_themselves(spark, monkeypatch, automaton_words):
+    monkeypatch.setattr("clickspark.llm.contamination.mark_passages.__defaults__", (10, automaton_words))
+    passage = " ".join(f"w{i}" for i in range(12))
+    rest = " ".join(f"r{i}" for i in range(20))
+    docs = [(1, f"{passage} {rest}", 1, "x"), (1, rest, 1, "x"), (1, rest, 1, "x"), (None, f"{rest} {passage}", 1, "x")]
+    items = spark.createDataFrame([(5, passage), (6, "another item of a few words")], "item_id long, text string")
+    cut = cut_passages(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in cut) == [(0, rest), (1, rest), (1, rest), (1, rest)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a b c", 1, "x")], DOCS)
