@@ -15,8 +15,9 @@ shingles come last in the order, so their lists stay short or unread.
 A list never gives all pairs of its sets. First each set meets only the list's
 leader, which links the bulk of any group of copies. Then, of the lists that
 still hold sets of different components, the pairs across components follow. So
-no link between components is missed, and the result is exact. Candidates are
-ruled out by counts of shingles per bin, and what is left is compared in full.
+no link between components is missed, and the result is exact. Most candidates
+are ruled out by bit maps of their sets, which bound from below how many
+shingles only one of the two has; what is left is compared in full.
 
 A null or empty text has an empty set and no links; one of fewer than ``n``
 words has its whole word sequence as its only shingle. ``doc_id`` tells
@@ -39,8 +40,8 @@ from clickspark.llm.storage import stored
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: Bins of the counts that rule out pairs.
-BINS = 128
+#: 64-bit words in the smallest bit map of a set. Sets of over 512 shingles have larger ones.
+MAP_WORDS = 16
 #: Shingles that count as frequent. They only change the order, never the result.
 FREQUENT = 100_000
 #: Shingles counted together when looking for frequent ones.
@@ -140,20 +141,57 @@ def entries(sets: Sets, boundary: int, percent: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(texts)
 
 
+@dataclass
+class BitMaps:
+    """A bit map per set: bit ``i`` is on if an odd number of its shingles end in the bits of ``i``.
+
+    Their lengths are powers of two. The exclusive or of two maps has at most
+    as many bits on as there are shingles in only one of the sets.
+    """
+
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of_sets(cls, sets: Sets) -> BitMaps:
+        lengths = np.full(len(sets.sizes), MAP_WORDS, np.int64)
+        while (short := lengths * 32 < sets.sizes).any():
+            lengths[short] *= 2
+        starts = np.cumsum(lengths) - lengths
+        text = sets.text()
+        bit = (sets.shingles & (lengths[text] * 64 - 1).astype(np.uint64)).astype(np.int64)
+        count = np.bincount(starts[text] * 64 + bit, minlength=int(lengths.sum()) * 64).astype(np.uint8)
+        return cls(np.packbits(count & 1, bitorder="little").view("<u8"), starts, lengths)
+
+    @classmethod
+    def from_arrow(cls, column: pa.Array) -> BitMaps:
+        data, offsets = W.text_bytes(column)
+        return cls(np.frombuffer(data.tobytes(), "<u8"), offsets[:-1] // 8, np.diff(offsets) // 8)
+
+    def to_arrow(self) -> pa.Array:
+        data = self.words.tobytes()
+        return pa.array([data[8 * a:8 * (a + n)] for a, n in zip(self.starts.tolist(), self.lengths.tolist())], pa.binary())
+
+    def folded(self, sets: np.ndarray, length: int) -> np.ndarray:
+        """The maps of some sets as rows of ``length`` words; longer ones are folded."""
+        out = np.zeros((len(sets), length), np.uint64)
+        for done in range(0, int(self.lengths[sets].max(initial=0)), length):
+            own = np.flatnonzero(self.lengths[sets] > done)
+            out[own] ^= self.words[(self.starts[sets[own]] + done)[:, None] + np.arange(length)]
+        return out
+
+
 def describe_sets(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, node, bins``: ``node`` names the set, ``bins`` counts its shingles by their last bits."""
+    """``doc_id, n_shingles, node, bits``: ``node`` names the set, ``bits`` is its bit map."""
     def describe(batches):
         for batch in W.chunks(batches):
             sets = shingle_sets(batch, n)
-            bins = np.bincount(sets.text() * BINS + (sets.shingles & np.uint64(BINS - 1)).astype(np.int64),
-                               minlength=batch.num_rows * BINS)
-            # Counts over 255 stay there, which weakens the bound but keeps it true.
-            data = np.minimum(bins, 255).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sets.sizes), "node": pa.array(sets.names()),
-                "bins": pa.array([data[i * BINS:(i + 1) * BINS] for i in range(batch.num_rows)], pa.binary())})
+                "bits": BitMaps.of_sets(sets).to_arrow()})
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, bins binary")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, bits binary")
 
 
 def frequent_shingles(docs: DataFrame, n: int) -> tuple[Order, float]:
@@ -245,12 +283,12 @@ def leader_pairs(lists: DataFrame) -> DataFrame:
 
 
 def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a list but not a component, if sizes and bin counts allow a link."""
+    """Pairs of sets that share a list but not a component, if sizes and bit maps allow a link."""
     def pairs(table: pa.Table, described: pa.Table) -> pa.Table:
         names = described["node"].to_numpy()
-        by = np.argsort(names)
-        names, sizes = names[by], described["n_shingles"].to_numpy()[by]
-        bins = np.frombuffer(b"".join(described["bins"].to_pylist()), np.uint8).reshape(-1, BINS)[by]
+        by_name = np.argsort(names)
+        names, sizes = names[by_name], described["n_shingles"].to_numpy()[by_name]
+        maps = BitMaps.from_arrow(described["bits"])
         key, label = table["key"].to_numpy(), table["label"].to_numpy()
         node = np.searchsorted(names, table["node"].to_numpy())
         by = np.lexsort((sizes[node], key))
@@ -265,9 +303,8 @@ def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
             apart = at[label[at] != label[at + step]]
             a, b = node[apart], node[apart + step]
             pair = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
-            for part in np.array_split(pair, 1 + len(pair) // 100_000):
-                a, b = part // len(names), part % len(names)
-                found.append(part[may_link(bins[a], bins[b], sizes[a], sizes[b], percent)])
+            a, b = pair // max(1, len(names)), pair % max(1, len(names))
+            found.append(pair[may_link(maps, by_name[a], maps, by_name[b], sizes[a], sizes[b], percent)])
             step += 1
             if step % 64 == 0:
                 found = [np.unique(np.concatenate(found))]
@@ -279,27 +316,33 @@ def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
     mixed = labelled.groupBy("bucket", "key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
     rows = stored(labelled.join(mixed.select("bucket", "key"), ["bucket", "key"], "left_semi"), "mixed-lists")
     members = rows.select(F.col("bucket").alias("own_bucket"), F.col("node").alias("member")).distinct()
-    described = members.join(sets, members["member"] == sets["node"]).select("own_bucket", "node", "n_shingles", "bins")
+    described = members.join(sets, members["member"] == sets["node"]).select("own_bucket", "node", "n_shingles", "bits")
     return rows.groupBy("bucket").cogroup(described.groupBy("own_bucket")).applyInArrow(pairs, "a long, b long").distinct()
 
 
-def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether bin counts allow a link: two sets can't share more of a bin than the smaller count."""
-    most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-    full = ((a == 255) & (b == 255)).any(axis=1)  # counts stop there and bound nothing
-    most = np.where(full, np.minimum(size_a, size_b), most)
-    return most * (100 + percent) >= percent * (size_a + size_b)
+def may_link(left: BitMaps, a: np.ndarray, right: BitMaps, b: np.ndarray,
+             size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets ``a`` of ``left`` and ``b`` of ``right`` can be similar enough, by their sizes and bit maps."""
+    differ = np.zeros(len(a), np.int64)
+    length = np.minimum(left.lengths[a], right.lengths[b])
+    for words in np.unique(length).tolist():
+        pairs = np.flatnonzero(length == words)
+        for own in np.array_split(pairs, 1 + len(pairs) * words // 1_000_000):
+            differ[own] = np.bitwise_count(left.folded(a[own], words) ^ right.folded(b[own], words)).sum(axis=1, dtype=np.int64)
+    total = size_a + size_b
+    return (total - differ) * (100 + percent) >= 2 * percent * total
 
 
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes and bin counts allow a link."""
+    """Pairs whose sizes and bit maps allow a link."""
     def check(batches):
         for batch in batches:
-            a, b = (np.frombuffer(W.text_bytes(batch[c])[0].tobytes(), np.uint8).reshape(-1, BINS) for c in ("bins_a", "bins_b"))
-            keep = may_link(a, b, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent)
+            row = np.arange(batch.num_rows)
+            keep = may_link(BitMaps.from_arrow(batch["bits_a"]), row, BitMaps.from_arrow(batch["bits_b"]), row,
+                            batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("bins").alias(f"bins_{x}"))
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
         F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).mapInArrow(check, "a long, b long")
 
@@ -363,7 +406,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(describe_sets(docs, n), "shingle-sets")
     sets = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("bins").alias("bins")), "distinct-sets")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("bits").alias("bits")), "distinct-sets")
     sizes = {r.n_shingles: r["count"] for r in sets.groupBy("n_shingles").count().collect()}  # a row per size
     if not sizes:
         return described.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -379,7 +422,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
         labels = components(links.unionAll(linked(rest, docs, sets, n, percent)))
 
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    labelled = described.drop("bins").join(labels, "node", "left").select("doc_id", "n_shingles", own.alias("label"))
+    labelled = described.drop("bits").join(labels, "node", "left").select("doc_id", "n_shingles", own.alias("label"))
     least = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from clickspark.llm import similar
@@ -74,3 +75,27 @@ def test_boundary_follows_cost():
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_bit_maps_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    sizes = [1, 2, 40, 500, 700, 3000]
+    pairs = []
+    for size in sizes:
+        for share in (0.5, 0.74, 0.75, 0.8, 1):
+            both = int(np.ceil(size * share))
+            pool = rng.integers(0, 1 << 63, 2 * size, np.int64).astype(np.uint64)
+            pairs.append((pool[:size], np.concatenate([pool[:both], pool[size:2 * size - both]])[:max(both, int(size * 0.9))]))
+
+    def maps(side):
+        sets = [pair[side] for pair in pairs]
+        counts = np.array([len(x) for x in sets])
+        return similar.BitMaps.of_sets(similar.Sets(np.concatenate(sets), counts, np.cumsum(counts) - counts)), counts
+
+    (left, size_a), (right, size_b) = maps(0), maps(1)
+    right = similar.BitMaps.from_arrow(right.to_arrow())
+    row = np.arange(len(pairs))
+    allowed = similar.may_link(left, row, right, row, size_a, size_b, 75)
+    common = np.array([len(np.intersect1d(a, b)) for a, b in pairs])
+    assert allowed[100 * common >= 75 * (size_a + size_b - common)].all()
+    assert not allowed[(size_a >= 40) & (common < 0.6 * size_a)].any()
