@@ -161,7 +161,8 @@ class BitMaps:
         starts = np.cumsum(lengths) - lengths
         text = sets.text()
         bit = (sets.shingles & (lengths[text] * 64 - 1).astype(np.uint64)).astype(np.int64)
-        count = np.bincount(starts[text] * 64 + bit, minlength=int(lengths.sum()) * 64).astype(np.uint8)
+        count = np.zeros(int(lengths.sum()) * 64, np.uint8)  # may run over, which keeps odd and even apart
+        np.add.at(count, starts[text] * 64 + bit, np.uint8(1))
         return cls(np.packbits(count & 1, bitorder="little").view("<u8"), starts, lengths)
 
     @classmethod
