@@ -29,15 +29,18 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked with that one alone."""
+    below = links.select(F.col("b").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+    above = links.select(F.col("a").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+    return below.unionAll(above).groupBy("node").agg(
+        (F.sum("below") + F.max("above")).alias("roles")).where("roles > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``); a component is named by its smallest node."""
-    links = stored(links.where("a <> b").distinct(), "links")
-    before = None
-    while True:
+    links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    while not _all_stars(links):
         links = stored(_star(_star(links, True), False), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).collect()[0]
-        if state == before or not state[0]:
-            break
-        before = state
     return links.select(F.col("b").alias("node"), F.col("a").alias("component")).unionAll(
         links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())

@@ -48,6 +48,8 @@ FREQUENT = 100_000
 COUNTED_TOGETHER = 4_000_000
 #: Prefix entries in one bucket of lists.
 BUCKET_ENTRIES = 1_000_000
+#: Pairs of list entries looked at together.
+BLOCK_PAIRS = 2_000_000
 #: Bits of the map of documents whose sets are compared in full.
 MAP_BITS = 23
 _TOP = np.uint64(1 << 63)
@@ -283,6 +285,33 @@ def leader_pairs(lists: DataFrame) -> DataFrame:
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
+def apart(lists: np.ndarray, label: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one list that differ in label and whose sizes allow a link, a block at a time.
+
+    ``lists`` numbers the lists from 0; rows come by list, then size. Rows with
+    their list's commonest label meet only the others, so a list that one large
+    component fills costs no more than its few strangers times its length.
+    """
+    by = np.lexsort((label, lists))
+    runs = np.flatnonzero(np.insert((lists[by][1:] != lists[by][:-1]) | (label[by][1:] != label[by][:-1]), 0, True))
+    ascending = by[runs[np.argsort(np.diff(np.append(runs, len(by))), kind="stable")]]
+    commonest = np.zeros(int(lists[-1]) + 1, np.int64)
+    commonest[lists[ascending]] = label[ascending]  # of several, the last one stays
+    common = label == commonest[lists]
+
+    rare = np.flatnonzero(~common)
+    place, own = lists << 32 | size, lists[rare] << 32
+    first = np.searchsorted(place, own | -(-size[rare] * percent // 100))
+    count = np.searchsorted(place, own | size[rare] * 100 // percent, "right") - first
+    ends = np.cumsum(count)
+    for block in np.split(np.arange(len(rare)), np.searchsorted(ends, np.arange(BLOCK_PAIRS, count.sum(), BLOCK_PAIRS))):
+        a = np.repeat(rare[block], count[block])
+        before = ends[block] - count[block]
+        b = np.arange(len(a)) + np.repeat(first[block] - before + before[:1], count[block])
+        keep = (label[a] != label[b]) & (common[b] | (a < b))
+        yield a[keep], b[keep]
+
+
 def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a list but not a component, if sizes and bit maps allow a link."""
     def pairs(table: pa.Table, described: pa.Table) -> pa.Table:
@@ -294,21 +323,11 @@ def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
         node = np.searchsorted(names, table["node"].to_numpy())
         by = np.lexsort((sizes[node], key))
         key, node, label = key[by], node[by], label[by]
-        size = sizes[node]
         found = [np.zeros(0, np.int64)]
-        at, step = np.arange(len(key)), 1
-        while len(at):
-            # Sizes ascend within a list: once a later set is too large, so are all behind it.
-            at = at[at + step < len(key)]
-            at = at[(key[at] == key[at + step]) & (size[at] * 100 >= size[at + step] * percent)]
-            apart = at[label[at] != label[at + step]]
-            a, b = node[apart], node[apart + step]
-            pair = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b))
-            a, b = pair // max(1, len(names)), pair % max(1, len(names))
+        for a, b in apart(np.cumsum(np.insert(key[1:] != key[:-1], 0, False)), label, sizes[node], percent):
+            pair = np.unique(np.minimum(node[a], node[b]) * len(names) + np.maximum(node[a], node[b]))
+            a, b = pair // len(names), pair % len(names)
             found.append(pair[may_link(maps, by_name[a], maps, by_name[b], sizes[a], sizes[b], percent)])
-            step += 1
-            if step % 64 == 0:
-                found = [np.unique(np.concatenate(found))]
         pair = np.unique(np.concatenate(found))
         a, b = names[pair // max(1, len(names))], names[pair % max(1, len(names))]
         return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})

@@ -73,6 +73,18 @@ def test_boundary_follows_cost():
     assert choose_boundary(sizes, 50) == 401
 
 
+def test_pairs_apart_equal_all_pairs_of_different_labels(monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_PAIRS", 50)
+    rng = np.random.default_rng(5)
+    lists = np.unique(np.sort(rng.integers(0, 12, 150)), return_inverse=True)[1]
+    size = rng.integers(1, 30, 150)
+    size = size[np.lexsort((size, lists))]
+    label = rng.choice([7, 7, 7, 7, -3, 4, 9], 150)
+    found = [tuple(sorted(pair)) for a, b in similar.apart(lists, label, size, 75) for pair in zip(a.tolist(), b.tolist())]
+    assert sorted(found) == [(a, b) for a in range(150) for b in range(a + 1, 150) if lists[a] == lists[b]
+                             and label[a] != label[b] and min(size[a], size[b]) * 100 >= max(size[a], size[b]) * 75]
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
