@@ -15,6 +15,9 @@ from clickspark.functions.dates import format_time, parse_view_time
 from clickspark.operators.relational import distinct_events
 from clickspark.sources.tables import Catalog
 
+#: Tasks that share the rows of one user in the join with the counts per user.
+SPREAD = 16
+
 
 def events_per_user(log: DataFrame, key: str, name: str) -> DataFrame:
     """Distinct events per user_id value, NULL included; the NULL group counts
@@ -44,14 +47,18 @@ def user_activity(cat: Catalog) -> DataFrame:
             .join(views, "user_id", "left"))
 
 
-def with_activity_counts(rows: DataFrame, cat: Catalog) -> DataFrame:
+def with_activity_counts(rows: DataFrame, cat: Catalog, key: str = "row_id") -> DataFrame:
     """Left-join the user's phone-request and page-view counts onto feature rows.
 
     Counts are aggregated per user before the join (one row per user), so the
-    join never multiplies rows; users without activity get NULL.
+    join never multiplies rows; users without activity get NULL. A very active
+    user's rows are spread over ``SPREAD`` tasks by their key.
     """
     phones, views = _known_user_counts(cat)
-    return rows.join(phones, "user_id", "left").join(views, "user_id", "left")
+    counts = phones.join(views, "user_id", "full").withColumn(
+        "__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = rows.withColumn("__part", F.pmod(F.hash(key), F.lit(SPREAD)))
+    return spread.join(counts, ["user_id", "__part"], "left").drop("__part")
 
 
 def user_click_profile(cat: Catalog) -> DataFrame:

@@ -279,11 +279,12 @@ def cut_back_prediction(node: dict, features: Sequence[str], min_gain: float) ->
         cut_back_prediction(node["right"], features, min_gain))
 
 
-def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: DataFrame, key: str,
-                   costs: Sequence[float], complexities: Sequence[float], reps: int,
+def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: Sequence[Column],
+                   costs: Sequence[float], complexities: Sequence[float],
                    label: str = "is_click", parallelism: int = 16) -> DataFrame:
     """Accuracy over bootstrap resamples for each (miss cost, complexity) point.
 
+    ``weights`` has each resample's weight of a row as a column over ``train``.
     For each resample the tree is fitted with weight = resample weight x cost
     of the row's class, and scored on the rows the resample left out (weight
     0). Complexity is the least information gain a split must bring, relative
@@ -296,9 +297,8 @@ def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: DataFrame
     every point and resample.
     """
     spark = train.sparkSession
-    wide = (weights.groupBy(key).pivot("rep", list(range(1, reps + 1))).agg(F.first("weight")))
-    wide = wide.select(key, *[F.col(str(r)).alias(f"w{r}") for r in range(1, reps + 1)])
-    data = train.join(wide, key).persist()
+    reps = len(weights)
+    data = train.select("*", *[w.alias(f"w{r}") for r, w in enumerate(weights, 1)]).persist()
     stats = data.agg(F.avg(F.col(label).cast("double")).alias("p"),
                      F.count(F.lit(1)).alias("n")).first()
     base_rate = float(stats["p"] or 0.0)

@@ -104,16 +104,22 @@ def _poisson_one_thresholds(kmax: int = 20) -> list[float]:
     return out
 
 
-def bootstrap_weights(df: DataFrame, key: str, reps: int, seed: int) -> DataFrame:
-    """(rep, key, weight) for every row and repetition; weight ~ Poisson(1).
+def bootstrap_weight(key: str, rep: Column, seed: int) -> Column:
+    """A row's weight ~ Poisson(1) in resample ``rep`` (an int column).
 
     The weight is the inverse distribution function of a seeded uniform hash
     of (seed, rep, key), so it is independent across rows and reps and
     reproducible; weight 0 marks the rows left out of that resample.
     """
-    u = unit_hash(seed, F.col("rep"), F.col(key))
-    weight = F.lit(len(_poisson_one_thresholds()))
-    for k, cdf in reversed(list(enumerate(_poisson_one_thresholds()))):
+    u = unit_hash(seed, rep, F.col(key))
+    thresholds = _poisson_one_thresholds()
+    weight = F.lit(len(thresholds))
+    for k, cdf in reversed(list(enumerate(thresholds))):
         weight = F.when(u < F.lit(cdf), F.lit(k)).otherwise(weight)
+    return weight.cast("int")
+
+
+def bootstrap_weights(df: DataFrame, key: str, reps: int, seed: int) -> DataFrame:
+    """(rep, key, weight) for every row and repetition."""
     return (df.select(key).withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))))
-            .select(F.col("rep").cast("int").alias("rep"), key, weight.cast("int").alias("weight")))
+            .select("rep", key, bootstrap_weight(key, F.col("rep"), seed).alias("weight")))

@@ -8,6 +8,7 @@ holds joins and shuffles) and cached for the iterations of the fits.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -223,10 +224,8 @@ def model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return MD.tree_shapes(spark, model)
 
 
-def holdout_metrics(scored: DataFrame, model_name: str, n_train: int, n_holdout: int,
-                    label: str = "is_click", score: str = "score") -> DataFrame:
+def holdout_metrics(scored: DataFrame, model_name: str, n_train: int, n_holdout: int) -> DataFrame:
     """(model, metric, value, n_train, n_holdout) for log loss, AUC, RMSE, MAE and R²."""
-    scored = _stable(scored.select(label, F.col(score).alias("score")))  # scored once for all metrics
     ll = M.log_loss(scored).select(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value"))
     au = M.auc(scored).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     reg = M.regression_metrics(scored)
@@ -240,24 +239,35 @@ def holdout_metrics(scored: DataFrame, model_name: str, n_train: int, n_holdout:
                       F.lit(n_holdout).cast("long").alias("n_holdout"))
 
 
+def _holdout_scores(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Label and score of the holdout rows by model, scored once for all that reads them."""
+    return {name: _stable(scored.select("is_click", "score")) for name, scored in models.items()}
+
+
+def _experiment_metrics(train: DataFrame, scores: dict[str, DataFrame]) -> DataFrame:
+    n_train = train.count()
+    return reduce(DataFrame.unionByName, [
+        holdout_metrics(scored, name, n_train, scored.count()) for name, scored in scores.items()])
+
+
+def _score_basic(split: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    train, holdout = _train_holdout(split)
+    logit, _ = MD.fit_logistic(train, BASIC_FEATURES)
+    forest = MD.fit_forest(train, BASIC_FEATURES)
+    return train, _holdout_scores({"logistic": MD.score_logistic(logit, holdout),
+                                   "forest": MD.score_forest(forest, holdout)})
+
+
 def experiment_basic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sample, 80/20 split, two-feature logit and 50-tree forest, holdout metrics."""
     cat = Catalog(spark, source_dir)
-    rows = basic_rows(cat)
-    sample = S.stratified_sample(rows, "is_click", "imp_id", BASIC_SAMPLE_SIZE, SAMPLE_SEED)
-    split = _stable(S.stratified_split(sample, "is_click", "imp_id", "0.8", SPLIT_SEED))
+    split = basic_split(cat)
     # The split holds every sample row, so the check reads the stored split
     # instead of selecting the sample a second time.
-    check = (click_ratio(rows).select(F.lit("full").alias("set"), "*")
+    check = (click_ratio(basic_rows(cat)).select(F.lit("full").alias("set"), "*")
              .unionByName(click_ratio(split).select(F.lit("sample").alias("set"), "*")))
     log_stratification(check)
-    train, holdout = _train_holdout(split)
-    n_train, n_holdout = train.count(), holdout.count()
-    logit, _ = MD.fit_logistic(train, BASIC_FEATURES)
-    forest = MD.fit_forest(train, BASIC_FEATURES)
-    return (holdout_metrics(MD.score_logistic(logit, holdout), "logistic", n_train, n_holdout)
-            .unionByName(holdout_metrics(MD.score_forest(forest, holdout), "forest", n_train,
-                                         n_holdout)))
+    return _experiment_metrics(*_score_basic(split))
 
 
 # ---------------------------------------------------------------- extended models
@@ -305,17 +315,30 @@ def _forest_levels(ordered: dict[str, list[int]]) -> dict[str, list[int]]:
     return {c: ordered.get(c, []) for c in EXTENDED_FACTORS}
 
 
+def _score_extended(cat: Catalog) -> tuple[DataFrame, dict[str, DataFrame]]:
+    train, holdout, ordered, _ = _extended(cat)
+    forest = MD.fit_forest(train, EXTENDED_NUMERIC, _forest_levels(ordered))
+    logit, _, design = _fit_extended_logit(train)
+    return train, _holdout_scores({"forest": MD.score_forest(forest, holdout, _forest_levels(ordered)),
+                                   "logistic": _score_extended_logit(logit, holdout, design)})
+
+
 def experiment_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """70/30 split of contextual-ad training rows; five-feature forest and
     four-feature logit with factors; holdout metrics."""
-    train, holdout, ordered, _ = _extended(Catalog(spark, source_dir))
-    n_train, n_holdout = train.count(), holdout.count()
-    forest = MD.fit_forest(train, EXTENDED_NUMERIC, _forest_levels(ordered))
-    logit, _, design = _fit_extended_logit(train)
-    return (holdout_metrics(MD.score_forest(forest, holdout, _forest_levels(ordered)), "forest",
-                            n_train, n_holdout)
-            .unionByName(holdout_metrics(_score_extended_logit(logit, holdout, design),
-                                         "logistic", n_train, n_holdout)))
+    return _experiment_metrics(*_score_extended(Catalog(spark, source_dir)))
+
+
+def score_calibration(spark: SparkSession, source_dir: str, experiment: str = "extended",
+                      width: float = 0.01) -> DataFrame:
+    """Mean score beside the observed click rate per score bin of an experiment's
+    holdout ('extended' or 'basic'), for each of its models."""
+    if experiment not in ("extended", "basic"):
+        raise ValueError("experiment must be 'extended' or 'basic'")
+    cat = Catalog(spark, source_dir)
+    _, scores = _score_extended(cat) if experiment == "extended" else _score_basic(basic_split(cat))
+    return reduce(DataFrame.unionByName, [
+        M.calibration(scored, width).select(F.lit(name).alias("model"), "*") for name, scored in scores.items()])
 
 
 def forest_extended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,9 +414,8 @@ def bootstrap_resample(spark: SparkSession, source_dir: str, reps: int = BOOTSTR
 
 
 def _tune(rows: DataFrame, reps: int = BOOTSTRAP_REPS) -> DataFrame:
-    weights = S.bootstrap_weights(rows, "row_id", reps, BOOTSTRAP_SEED)
-    return MD.tune_cost_tree(rows, FE.ACTIVITY_FEATURES, weights, "row_id", COST_GRID,
-                             COMPLEXITY_GRID, reps)
+    weights = [S.bootstrap_weight("row_id", F.lit(rep), BOOTSTRAP_SEED) for rep in range(1, reps + 1)]
+    return MD.tune_cost_tree(rows, FE.ACTIVITY_FEATURES, weights, COST_GRID, COMPLEXITY_GRID)
 
 
 def tree_cost_tuned(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Daily merge of page views and phone requests into a per-user activity table.
+"""Merge page views and phone requests, day by day, into a per-user activity table.
 
 Each log is cut into batches by calendar day of its event time (NULL or
-unparsable times form one last batch). Merging a batch aggregates it per
-user and folds it into the current table with a full outer join on user_id;
-the table and the ledger of merged batch ids are published together as one
-new version, and a job restarted on the same folder resumes from it.
-A batch already in the ledger is skipped, so replaying it never
-double-counts. Copies of an event share all columns, hence its day, so
-distinct counts per batch add up to distinct counts overall.
+unparsable times form one last batch). The table keeps the counts per user of
+each day in a partition of its own. Merging a day counts it anew from the log
+and takes the place of its earlier partition, so replays change nothing, late
+events of a day merged before are counted, and no merge rewrites other days.
+Copies of an event share all columns, hence its day, so distinct counts per
+day add up to distinct counts overall.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,16 +20,17 @@ from pyspark.sql import types as T
 from clickspark.functions.dates import parse_view_time
 from clickspark.operators.relational import distinct_events
 from clickspark.session import join_path, run_folder
-from clickspark.sources.store import new_version_id, publish_version, read_latest
+from clickspark.sources.store import finished_versions, publish_version
 from clickspark.sources.tables import Catalog
 
 NULL_BATCH = "undated"
 
-STATE_SCHEMA = T.StructType([
+DAILY_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("num_views", T.LongType()),
     T.StructField("num_phone_requests", T.LongType()),
     T.StructField("last_view", T.TimestampNTZType()),
-    T.StructField("last_request", T.TimestampNTZType())])
+    T.StructField("last_request", T.TimestampNTZType()),
+    T.StructField("version", T.StringType()), T.StructField("batch", T.StringType())])
 
 
 def dated_events(cat: Catalog) -> tuple[DataFrame, DataFrame]:
@@ -45,91 +46,55 @@ def dated_events(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     return views, requests
 
 
-def batch_activity(views: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per-user counts and latest times of one batch (users with NULL ids left out)."""
-    v = (views.where(F.col("user_id").isNotNull()).groupBy("user_id")
-         .agg(F.count(F.lit(1)).alias("num_views"), F.max("view_time").alias("last_view")))
-    r = (requests.where(F.col("user_id").isNotNull()).groupBy("user_id")
-         .agg(F.count(F.lit(1)).alias("num_phone_requests"),
-              F.max("request_date").alias("last_request")))
-    return v.join(r, "user_id", "full")
-
-
-def fold(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's counts into the table and keep the later of the times."""
-    s, b = state.alias("s"), batch.alias("b")
-    zero = F.lit(0).cast("long")
-    return s.join(b, "user_id", "full").select(
-        "user_id",
-        (F.coalesce(F.col("s.num_views"), zero) + F.coalesce(F.col("b.num_views"), zero))
-        .alias("num_views"),
-        (F.coalesce(F.col("s.num_phone_requests"), zero)
-         + F.coalesce(F.col("b.num_phone_requests"), zero)).alias("num_phone_requests"),
-        F.greatest(F.col("s.last_view"), F.col("b.last_view")).alias("last_view"),
-        F.greatest(F.col("s.last_request"), F.col("b.last_request")).alias("last_request"))
+def daily_activity(views: DataFrame, requests: DataFrame) -> DataFrame:
+    """Counts and latest times per batch and user (events without a user are left out)."""
+    events = views.select("batch", "user_id", F.lit(1).alias("view"), "view_time").unionByName(
+        requests.select("batch", "user_id", F.lit(1).alias("request"), "request_date"),
+        allowMissingColumns=True)
+    return events.where(F.col("user_id").isNotNull()).groupBy("batch", "user_id").agg(
+        F.count("view").alias("num_views"), F.count("request").alias("num_phone_requests"),
+        F.max("view_time").alias("last_view"), F.max("request_date").alias("last_request"))
 
 
 class ActivityTable:
-    """The per-user activity table and its ledger of merged batches.
+    """The per-user activity table at ``root``: counts per day, summed when read.
 
-    Each merge publishes one new version holding both (rows tagged ``part``
-    'state' or 'ledger'), written by a single job, so the table and its ledger
-    never disagree. A table opened on a root that already holds versions
-    resumes from the latest one: its users and its merged batches.
+    Each merge publishes one new version with a partition per merged day; the
+    latest finished version that holds a day counts for it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = join_path(root, "user_activity")
-        self.merged: set[str] = set()
-        self.state = spark.createDataFrame([], STATE_SCHEMA)
-        try:
-            latest = read_latest(spark, self.root)
-        except (AnalysisException, FileNotFoundError):
-            return
-        self.state = self._state_of(latest)
-        self.merged = {r.batch for r in latest.where(F.col("part") == "ledger").collect()}
-
-    @staticmethod
-    def _state_of(version: DataFrame) -> DataFrame:
-        return version.where(F.col("part") == "state").select(*STATE_SCHEMA.fieldNames())
-
-    def merge(self, batch_id: str, views: DataFrame, requests: DataFrame) -> bool:
-        """Merge one batch by user_id; a batch merged before is left out. Returns
-        whether the table changed."""
-        if batch_id in self.merged:
-            return False
-        merged = self.merged | {batch_id}
-        state = fold(self.state, batch_activity(views, requests))
-        ledger = self.spark.createDataFrame([(b,) for b in sorted(merged)], "batch string")
-        version = (state.withColumn("part", F.lit("state"))
-                   .unionByName(ledger.withColumn("part", F.lit("ledger")),
-                                allowMissingColumns=True))
-        path = publish_version(version, self.root)
-        self.state = self._state_of(self.spark.read.parquet(path))
-        self.merged = merged
-        return True
+
+    def merge(self, views: DataFrame, requests: DataFrame) -> None:
+        """Merge all days of the given events; of each day, all events must be given."""
+        publish_version(daily_activity(views, requests).hint("rebalance", "batch"), self.root, ["batch"])
+
+    def users(self) -> DataFrame:
+        """One row per user over all merged days."""
+        versions = finished_versions(self.spark, self.root)
+        if not versions:
+            days = self.spark.createDataFrame([], DAILY_SCHEMA)
+        else:
+            days = self.spark.read.schema(DAILY_SCHEMA).option("basePath", self.root).parquet(*versions)
+        if len(versions) > 1:
+            days = days.join(days.groupBy("batch").agg(F.max("version").alias("version")), ["batch", "version"])
+        return days.groupBy("user_id").agg(
+            F.sum("num_views").alias("num_views"), F.sum("num_phone_requests").alias("num_phone_requests"),
+            F.max("last_view").alias("last_view"), F.max("last_request").alias("last_request"))
 
 
 def upsert_user_activity(spark: SparkSession, source_dir: str, table_root: str | None = None,
-                         replay: tuple[str, ...] = ()) -> DataFrame:
-    """Merge the daily batches of both logs in day order (undated last), then
-    merge any ``replay`` batches again; return the final per-user table."""
-    root = table_root or run_folder(spark, "upsert_user_activity")
+                         days: Sequence[str] | None = None) -> DataFrame:
+    """Merge the given days of both logs (ISO dates or 'undated'; all, if None)
+    into the table under ``table_root`` and return the per-user table."""
     views, requests = dated_events(Catalog(spark, source_dir))
-    # Stage both logs once per run, partitioned by batch, so each merge reads
-    # one partition; a rerun on the same root stages into a folder of its own.
-    staged = join_path(root, "staged", new_version_id())
-    views.write.partitionBy("batch").parquet(join_path(staged, "views"))
-    requests.write.partitionBy("batch").parquet(join_path(staged, "requests"))
-    views = spark.read.parquet(join_path(staged, "views"))
-    requests = spark.read.parquet(join_path(staged, "requests"))
-    days = sorted({r.batch for r in views.select("batch").union(requests.select("batch"))
-                   .distinct().collect()}, key=lambda b: (b == NULL_BATCH, b))
-    table = ActivityTable(spark, root)
-    for day in [*days, *replay]:
-        table.merge(day, views.where(F.col("batch") == day), requests.where(F.col("batch") == day))
-    return table.state
+    if days is not None:
+        views, requests = (log.where(F.col("batch").isin(list(days))) for log in (views, requests))
+    table = ActivityTable(spark, table_root or run_folder(spark, "upsert_user_activity"))
+    table.merge(views, requests)
+    return table.users()
 
 
 UPSERT_USER_ACTIVITY_SQL = """

@@ -13,7 +13,6 @@ readers ignore.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -38,14 +37,23 @@ def publish_version(df: DataFrame, root: str, partition_by: Sequence[str] = ())
     return path
 
 
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the finished versions of the table at ``root``, oldest first.
+
+    A write leaves its ``_SUCCESS`` marker last, so a version that a crash cut
+    short is passed over. Only the markers are listed, not the data files.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(root, "version=*/_SUCCESS"))
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def latest_version_dir(spark: SparkSession, root: str) -> str:
-    """Folder of the latest version of the table at ``root``, found from the
-    file listing alone (no file is opened)."""
-    files = spark.read.parquet(root).inputFiles()
-    versions = {m.group(1) for f in files if (m := re.search(r"/version=([^/]+)/", f))}
+    """Folder of the latest finished version of the table at ``root``."""
+    versions = finished_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no published version under {root}")
-    return join_path(root, f"version={max(versions)}")
+    return versions[-1]
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:

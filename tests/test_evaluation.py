@@ -108,9 +108,21 @@ def test_approx_sample_within_bounds(spark, sf01):
 def test_bootstrap_weights_are_poisson(spark):
     df = spark.range(20000).withColumnRenamed("id", "row_id")
     w = S.bootstrap_weights(df, "row_id", reps=3, seed=11)
+    second = df.select("row_id", S.bootstrap_weight("row_id", F.lit(2), 11).alias("weight"))
+    assert second.exceptAll(w.where("rep = 2").select("row_id", "weight")).isEmpty()
     stats = w.groupBy("rep").agg(F.avg("weight").alias("m"),
                                  F.avg((F.col("weight") == 0).cast("double")).alias("z")).collect()
     assert len(stats) == 3
     for r in stats:
         assert abs(r.m - 1) <= 4 / math.sqrt(20000)
         assert abs(r.z - 0.3679) <= 4 * math.sqrt(0.233 / 20000)
+
+
+def test_calibration_bins_hold_their_scores(spark):
+    from clickspark.operators.metrics import calibration
+    scores = [0.0, 0.07, 0.07, 0.29, 0.57, 0.58, 0.995, 1.0]
+    df = spark.createDataFrame([(i % 2, s) for i, s in enumerate(scores)], "is_click int, score double")
+    found = {r.bin: r for r in calibration(df, 0.01).collect()}
+    assert sum(r.rows for r in found.values()) == 8 and sum(r.clicks for r in found.values()) == 4
+    assert found[99].rows == 2 and found[99].click_rate == 0.5
+    assert all(b * 0.01 <= r.mean_score < (b + 1) * 0.01 for b, r in found.items())

@@ -41,30 +41,27 @@ def test_clean_and_quarantine_partition_ids(spark, request, folder):
 
 def test_upsert_matches_all_at_once_with_replays(spark, odd):
     root = tempfile.mkdtemp(prefix="upsert-")
-    out = upsert.upsert_user_activity(spark, odd, root, replay=("2026-03-10", "undated"))
+    upsert.upsert_user_activity(spark, odd, root)
+    out = upsert.upsert_user_activity(spark, odd, root, days=("2026-03-10", "undated"))
     assert_matches_sql(out, odd, upsert.UPSERT_USER_ACTIVITY_SQL)
 
 
-def test_merge_skips_a_batch_merged_before(spark):
-    table = upsert.ActivityTable(spark, tempfile.mkdtemp(prefix="ledger-"))
-    views = spark.createDataFrame([(1, 10, None)], "visit_id long, user_id long, view_time timestamp_ntz")
-    reqs = spark.createDataFrame([], "request_id long, user_id long, request_date timestamp_ntz")
-    assert table.merge("d1", views, reqs)
-    assert not table.merge("d1", views, reqs)
-    row = table.state.collect()
-    assert [(r.user_id, r.num_views, r.num_phone_requests) for r in row] == [(10, 1, 0)]
-
-
-def test_table_resumes_from_its_latest_version(spark, odd):
-    """A job restarted on the same folder picks up the merged batches and the
-    users, so rerunning every batch changes nothing."""
-    root = tempfile.mkdtemp(prefix="upsert-resume-")
-    first = upsert.upsert_user_activity(spark, odd, root)
-    reopened = upsert.ActivityTable(spark, root)
-    assert reopened.merged and rows_of(reopened.state) == rows_of(first)
-    again = upsert.upsert_user_activity(spark, odd, root)
-    assert rows_of(again) == rows_of(first)
-    assert_matches_sql(again, odd, upsert.UPSERT_USER_ACTIVITY_SQL)
+def test_late_events_of_a_merged_day_count_and_unfinished_merges_do_not(spark):
+    table = upsert.ActivityTable(spark, tempfile.mkdtemp(prefix="late-"))
+    views = lambda *rows: spark.createDataFrame(
+        list(rows), "visit_id long, user_id long, view_time timestamp_ntz, batch string")
+    requests = spark.createDataFrame([], "request_id long, user_id long, request_date timestamp_ntz, batch string")
+    state = lambda: {r.user_id: r.num_views for r in table.users().collect()}
+    assert state() == {}
+    first, other, late = (1, 10, None, "2026-01-01"), (2, 10, None, "2026-01-02"), (3, 11, None, "2026-01-01")
+    table.merge(views(first, other), requests)
+    assert state() == {10: 2}
+    table.merge(views(first, late), requests)
+    assert state() == {10: 2, 11: 1}
+    table.merge(views(first), requests)
+    newest = max(os.listdir(table.root))
+    os.remove(os.path.join(table.root, newest, "_SUCCESS"))  # as if the merge had been cut short
+    assert state() == {10: 2, 11: 1}
 
 
 def test_forecast_flags_actuals_and_estimates(spark, sf01):

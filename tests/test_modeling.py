@@ -217,3 +217,14 @@ def test_score_with_tree_file_round_trips(spark, sf001):
     back = written.select(F.col("ID").cast("long").alias("id"),
                           F.col("IsClick").cast("double").alias("is_click"))
     assert back.exceptAll(out).count() == 0 and out.exceptAll(back).count() == 0
+
+
+def test_calibration_covers_the_holdout(spark, sf01):
+    found = MP.score_calibration(spark, sf01, experiment="basic").collect()
+    totals = {}
+    for r in found:
+        assert r.bin * 0.01 <= r.mean_score <= (r.bin + 1) * 0.01
+        rows, clicks, score = totals.get(r.model, (0, 0, 0))
+        totals[r.model] = rows + r.rows, clicks + r.clicks, score + r.rows * r.mean_score
+    assert totals["forest"][:2] == totals["logistic"][:2]
+    assert all(abs(score - clicks) <= 0.2 * clicks for _, clicks, score in totals.values())
