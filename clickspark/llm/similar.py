@@ -21,7 +21,7 @@ shingles only one of the two has; what is left is compared in full.
 
 A null or empty text has an empty set and no links; one of fewer than ``n``
 words has its whole word sequence as its only shingle. ``doc_id`` tells
-documents apart. Other columns are not read.
+documents apart; rows without one have no links. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -433,7 +433,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
     order, scanned = frequent_shingles(docs, n)
     boundary = choose_boundary(sizes, scanned, percent)
     total = sum(count * int(prefix_size(np.array(size), percent, 1)) for size, count in sizes.items())
-    lists = stored(list_sets(docs, n, percent, order, boundary, 1 + total // BUCKET_ENTRIES), "shingle-lists")
+    lists = stored(list_sets(docs.where("doc_id is not null"), n, percent, order, boundary, 1 + total // BUCKET_ENTRIES), "shingle-lists")
 
     links = linked(stored(possible(leader_pairs(lists), sets, percent), "leader-pairs"), docs, sets, n, percent)
     labels = components(links)

@@ -66,6 +66,14 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, bo
         assert {r.doc_id for r in kept.collect()} == {group for _, group in expected.values()}
 
 
+def test_near_copies_without_an_id_have_no_links(spark):
+    text = [f"w{i}" for i in range(60)]
+    docs = [(None, " ".join(text)), (None, " ".join(text[1:])), (7, "some other text of more than five words")]
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found if r.doc_id is None) == [(None, 55, None), (None, 56, None)]
+    assert [tuple(r) for r in found if r.doc_id is not None] == [(7, 4, 7)]
+
+
 def test_boundary_follows_cost():
     sizes = {8: 1000, 300: 1000}
     assert choose_boundary(sizes, 0.1) == 0
