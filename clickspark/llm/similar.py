@@ -48,6 +48,10 @@ FREQUENT = 100_000
 COUNTED_TOGETHER = 4_000_000
 #: Prefix entries in one bucket of lists.
 BUCKET_ENTRIES = 1_000_000
+#: Sets in a list from which on it is long, so that its pairs are found by several tasks.
+LONG_LIST = 10_000
+#: Rows of long lists in one of these tasks, and as many again of sets outside the largest components.
+TASK_ROWS = 200_000
 #: Pairs of list entries looked at together.
 BLOCK_PAIRS = 2_000_000
 #: Bits of the map of documents whose sets are compared in full.
@@ -231,9 +235,18 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[Order, float]:
 
 
 def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int, buckets: int) -> DataFrame:
-    """Entries of all lists, packed: ``bucket, keys, nodes``. Equal sets of a batch are listed once."""
+    """Entries of all lists: ``bucket, key, node``. Those of one set only are left out.
+
+    Of a batch's sets with the same key, two go to the key's bucket, which is
+    enough to tell there that the list has company. The others are spread by
+    their own hash, so no task gets the whole of a long list. Equal sets of a
+    batch are listed once, those of different batches up to twice.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
+
     def listed(batches):
         for batch in W.chunks(batches, limit=4 * W.CHUNK_BYTES):
             sets = shingle_sets(batch, n, shared.value)
@@ -243,10 +256,14 @@ def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int
             keys, text = entries(sets, boundary, percent)
             keep = first[text]
             keys, nodes = keys[keep], names[text[keep]]
-            bucket = (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
+            by = np.argsort(keys)
+            keys, nodes = keys[by], nodes[by]
+            bucket = bucket_of(keys)
+            more = 2 + np.flatnonzero(keys[2:] == keys[:-2])
+            bucket[more] = buckets + bucket_of(nodes[more].view(np.uint64))
             by = np.argsort(bucket, kind="stable")
             keys, nodes = keys[by], nodes[by]
-            ends = np.searchsorted(bucket[by], np.arange(buckets + 1))
+            ends = np.searchsorted(bucket[by], np.arange(2 * buckets + 1))
             used = np.flatnonzero(np.diff(ends))
             yield pa.RecordBatch.from_pydict({
                 "bucket": pa.array(used), "keys": pa.array([keys[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary()),
@@ -255,18 +272,18 @@ def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int
     def group(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
         nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
-        by = np.argsort(keys)
-        keys, nodes = keys[by], nodes[by]
-        same = keys[1:] == keys[:-1]
-        shared_key = np.append(same, False) | np.insert(same, 0, False)
-        keys, nodes = keys[shared_key], nodes[shared_key]
+        if len(table) and table["bucket"][0].as_py() < buckets:
+            by = np.argsort(keys)
+            keys, nodes = keys[by], nodes[by]
+            same = keys[1:] == keys[:-1]
+            shared_key = np.append(same, False) | np.insert(same, 0, False)
+            keys, nodes = keys[shared_key], nodes[shared_key]
         by = np.lexsort((nodes, keys))
         keys, nodes = keys[by], nodes[by]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-        bucket = table["bucket"][0].as_py() if len(table) else 0
-        return pa.table({"bucket": pa.array(np.full(int(new.sum()), bucket, np.int64)),
-                         "key": pa.array(keys[new].view(np.int64)), "node": pa.array(nodes[new])})
+        return pa.table({"bucket": pa.array(bucket_of(keys[new])), "key": pa.array(keys[new].view(np.int64)),
+                         "node": pa.array(nodes[new])})
 
     return docs.select("text").mapInArrow(listed, "bucket long, keys binary, nodes binary").groupBy("bucket").applyInArrow(
         group, "bucket long, key long, node long")
@@ -312,6 +329,27 @@ def apart(lists: np.ndarray, label: np.ndarray, size: np.ndarray, percent: int)
         yield a[keep], b[keep]
 
 
+def spread_long_lists(lists: DataFrame) -> DataFrame:
+    """``task, key, node, label``: long lists dealt so that any two sets of different labels meet in some task.
+
+    A bucket's tasks form a grid. Every set goes to one column of it. Those
+    without their list's commonest label also go to one row; they are usually
+    few, and the grid then has a single row.
+    """
+    labels = lists.groupBy("bucket", "key", "label").agg(F.count("*").alias("sets"))
+    keys = labels.groupBy("bucket", "key").agg(
+        F.max_by("label", F.struct("sets", "label")).alias("common"), F.sum("sets").alias("length"), F.max("sets").alias("most"))
+    grids = keys.groupBy("bucket").agg(
+        F.expr(f"1 + sum(length) div {TASK_ROWS}").alias("columns"), F.expr(f"1 + sum(length - most) div {TASK_ROWS}").alias("rows"))
+    place = lambda size: f"pmod(xxhash64(node), {size})"
+    column = f"transform(sequence(0L, rows - 1), r -> r * columns + {place('columns')})"
+    row = f"transform(sequence(0L, columns - 1), c -> {place('rows')} * columns + c)"
+    cells = F.expr(f"if(label = common, {column}, array_union({column}, {row}))")
+    return lists.join(keys.join(grids, "bucket").select("bucket", "key", "common", "columns", "rows"), ["bucket", "key"]).select(
+        "bucket", "key", "node", "label", F.explode(cells).alias("cell")).select(
+        F.xxhash64("bucket", "cell").alias("task"), "key", "node", "label")
+
+
 def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a list but not a component, if sizes and bit maps allow a link."""
     def pairs(table: pa.Table, described: pa.Table) -> pa.Table:
@@ -333,11 +371,16 @@ def cross_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
         return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
     labelled = lists.join(labels, "node", "left").select("bucket", "key", "node", F.coalesce("component", "node").alias("label"))
-    mixed = labelled.groupBy("bucket", "key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    rows = stored(labelled.join(mixed.select("bucket", "key"), ["bucket", "key"], "left_semi"), "mixed-lists")
-    members = rows.select(F.col("bucket").alias("own_bucket"), F.col("node").alias("member")).distinct()
-    described = members.join(sets, members["member"] == sets["node"]).select("own_bucket", "node", "n_shingles", "bits")
-    return rows.groupBy("bucket").cogroup(described.groupBy("own_bucket")).applyInArrow(pairs, "a long, b long").distinct()
+    mixed = labelled.groupBy("bucket", "key").agg(
+        F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("length")).where("x <> y")
+    rows = stored(labelled.join(mixed.select("bucket", "key", "length"), ["bucket", "key"]), "mixed-lists")
+    tasks = rows.where(F.col("length") <= LONG_LIST).select(F.col("bucket").alias("task"), "key", "node", "label")
+    long_lists = rows.where(F.col("length") > LONG_LIST)
+    if not long_lists.isEmpty():
+        tasks = tasks.unionAll(spread_long_lists(long_lists))
+    members = tasks.select(F.col("task").alias("own_task"), F.col("node").alias("member")).distinct()
+    described = members.join(sets, members["member"] == sets["node"]).select("own_task", "node", "n_shingles", "bits")
+    return tasks.groupBy("task").cogroup(described.groupBy("own_task")).applyInArrow(pairs, "a long, b long").distinct()
 
 
 def may_link(left: BitMaps, a: np.ndarray, right: BitMaps, b: np.ndarray,

@@ -66,6 +66,30 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, bo
         assert {r.doc_id for r in kept.collect()} == {group for _, group in expected.values()}
 
 
+def test_long_lists_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(similar, "choose_boundary", lambda *_: 0)
+    monkeypatch.setattr(similar, "LONG_LIST", 4)
+    monkeypatch.setattr(similar, "TASK_ROWS", 60)
+    docs = made_up(4)
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == by_hand(docs)
+
+
+@pytest.mark.parametrize("strangers", [3, 900])
+def test_no_task_gets_a_whole_long_list(spark, monkeypatch, strangers):
+    monkeypatch.setattr(similar, "TASK_ROWS", 100)
+    label = {node: node if node < strangers else -1 for node in range(1000)}
+    lists = spark.createDataFrame([(0, 5, *pair) for pair in label.items()], "bucket long, key long, node long, label long")
+    tasks = {}
+    for row in similar.spread_long_lists(lists).collect():
+        tasks.setdefault(row.task, set()).add(row.node)
+    assert max(map(len, tasks.values())) < 300
+    met = np.zeros((1000, 1000), bool)
+    for nodes in tasks.values():
+        met[np.ix_(list(nodes), list(nodes))] = True
+    assert met[:strangers].all()
+
+
 def test_near_copies_without_an_id_have_no_links(spark):
     text = [f"w{i}" for i in range(60)]
     docs = [(None, " ".join(text)), (None, " ".join(text[1:])), (7, "some other text of more than five words")]
