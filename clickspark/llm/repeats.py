@@ -15,6 +15,9 @@ the same offset, and suffixes can be sorted one bucket of anchors at a time:
    neighbours in rank answer that for all offsets, without sorting the other
    suffixes.
 
+The surroundings of an anchor that very many documents hold would fill a bucket.
+They are cut into single windows, which go to buckets by a hash of their own.
+
 Texts are UTF-8 bytes, and what is left of one may begin or end inside a
 character. A null text is empty. Matches don't cross documents, and repeats
 within one document don't count. ``doc_id`` orders documents and tells them
@@ -38,6 +41,8 @@ GRAM = 16
 OFFSETS = LENGTH - GRAM + 1
 #: Text of documents that are handled together.
 GROUP_BYTES = 8 << 20
+#: An anchor that more documents hold is frequent.
+FREQUENT_DOCS = 10_000
 
 
 class Runs:
@@ -98,7 +103,7 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 
 def sample_anchors(table: pa.Table, buckets: int) -> pa.Table:
-    """Hashes of a group's anchors by bucket, once for each, twice if two documents hold it."""
+    """Hashes of a group's anchors by bucket, and how many documents hold each."""
     found = []
     for runs in _runs(table):
         by = np.lexsort((runs.docs[runs.text], runs.hashes))
@@ -106,23 +111,24 @@ def sample_anchors(table: pa.Table, buckets: int) -> pa.Table:
         new = np.ones(len(by), bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1])
         found.append(hashes[new])
-    hashes = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-    keep = np.ones(len(hashes), bool)
-    keep[2:] = hashes[2:] != hashes[:-2]
-    hashes = hashes[keep]
-    rows = [(bucket, hashes[at].tobytes()) for bucket, at in _by_bucket(hashes, buckets)]
+    hashes, docs = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    docs = np.minimum(docs, 0xFFFF).astype(np.uint16)
+    rows = [(bucket, hashes[at].tobytes(), docs[at].tobytes()) for bucket, at in _by_bucket(hashes, buckets)]
     group = table["group"][0].as_py() if len(table) else 0
-    return pa.table({"group": pa.array([group] * len(rows), pa.int64()), "bucket": pa.array([b for b, _ in rows], pa.int64()),
-                     "hashes": pa.array([h for _, h in rows], pa.binary())})
+    return pa.table({"group": pa.array([group] * len(rows), pa.int64()), "bucket": pa.array([b for b, _, _ in rows], pa.int64()),
+                     "hashes": pa.array([h for _, h, _ in rows], pa.binary()), "docs": pa.array([d for _, _, d in rows], pa.binary())})
 
 
-def repeated_anchors(table: pa.Table) -> pa.Table:
-    """Of a bucket's anchors, those that two documents hold, for each group that has them."""
+def repeated_anchors(table: pa.Table, most: int) -> pa.Table:
+    """Of a bucket's anchors, those that two documents hold and those that over ``most`` do, for each group that has them."""
     parts = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    hashes = np.sort(np.concatenate(parts))
-    repeated = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-    own = [np.unique(part[np.isin(part, repeated)]).tobytes() for part in parts]
-    return pa.table({"group": table["group"], "repeated": pa.array(own, pa.binary())})
+    hashes = np.concatenate(parts)
+    by = np.argsort(hashes)
+    hashes, docs = hashes[by], np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint16)[by]
+    start = np.flatnonzero(np.insert(hashes[1:] != hashes[:-1], 0, True))
+    docs = np.add.reduceat(docs, start, dtype=np.int64)
+    repeated, frequent = ([part[np.isin(part, hashes[start[docs > n]])].tobytes() for part in parts] for n in (1, most))
+    return pa.table({"group": table["group"], "repeated": pa.array(repeated, pa.binary()), "frequent": pa.array(frequent, pa.binary())})
 
 
 def send_regions(table: pa.Table, marks: pa.Table, buckets: int) -> pa.Table:
@@ -130,25 +136,36 @@ def send_regions(table: pa.Table, marks: pa.Table, buckets: int) -> pa.Table:
 
     Of equal regions in one group only the first document's is sent. The rest
     are repeats for certain: their windows go straight back to the group, as
-    bucket ``buckets + group``.
+    bucket ``buckets + group``. Around frequent anchors the same holds for each
+    window by itself.
     """
-    repeated = np.sort(np.frombuffer(b"".join(marks["repeated"].to_pylist()), np.uint64))
+    repeated, frequent = (np.sort(np.frombuffer(b"".join(marks[x].to_pylist()), np.uint64)) for x in ("repeated", "frequent"))
     group = table["group"][0].as_py() if len(table) else 0
     rows: list[tuple[int, int, int, bytes]] = []
     seen: dict[int, int] = {}
     for runs in _runs(table.sort_by("doc_id")):
         at = np.flatnonzero(np.isin(runs.hashes, repeated))
-        first, anchor = runs.first[at], runs.anchor[at]
-        end = runs.last[at] + LENGTH
-        docs, place = runs.docs[runs.text[at]], first - runs.offsets[runs.text[at]]
+        first, last, anchor, text, hashes = (x[at] for x in (runs.first, runs.last, runs.anchor, runs.text, runs.hashes))
         flat = np.concatenate([runs.data, np.zeros(8, np.uint8)])
-        names = W.mix(W.hash_spans(flat, first, end) + (anchor - first).astype(np.uint64))
-        known = np.array([seen.setdefault(name, doc) < doc for name, doc in zip(names.tolist(), docs.tolist())], bool)
+        names = W.mix(W.hash_spans(flat, first, last + LENGTH) + (anchor - first).astype(np.uint64))
+        known = np.array([seen.setdefault(name, doc) < doc for name, doc in zip(names.tolist(), runs.docs[text].tolist())], bool)
+        cut = ~known & np.isin(hashes, frequent)
+        if cut.any():
+            count = (last - first + 1)[cut]
+            run = np.repeat(np.flatnonzero(cut), count)
+            window = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            names = W.mix(W.hash_spans(flat, window, window + LENGTH) + (anchor[run] - window).astype(np.uint64))
+            _, earliest, same = np.unique(names, return_index=True, return_inverse=True)
+            doc = runs.docs[text[run]]
+            first, last, anchor, text, hashes, known = (np.concatenate([x[~cut], y]) for x, y in (
+                (first, window), (last, window), (anchor, anchor[run]), (text, text[run]), (hashes, names), (known, doc > doc[earliest][same])))
+        end = last + LENGTH
+        docs, place = runs.docs[text], first - runs.offsets[text]
         if known.any():
             rows.append((buckets + group, int(known.sum()), 0, _pack(
-                docs[known].astype(np.int64), place[known].astype(np.int64), (place + runs.last[at] - first)[known].astype(np.int64))))
+                docs[known].astype(np.int64), place[known].astype(np.int64), (place + last - first)[known].astype(np.int64))))
         new = np.flatnonzero(~known)
-        for bucket, own in _by_bucket(runs.hashes[at][new], buckets):
+        for bucket, own in _by_bucket(hashes[new], buckets):
             own = new[own]
             size = end[own] - first[own]
             total = np.cumsum(size) - size
@@ -264,10 +281,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     groups = buckets = 1 + total // GROUP_BYTES
+    most = FREQUENT_DOCS
     grouped = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id", "text").groupBy("group")
 
-    anchors = grouped.applyInArrow(lambda table: sample_anchors(table, buckets), "group long, bucket long, hashes binary")
-    repeated = anchors.groupBy("bucket").applyInArrow(repeated_anchors, "group long, repeated binary")
+    anchors = grouped.applyInArrow(lambda table: sample_anchors(table, buckets), "group long, bucket long, hashes binary, docs binary")
+    repeated = anchors.groupBy("bucket").applyInArrow(
+        lambda table: repeated_anchors(table, most), "group long, repeated binary, frequent binary")
     regions = grouped.cogroup(repeated.groupBy("group")).applyInArrow(
         lambda table, marks: send_regions(table, marks, buckets), "bucket long, group long, n long, size long, data binary")
     found = regions.groupBy("bucket").applyInArrow(lambda table: find_repeats(table, buckets), "group long, n long, data binary")

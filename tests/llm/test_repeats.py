@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from clickspark.llm import repeats
@@ -25,9 +26,10 @@ def by_hand(docs):
     return out
 
 
-@pytest.mark.parametrize("seed,group_bytes", [(1, 8 << 20), (2, 9000)])
-def test_bytes_equal_a_plain_search(spark, monkeypatch, seed, group_bytes):
+@pytest.mark.parametrize("seed,group_bytes,frequent", [(1, 8 << 20, 10_000), (2, 9000, 10_000), (3, 9000, 4), (4, 8 << 20, 1)])
+def test_bytes_equal_a_plain_search(spark, monkeypatch, seed, group_bytes, frequent):
     monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(repeats, "FREQUENT_DOCS", frequent)
     rng = random.Random(seed)
     words = ["the", "of", "été", "straße", "reason", "日本", "x", "\x00", "a1b2c3"]
     text = lambda n: " ".join(rng.choice(words) + rng.choice(["", "s", "ing"]) for _ in range(n))
@@ -42,5 +44,15 @@ def test_bytes_equal_a_plain_search(spark, monkeypatch, seed, group_bytes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == by_hand(rows)
 
 
+def test_surroundings_of_a_frequent_string_are_spread():
+    rng = random.Random(6)
+    letters = lambda: "".join(rng.choices("abcdefghij", k=40))
+    docs = pa.table({"group": [0] * 400, "doc_id": range(400), "text": [f"{letters()}0123456789ABCDEF{letters()}" for _ in range(400)]})
+    anchors = repeats.sample_anchors(docs, 16).to_pylist()
+    found = [repeats.repeated_anchors(pa.Table.from_pylist([row]), 100) for row in anchors]
+    sent = repeats.send_regions(docs, pa.concat_tables(found), 16)["n"].to_pylist()
+    assert len(sent) == 16 and max(sent) < 0.1 * sum(sent)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
