@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.llm.contamination import contamination
+from clickspark.llm.infill import fill_in_middle, restore
 from clickspark.llm.language import identify_languages, learn_languages
 from clickspark.llm.lines import without_shared_lines
 from clickspark.llm.mixture import mix
 from clickspark.llm.neighbours import nearest
+from clickspark.llm.pair_merges import decode_texts, encode_texts
 from clickspark.llm.repeats import without_repeats
 from clickspark.llm.secrets import find_secrets
 from clickspark.llm.similar import similar_documents
@@ -104,3 +106,19 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of every document that an earlier one holds already, and a digest of the rest."""
     return without_repeats(_read(spark, source_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids with a word-level tokenizer, and a digest of the decoded text."""
+    path = tokenizer_file("word_bpe_49k.json")
+    return decode_texts(encode_texts(_read(spark, source_dir, "documents"), path), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    arranged = fill_in_middle(_read(spark, source_dir, "documents").select("doc_id", "text"))
+    return restore(arranged.withColumn("output_sha256", F.sha2(F.col("text").cast("binary"), 256))).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"))
