@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from clickspark.llm import words as W
 
 #: Pieces that a worker remembers; after that many it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Words up to this length are encoded many at a time.
 SHORT_WORD = 64
 NO_MERGE = 1 << 62
@@ -141,7 +141,7 @@ def merge_words(symbols: np.ndarray, merges: Merges) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes and decodes whole text columns with the tokenizer that ``tokenizer_json`` describes."""
+    """Encodes whole text columns with the tokenizer that ``tokenizer_json`` describes."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -157,7 +157,6 @@ class WordEncoder:
         self.special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-        self.tokens = {number: token for token, number in tokenizer.get_vocab(with_added_tokens=True).items()}
         self._forget()
 
     def _forget(self) -> None:
@@ -222,10 +221,6 @@ class WordEncoder:
         ids = self.ids[np.repeat(self.starts[entry] - total[:-1], counts) + np.arange(total[-1])]
         return ids, total[pieces.offsets]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of ``ids``, special ones included, with a space between them."""
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 @cache
 def word_encoder(tokenizer_json: str) -> WordEncoder:
@@ -233,6 +228,14 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+@cache
+def token_texts(tokenizer_json: str) -> dict[int, str]:
+    """The token of each id, special ones included."""
+    described = json.loads(tokenizer_json)
+    texts = {number: token for token, number in described["model"]["vocab"].items()}
+    return texts | {token["id"]: token["content"] for token in described["added_tokens"]}
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every document; ``ids`` are little-endian unsigned 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -251,13 +254,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode_texts(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of :func:`encode_texts` with the decoded ``text`` added."""
+    """``doc_id, n_tokens, ids`` of :func:`encode_texts` with ``text`` added: their tokens with a space between them."""
     shared = tokens.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def decode(batches):
-        encoder = word_encoder(shared.value)
+        token = token_texts(shared.value).__getitem__
         for batch in batches:
-            texts = [encoder.decode(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch["ids"]]
+            texts = [" ".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(
