@@ -18,7 +18,6 @@ a round leaves is written to the shared folder and shrinks from round to round.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +66,13 @@ def subtree_sums(tree: DataFrame, values: Sequence[str]) -> DataFrame:
             "node", F.coalesce("above", "parent").alias("parent"), "depth", (F.col("children") - F.col("leaves")).alias("children"),
             *((F.col(o) + F.col(f"raked_{o}")).alias(o) for o in own),
             *((F.col(e) + F.coalesce(f"cut_{e}", zero)).alias(e) for e in extra)), "tree")
-    sums: list[DataFrame] = [tree.sparkSession.createDataFrame([], tree.select("node", *values).schema)]
+    # The sums of the nodes that a round began with, from those that the next one began with.
+    names = [f"sum_{v}" for v in values]
+    sums = live.select(F.col("node").alias("known"), *(F.col(o).alias(n) for o, n in zip(own, names)))
     for marked in reversed(rounds):
-        below = reduce(DataFrame.unionAll, sums).select(F.col("node").alias("child_node"), *(F.col(v).alias(f"below_{v}") for v in values))
-        cut = marked.where("fate = 'cut'").join(below, F.col("child.node") == F.col("child_node")).select(
-            "node", *((F.col(o) + F.col(f"child.{e}") + F.col(f"below_{v}")).alias(v) for o, e, v in zip(own, extra, values)))
-        sums += [marked.where("fate = 'raked'").select("node", *(F.col(o).alias(v) for o, v in zip(own, values))),
-                 stored(cut, "tree-sums")]
-    return reduce(DataFrame.unionAll, sums)
+        cut = F.col("fate") == "cut"
+        found = marked.join(sums, F.when(cut, F.col("child.node")).when(F.col("fate") == "stays", F.col("node")) == F.col("known"), "left")
+        sums = stored(found.select(F.col("node").alias("known"), *(
+            F.when(F.col("fate") == "raked", F.col(o)).when(cut, F.col(o) + F.col(f"child.{e}") + F.col(n)).otherwise(F.col(n)).alias(n)
+            for o, e, n in zip(own, extra, names))), "tree-sums")
+    return sums.select(F.col("known").alias("node"), *(F.col(n).alias(v) for n, v in zip(names, values)))

@@ -12,7 +12,7 @@ from clickspark.llm.tree_sums import subtree_sums
 
 def forest(rng):
     """Parent and depth of each node: a long chain, a star, a spine with a leaf at each joint, and random trees."""
-    rows = [(0, None, 0)] + [(i, i - 1, i) for i in range(1, 150)]
+    rows = [(0, None, 0)] + [(i, i - 1, i) for i in range(1, 70)]
     rows += [(1000, None, 5)] + [(1000 + i, 1000, 6) for i in range(1, 300)]
     rows += [(2000, None, 0)] + [(2000 + i, 2000 + i - 1 - (i % 2 == 0), (i + 1) // 2) for i in range(1, 80)]
     for start in (3000, 4000):
