@@ -8,10 +8,13 @@ lands in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.dates import format_time, parse_view_time
+from clickspark.operators.joins import labelled_contextual
 from clickspark.operators.relational import distinct_events
 from clickspark.sources.tables import Catalog
 
@@ -154,3 +157,47 @@ def ad_click_profile(cat: Catalog) -> DataFrame:
         F.try_divide(F.col("num_clicks"), F.col("num_contextual")).alias("ctr"),
         F.coalesce("num_views", zero).alias("num_views"),
         F.coalesce("num_phone_requests", zero).alias("num_phone_requests"))
+
+
+def audience(cat: Catalog) -> DataFrame:
+    """Clicks, page views and phone requests of each user per parent category of the ads.
+
+    Events without a user, or whose search, ad, category or parent category is
+    unknown, are left out. Each log is counted per user and ad first, so a
+    popular ad or a very active user adds few rows to the joins.
+    """
+    clicks = (distinct_events(cat.impressions.where(F.col("is_click") == 1), "imp_id").select("search_id", "ad_id")
+              .join(cat.searches.select("search_id", "user_id"), "search_id"))
+    logs = {"clicks": clicks, "views": distinct_events(cat.visits, "visit_id"),
+            "phone_requests": distinct_events(cat.phone_requests, "request_id")}
+    zero = F.lit(0).cast("long")
+    events = reduce(DataFrame.unionByName, [
+        log.where(F.col("user_id").isNotNull()).groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+        .select("user_id", "ad_id", *[(F.col("n") if c == kind else zero).alias(c) for c in logs])
+        for kind, log in logs.items()])
+    parents = cat.ads.select("ad_id", "category_id").join(
+        cat.categories.where(F.col("parent_category_id").isNotNull()), "category_id")
+    return (events.join(parents.select("ad_id", "parent_category_id"), "ad_id")
+            .groupBy("parent_category_id", "user_id").agg(*[F.sum(c).alias(c) for c in logs]))
+
+
+MEASURES = ("num_contextual", "num_clicks", "num_views", "num_phone_requests")
+
+
+def activity_measures(cat: Catalog) -> DataFrame:
+    """Every user with the numbers of labelled contextual impressions, clicks,
+    page views and phone requests, 0 where there are none.
+
+    All logs are added up in one aggregate, so each is shuffled once at most.
+    """
+    shown = labelled_contextual(cat.impressions).select("search_id", "is_click").join(
+        cat.searches.select("search_id", "user_id"), "search_id")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    logs = [(cat.users, {}), (distinct_events(cat.visits, "visit_id"), {"num_views": one}),
+            (distinct_events(cat.phone_requests, "request_id"), {"num_phone_requests": one}),
+            (shown, {"num_contextual": one, "num_clicks": F.col("is_click").cast("long")})]
+    events = reduce(DataFrame.unionByName, [
+        log.select("user_id", F.lit(log is cat.users).alias("known"), *[counts.get(m, zero).alias(m) for m in MEASURES])
+        for log, counts in logs])
+    return (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.max("known").alias("known"), *[F.sum(m).alias(m) for m in MEASURES]).where("known").drop("known"))

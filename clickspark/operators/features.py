@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.numeric import fill_missing, nan_to_null
 from clickspark.operators.activity import with_activity_counts
-from clickspark.operators.joins import scoring_join, training_join
+from clickspark.operators.history import counts_before
+from clickspark.operators.joins import distinct_visits, labelled_contextual, scoring_join, training_join
+from clickspark.operators.relational import distinct_events
 from clickspark.session import ensure_checkpoint_dir
 from clickspark.sources.tables import Catalog
 
@@ -23,16 +25,18 @@ ACTIVITY_FEATURES = ("position", "price", "hist_ctr", "location_id", "search_cat
 FACTORS = ("position", "category_id", "search_category_id")
 LEVEL_COLUMNS = {"position": "position_level", "category_id": "category_level",
                  "search_category_id": "search_category_level"}
+#: The user's history up to a search.
+PRIOR_COUNTS = ("prior_views", "prior_ad_views", "prior_phone_requests", "prior_impressions", "prior_clicks")
 FILL = -1
 
 
 def _sides(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     train = training_join(cat).select(
         F.lit("train").alias("side"), F.col("imp_id").alias("row_id"), "is_click", "user_id",
-        "position", "price", "hist_ctr", "location_id", "category_id", "search_category_id")
+        "ad_id", "search_date", "position", "price", "hist_ctr", "location_id", "category_id", "search_category_id")
     score = scoring_join(cat).select(
         F.lit("score").alias("side"), F.col("test_id").alias("row_id"),
-        F.lit(None).cast("int").alias("is_click"), "user_id", "position", "price", "hist_ctr",
+        F.lit(None).cast("int").alias("is_click"), "user_id", "ad_id", "search_date", "position", "price", "hist_ctr",
         "location_id", "category_id", "search_category_id")
     return train, score
 
@@ -49,6 +53,39 @@ def features_activity(cat: Catalog) -> DataFrame:
                        "search_category_id", "num_phone_requests", "num_views")
 
 
+def features_before_search(cat: Catalog) -> DataFrame:
+    """Training and scoring rows with the user's history before the row's search.
+
+    Events at or after the search never count, so the features are what a
+    running system would have known. Counts are NULL without a user.
+    """
+    train, score = _sides(cat)
+    ensure_checkpoint_dir(cat.spark)
+    rows = train.unionByName(score).select(
+        "side", "row_id", "user_id", "ad_id", "search_date", "is_click", "position",
+        nan_to_null("price").alias("price"), "hist_ctr").checkpoint()
+    visits = distinct_visits(cat).select("user_id", "ad_id", F.col("view_time").alias("search_date"))
+    phones = distinct_events(cat.phone_requests, "request_id").select(
+        "user_id", F.col("request_date").alias("search_date"))
+    shown = (labelled_contextual(cat.impressions).select("search_id", "is_click")
+             .join(cat.searches.select("search_id", "search_date", "user_id"), "search_id"))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def counted(log: DataFrame, **counts) -> DataFrame:
+        names = [c for c in PRIOR_COUNTS if c != "prior_ad_views"]
+        return log.select("user_id", "search_date", *[counts.get(c, zero).alias(c) for c in names])
+
+    events = (counted(visits, prior_views=one).unionByName(counted(phones, prior_phone_requests=one))
+              .unionByName(counted(shown, prior_impressions=one, prior_clicks=F.col("is_click").cast("long"))))
+    user_counts = counts_before(rows, events, ["user_id"], "search_date",
+                                [c for c in PRIOR_COUNTS if c != "prior_ad_views"])
+    ad_counts = counts_before(rows, visits.withColumn("prior_ad_views", one), ["user_id", "ad_id"],
+                              "search_date", ["prior_ad_views"])
+    return (rows.join(user_counts, ["user_id", "search_date"], "left")
+            .join(ad_counts, ["user_id", "ad_id", "search_date"], "left")
+            .select("side", "row_id", "search_date", "is_click", "position", "price", "hist_ctr", *PRIOR_COUNTS))
+
+
 def fill_categorical(rows: DataFrame) -> DataFrame:
     """-1 for NULL or NaN in the five categorical-model features; other columns kept."""
     filled = {

@@ -158,13 +158,13 @@ def training_join(cat: Catalog) -> DataFrame:
 
 def scoring_join(cat: Catalog) -> DataFrame:
     """Unlabelled impressions with their search and a contextual ad (no users check)."""
-    searches = cat.searches.select("search_id", "user_id",
+    searches = cat.searches.select("search_id", "search_date", "user_id",
                                    F.col("category_id").alias("search_category_id"))
     ads = (cat.ads.where(F.col("is_context") == 1)
            .select("ad_id", "price", "location_id", "category_id"))
     return (cat.scoring_impressions.join(searches, "search_id").join(ads, "ad_id")
             .select("test_id", "position", "hist_ctr", "price", "location_id", "category_id",
-                    "user_id", "search_category_id"))
+                    "user_id", "search_category_id", "search_date", "ad_id"))
 
 
 def clicks_wide(cat: Catalog) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.functions.numeric import unit_hash
+from clickspark.operators.trees import count_leaves, cut_back, tree_nodes
+
 FOREST_TREES = 50
 FOREST_DEPTH = 12
 FOREST_MIN_ROWS = 5
@@ -208,10 +211,66 @@ def error_curve(model: PipelineModel, holdout: DataFrame, levels: dict[str, list
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.num_trees", "e.mse")
 
 
+def _sees(key: str, tree: int, seed: int) -> Column:
+    """Whether a tree of a bagged forest is fitted on the row: decided by a hash of the row's key alone."""
+    return unit_hash(seed + tree, key) < FOREST_SUBSAMPLE
+
+
+def fit_bagged_trees(train: DataFrame, key: str, numeric: Sequence[str], levels: dict[str, list[int]] | None = None,
+                     label: str = "is_click", trees: int = FOREST_TREES, seed: int = 7,
+                     max_depth: int = FOREST_DEPTH, parallelism: int = 8) -> tuple[DataFrame, list]:
+    """The trees of a forest like ``fit_forest``'s whose rows are known: see ``out_of_bag_error``.
+
+    Returns the prepared rows (cached: unpersist them when done) and one fitted
+    tree per member. Rows are put in the order of their key first, so the same
+    rows give the same trees however they are stored.
+    """
+    levels = levels or {}
+    inputs = [f"__{c}_idx" for c in levels] + list(numeric)
+    prepare = Pipeline(stages=[*category_indexers(levels), VectorAssembler(inputCols=inputs, outputCol="__features")])
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = with_factor_text(train.repartition(partitions, key).sortWithinPartitions(key), levels)
+    rows = prepare.fit(rows).transform(rows).select(key, F.col(label).cast("double").alias(label), "__features").persist()
+    bins = max([32, *[len(v) + 1 for v in levels.values()]])
+
+    def fit(tree: int):
+        forest = RandomForestRegressor(
+            featuresCol="__features", labelCol=label, numTrees=1, bootstrap=False, subsamplingRate=1.0,
+            featureSubsetStrategy=str(max(1, len(inputs) // 3)), minInstancesPerNode=FOREST_MIN_ROWS,
+            maxDepth=max_depth, maxBins=bins, seed=seed + tree)
+        return forest.fit(rows.where(_sees(key, tree, seed))).trees[0]
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        return rows, list(pool.map(fit, range(trees)))
+
+
+def out_of_bag_error(rows: DataFrame, trees: Sequence, key: str, label: str = "is_click", seed: int = 7,
+                     every: int = 2) -> DataFrame:
+    """Error of the first k trees of a bagged forest on its own training rows, k = every, 2*every, ...
+
+    Each row is predicted by those trees only that were not fitted on it; rows
+    that all of the first k saw don't count. ``pct_variance`` is the error as a
+    percentage of the label's variance. All trees score the rows in one pass.
+    """
+    scored = rows
+    for i, tree in enumerate(trees):
+        scored = tree.setFeaturesCol("__features").setPredictionCol(f"__t{i}").transform(scored)
+    unseen = [F.when(~_sees(key, i, seed), F.col(f"__t{i}")) for i in range(len(trees))]
+    scored = scored.select(label, F.array(*unseen).alias("unseen"))
+    aggs = []
+    for k in range(every, len(trees) + 1, every):
+        known = F.filter(F.slice("unseen", 1, k), lambda p: p.isNotNull())
+        mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, p: a + p), F.size(known))
+        error = F.pow(F.col(label) - mean, 2)
+        aggs.append(F.struct(F.lit(k).alias("num_trees"), F.count(F.lit(1)).alias("train_rows"), F.count(error).alias("oob_rows"),
+                             F.avg(error).alias("mse"), (100 * F.try_divide(F.avg(error), F.var_pop(label))).alias("pct_variance")))
+    return scored.agg(F.array(*aggs).alias("curve")).select(F.inline("curve"))
+
+
 # ---------------------------------------------------------------- trees
 
 #: Deepest level of a classification tree, in tuning and in the final fit alike.
-TREE_DEPTH = 5
+TREE_DEPTH = 8
 
 
 def entropy_tree(train: DataFrame, features: Sequence[str], label: str = "is_click",
@@ -243,42 +302,6 @@ def entropy_of(p: float) -> float:
     return 0.0 if p <= 0 or p >= 1 else -(p * math.log2(p) + (1 - p) * math.log2(1 - p))
 
 
-def tree_structure(model: PipelineModel) -> dict:
-    """The nodes of a fitted tree as nested dicts: each node's prediction and,
-    for a split node, its gain, feature index, split and two children."""
-    def walk(node) -> dict:
-        if node.getClass().getSimpleName() != "InternalNode":
-            return {"prediction": float(node.prediction())}
-        split = node.split()
-        out = {"prediction": float(node.prediction()), "gain": float(node.gain()),
-               "feature": int(split.featureIndex()),
-               "left": walk(node.leftChild()), "right": walk(node.rightChild())}
-        if split.getClass().getSimpleName() == "CategoricalSplit":
-            out["left_categories"] = [float(v) for v in split.leftCategories()]
-        else:
-            out["threshold"] = float(split.threshold())
-        return out
-    return walk(model.stages[-1]._java_obj.rootNode())
-
-
-def cut_back_prediction(node: dict, features: Sequence[str], min_gain: float) -> Column:
-    """Prediction, as a column expression over the feature columns, of the tree
-    grown with ``min_gain`` as the least gain of a split.
-
-    MLlib leaves a node unsplit when its best split gains less than the least
-    gain, and the least gain never changes which split is best. So the tree
-    grown with a larger least gain is the tree grown with a smaller one, cut
-    back at every node whose gain is below the larger value.
-    """
-    if "gain" not in node or node["gain"] < min_gain:
-        return F.lit(node["prediction"])
-    value = F.col(features[node["feature"]]).cast("double")
-    goes_left = (value.isin(*node["left_categories"]) if "left_categories" in node
-                 else value <= F.lit(node["threshold"]))
-    return F.when(goes_left, cut_back_prediction(node["left"], features, min_gain)).otherwise(
-        cut_back_prediction(node["right"], features, min_gain))
-
-
 def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: Sequence[Column],
                    costs: Sequence[float], complexities: Sequence[float],
                    label: str = "is_click", parallelism: int = 16) -> DataFrame:
@@ -289,49 +312,43 @@ def tune_cost_tree(train: DataFrame, features: Sequence[str], weights: Sequence[
     of the row's class, and scored on the rows the resample left out (weight
     0). Complexity is the least information gain a split must bring, relative
     to the entropy of the weighted root. One tree per (cost, resample) is
-    fitted at the smallest complexity; the trees of the larger complexities
-    are exactly that tree cut back (see ``cut_back_prediction``), so a third
-    of the fits suffice. Fits run concurrently as independent Spark jobs over
-    one cached frame (``parallelism`` at a time, which overlaps the Spark
-    driver's work between the short jobs of a fit), and one aggregate scores
-    every point and resample.
+    fitted at the smallest complexity, and its left-out rows are counted by
+    leaf; those counts give the accuracy of the trees of the larger
+    complexities too (see ``cut_back``). Fits run concurrently as independent
+    Spark jobs over one cached frame (``parallelism`` at a time, which overlaps
+    the Spark driver's work between the short jobs of a fit).
     """
     spark = train.sparkSession
     reps = len(weights)
     data = train.select("*", *[w.alias(f"w{r}") for r, w in enumerate(weights, 1)]).persist()
-    stats = data.agg(F.avg(F.col(label).cast("double")).alias("p"),
-                     F.count(F.lit(1)).alias("n")).first()
-    base_rate = float(stats["p"] or 0.0)
+    base_rate = float(data.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0)
 
     def root_entropy(cost: float) -> float:
         pos = base_rate * cost
         return entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
 
-    least = min(complexities)
-
-    def fit_one(cost: float, rep: int):
+    def accuracies(cost: float, rep: int) -> list[float | None]:
+        """Accuracy on the rows that the resample left out, for each complexity."""
         w = F.col(f"w{rep}") * F.when(F.col(label) == 1, F.lit(float(cost))).otherwise(F.lit(1.0))
-        weighted = data.withColumn("__w", w.cast("double"))
-        model = entropy_tree(weighted.where(F.col("__w") > 0), features, label, weight="__w",
-                             min_info_gain=least * root_entropy(cost))
-        return cost, rep, tree_structure(model)
+        model = entropy_tree(data.where(F.col(f"w{rep}") > 0).withColumn("__w", w.cast("double")), features, label,
+                             weight="__w", min_info_gain=min(complexities) * root_entropy(cost))
+        tree, counts = tree_nodes(model), count_leaves(model, data.where(F.col(f"w{rep}") == 0), label)
+        total = sum(map(sum, counts.values()))
+        out = []
+        for complexity in complexities:
+            classes = cut_back(tree, complexity * root_entropy(cost))
+            hits = sum(rows[int(classes[leaf])] for leaf, rows in counts.items())
+            out.append(hits / total if total else None)
+        return out
 
     fits = [(c, r) for c in costs for r in range(1, reps + 1)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        trees = {(c, r): tree for c, r, tree in pool.map(lambda g: fit_one(*g), fits)}
-
-    points = [(c, cp) for c in costs for cp in complexities]
-    aggs = []
-    for i, (cost, complexity) in enumerate(points):
-        for rep in range(1, reps + 1):
-            pred = cut_back_prediction(trees[(cost, rep)], features, complexity * root_entropy(cost))
-            hit = (pred == F.col(label).cast("double")).cast("double")
-            aggs.append(F.avg(F.when(F.col(f"w{rep}") == 0, hit)).alias(f"a{i}_{rep}"))
-    row = data.agg(*aggs).first()
+        found = dict(zip(fits, pool.map(lambda task: accuracies(*task), fits)))
     data.unpersist()
+    points = [(c, cp) for c in costs for cp in complexities]
     results = []
     for i, (cost, complexity) in enumerate(points):
-        accs = [row[f"a{i}_{rep}"] for rep in range(1, reps + 1) if row[f"a{i}_{rep}"] is not None]
+        accs = [a for r in range(1, reps + 1) if (a := found[cost, r][i % len(complexities)]) is not None]
         mean = sum(accs) / len(accs) if accs else None
         sd = (math.sqrt(sum((a - mean) ** 2 for a in accs) / (len(accs) - 1))
               if len(accs) > 1 else None)

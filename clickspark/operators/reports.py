@@ -14,8 +14,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.functions.dates import parse_view_time
 from clickspark.functions.members import filter_members, filter_params, member_predicate
-from clickspark.operators.joins import (category_position_counts, distinct_visits,
+from clickspark.operators.history import followed_by
+from clickspark.operators.joins import (category_position_counts, clicked_contextual, distinct_visits,
                                         labelled_contextual, region_clicks, user_agent_clicks)
 from clickspark.sources.tables import Catalog
 
@@ -279,3 +281,25 @@ def clicks_by_region_hour_rate(cat: Catalog) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("impressions"),
                  F.count_if(F.col("is_click") == 1).alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
+
+
+def click_outcomes(cat: Catalog) -> DataFrame:
+    """Per ad category: clicks, and how many of them the user followed by a view
+    of the ad or by a request for the seller's phone, at or after the search.
+
+    Only the latest view and request of each user and ad are kept, so a click
+    finds out by one join on equal keys whether anything came later. Clicks are
+    counted per ad before they meet the ads.
+    """
+    searches = cat.searches.where(F.col("user_id").isNotNull()).select("search_id", "search_date", "user_id")
+    clicks = clicked_contextual(cat.impressions).select("search_id", "ad_id").join(searches, "search_id")
+    views = cat.visits.select("user_id", "ad_id", parse_view_time("view_date").alias("view_time"))
+    clicks = followed_by(clicks, views, ["user_id", "ad_id"], "search_date", "view_time", "viewed")
+    clicks = followed_by(clicks, cat.phone_requests, ["user_id", "ad_id"], "search_date", "request_date", "requested")
+    per_ad = clicks.groupBy("ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if("viewed").alias("viewed_clicks"),
+        F.count_if("requested").alias("requested_clicks"))
+    counts = ("clicks", "viewed_clicks", "requested_clicks")
+    return (per_ad.join(cat.ads.select("ad_id", "category_id"), "ad_id").groupBy("category_id")
+            .agg(*[F.sum(c).alias(c) for c in counts])
+            .withColumn("request_rate", F.col("requested_clicks") / F.col("clicks")))

@@ -8,14 +8,17 @@ impressions, which gives every metric an exact reference.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.operators import metrics as M
 from clickspark.operators import sampling as S
+from clickspark.operators.features import filled_sides
 from clickspark.operators.joins import labelled_contextual
 from clickspark.operators.reports import click_ratio
+from clickspark.session import ensure_checkpoint_dir
 from clickspark.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -177,3 +180,14 @@ def log_stratification(check: DataFrame) -> None:
     for row in check.collect():
         log.info("click ratio %s: %s (%s of %s rows)", row["set"], row["click_ratio"],
                  row["clicks"], row["rows"])
+
+
+def scoring_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each model feature of the unlabelled rows has moved from the training rows."""
+    ensure_checkpoint_dir(spark)
+    rows = filled_sides(Catalog(spark, source_dir)).checkpoint()  # read once for each feature
+    return reduce(DataFrame.unionByName, [
+        M.share_distance(rows, feature, "side", ("train", "score"), feature in ("price", "hist_ctr")).select(
+            F.lit(feature).alias("feature"), F.col("first_rows").alias("train_rows"),
+            F.col("second_rows").alias("score_rows"), "distance", "unseen_rows")
+        for feature in ("position", "price", "hist_ctr", "category_id", "search_category_id")])

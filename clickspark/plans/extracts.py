@@ -269,7 +269,7 @@ WHERE s.user_id IN (SELECT user_id FROM users)"""
 
 def join_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scoring join: unlabelled impressions with search and a contextual ad."""
-    return J.scoring_join(Catalog(spark, source_dir))
+    return J.scoring_join(Catalog(spark, source_dir)).drop("search_date", "ad_id")
 
 
 JOIN_SCORING_SQL = """

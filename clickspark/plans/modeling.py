@@ -18,8 +18,9 @@ from clickspark.operators import features as FE
 from clickspark.operators import metrics as M
 from clickspark.operators import models as MD
 from clickspark.operators import sampling as S
-from clickspark.plans.evaluation import log_stratification
 from clickspark.operators.reports import click_ratio
+from clickspark.operators.trees import pruning_table
+from clickspark.plans.evaluation import log_stratification
 from clickspark.session import ensure_checkpoint_dir, join_path, run_folder
 from clickspark.sources.csv import write_predictions_csv
 from clickspark.sources.tables import Catalog
@@ -145,6 +146,51 @@ UNION ALL SELECT row_id, 'position=' || position, 1.0 FROM tr WHERE pl > 0
 UNION ALL SELECT row_id, 'search_category_id=' || search_category_id, 1.0 FROM tr WHERE sl > 0"""
 
 
+def features_before_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training and scoring rows with the user's history up to the moment of the search."""
+    return FE.features_before_search(Catalog(spark, source_dir))
+
+
+FEATURES_BEFORE_SEARCH_SQL = """
+WITH imps AS (SELECT DISTINCT * FROM impressions),
+ads1 AS (SELECT * FROM ads WHERE is_context = 1),
+rows AS (
+  SELECT 'train' AS side, i.imp_id AS row_id, s.search_date, i.is_click, i.position, a.price,
+         i.hist_ctr, s.user_id, i.ad_id
+  FROM imps i JOIN searches s ON i.search_id = s.search_id JOIN ads1 a ON i.ad_id = a.ad_id
+  WHERE s.user_id IN (SELECT user_id FROM users)
+  UNION ALL
+  SELECT 'score', t.test_id, s.search_date, NULL::INT, t.position, a.price, t.hist_ctr, s.user_id, t.ad_id
+  FROM scoring_impressions t JOIN searches s ON t.search_id = s.search_id
+  JOIN ads1 a ON t.ad_id = a.ad_id),
+views AS (SELECT DISTINCT visit_id, user_id, ad_id,
+            CASE WHEN regexp_matches(substr(view_date, 1, 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                 THEN try_cast(substr(view_date, 1, 19) AS TIMESTAMP) END AS t FROM visits),
+phones AS (SELECT DISTINCT request_id, user_id, request_date AS t FROM phone_requests),
+shown AS (SELECT s.user_id, s.search_date AS t, i.is_click FROM imps i JOIN searches s ON i.search_id = s.search_id
+          WHERE i.object_type = 3 AND i.is_click IS NOT NULL),
+asked AS (SELECT DISTINCT user_id, search_date FROM rows WHERE user_id IS NOT NULL),
+v AS (SELECT a.user_id, a.search_date, count(*)::BIGINT AS n FROM asked a
+      JOIN views e ON e.user_id = a.user_id AND e.t < a.search_date GROUP BY ALL),
+p AS (SELECT a.user_id, a.search_date, count(*)::BIGINT AS n FROM asked a
+      JOIN phones e ON e.user_id = a.user_id AND e.t < a.search_date GROUP BY ALL),
+i AS (SELECT a.user_id, a.search_date, count(*)::BIGINT AS n, sum(e.is_click)::BIGINT AS clicks FROM asked a
+      JOIN shown e ON e.user_id = a.user_id AND e.t < a.search_date GROUP BY ALL),
+va AS (SELECT r.side, r.row_id, count(*)::BIGINT AS n FROM rows r
+       JOIN views e ON e.user_id = r.user_id AND e.ad_id = r.ad_id AND e.t < r.search_date GROUP BY ALL)
+SELECT r.side, r.row_id, r.search_date, r.is_click, r.position,
+       CASE WHEN isnan(r.price) THEN NULL ELSE r.price END AS price, r.hist_ctr,
+       CASE WHEN r.user_id IS NOT NULL THEN coalesce(v.n, 0) END AS prior_views,
+       CASE WHEN r.user_id IS NOT NULL THEN coalesce(va.n, 0) END AS prior_ad_views,
+       CASE WHEN r.user_id IS NOT NULL THEN coalesce(p.n, 0) END AS prior_phone_requests,
+       CASE WHEN r.user_id IS NOT NULL THEN coalesce(i.n, 0) END AS prior_impressions,
+       CASE WHEN r.user_id IS NOT NULL THEN coalesce(i.clicks, 0) END AS prior_clicks
+FROM rows r LEFT JOIN v ON v.user_id = r.user_id AND v.search_date = r.search_date
+LEFT JOIN p ON p.user_id = r.user_id AND p.search_date = r.search_date
+LEFT JOIN i ON i.user_id = r.user_id AND i.search_date = r.search_date
+LEFT JOIN va ON va.side = r.side AND va.row_id = r.row_id"""
+
+
 # ---------------------------------------------------------------- basic models
 
 def basic_rows(cat: Catalog) -> DataFrame:
@@ -218,6 +264,20 @@ def forest_error_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return MD.error_curve(model, holdout)
 
 
+def forest_out_of_bag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-bag error of both experiments' forests as trees are added, every second tree."""
+    cat = Catalog(spark, source_dir)
+    basic, _ = _train_holdout(basic_split(cat))
+    extended, _, ordered, _ = _extended(cat)
+    curves = []
+    for name, train, key, numeric, levels in (("basic", basic, "imp_id", BASIC_FEATURES, {}),
+                                              ("extended", extended, "row_id", EXTENDED_NUMERIC, _forest_levels(ordered))):
+        rows, trees = MD.fit_bagged_trees(train, key, numeric, levels)
+        curves.append(_stable(MD.out_of_bag_error(rows, trees, key).select(F.lit(name).alias("model"), "*")))
+        rows.unpersist()
+    return curves[0].unionByName(curves[1])
+
+
 def model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Depth and node count of each tree of the basic forest."""
     model, _, _ = _fit_basic_forest(spark, source_dir)
@@ -329,6 +389,38 @@ def experiment_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     return _experiment_metrics(*_score_extended(Catalog(spark, source_dir)))
 
 
+#: Labelled days held out of the forward experiment: as many as the unlabelled log covers.
+FORWARD_DAYS = 3
+FORWARD_FEATURES = ("position", "price", "hist_ctr", *FE.PRIOR_COUNTS)
+
+
+def split_by_day(rows: DataFrame, time: str, days: int) -> DataFrame:
+    """Add ``split``: the last ``days`` calendar days are the holdout, all earlier ones train."""
+    last = rows.agg(F.to_date(F.max(time))).first()[0]
+    return rows.withColumn("split", F.when(F.to_date(time) > F.date_sub(F.lit(last), days), "holdout").otherwise("train"))
+
+
+def experiment_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logit and forest fitted on earlier days and tested on the last three labelled
+    ones, as in real scoring, with the user's history up to each search.
+
+    Prices and counts enter as logarithms, because a few are very large.
+    Missing features take the mean of the training rows.
+    """
+    rows = FE.features_before_search(Catalog(spark, source_dir)).where(
+        (F.col("side") == "train") & F.col("is_click").isNotNull())
+    scales = {c: F.log1p(F.greatest(F.col(c), F.lit(0))) for c in ("price", *FE.PRIOR_COUNTS)}
+    rows = _stable(rows.select("row_id", "is_click", "search_date", *[
+        scales.get(c, F.col(c)).cast("double").alias(c) for c in FORWARD_FEATURES]))
+    train, holdout = _train_holdout(split_by_day(rows, "search_date", FORWARD_DAYS))
+    means = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in FORWARD_FEATURES]).first().asDict()
+    train, holdout = _stable(train.na.fill(means)), _stable(holdout.na.fill(means))
+    logit, _ = MD.fit_logistic(train, FORWARD_FEATURES)
+    forest = MD.fit_forest(train, FORWARD_FEATURES)
+    return _experiment_metrics(train, _holdout_scores({
+        "logistic": MD.score_logistic(logit, holdout), "forest": MD.score_forest(forest, holdout)}))
+
+
 def score_calibration(spark: SparkSession, source_dir: str, experiment: str = "extended",
                       width: float = 0.01) -> DataFrame:
     """Mean score beside the observed click rate per score bin of an experiment's
@@ -418,6 +510,26 @@ def _tune(rows: DataFrame, reps: int = BOOTSTRAP_REPS) -> DataFrame:
     return MD.tune_cost_tree(rows, FE.ACTIVITY_FEATURES, weights, COST_GRID, COMPLEXITY_GRID)
 
 
+MISS_COST = 10.0
+LEAST_COMPLEXITY = 0.001
+PRUNING_FOLDS = 10
+
+
+def tree_pruning(spark: SparkSession, source_dir: str, miss_cost: float = MISS_COST) -> DataFrame:
+    """Subtrees of a grown click tree, pruned by what a split saves relative to the
+    whole tree, and their cross-validated cost; the cheapest one is selected.
+
+    A missed click costs ``miss_cost`` false alarms and weighs as much in the fit.
+    """
+    weight = F.when(F.col("is_click") == 1, F.lit(float(miss_cost))).otherwise(F.lit(1.0))
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "row_id"), F.lit(PRUNING_FOLDS))
+    rows = _stable(tree_rows(Catalog(spark, source_dir)).withColumns({"__w": weight, "__fold": fold})).persist()
+    table = pruning_table(rows, "__fold", PRUNING_FOLDS, lambda train: MD.entropy_tree(train, FE.ACTIVITY_FEATURES, weight="__w"),
+                          miss_cost, LEAST_COMPLEXITY)
+    rows.unpersist()
+    return table
+
+
 def tree_cost_tuned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost-sensitive tree tuned over miss cost and complexity by bootstrap accuracy."""
     return _tune(_stable(tree_rows(Catalog(spark, source_dir))))
@@ -441,7 +553,7 @@ def score_with_tree(spark: SparkSession, source_dir: str, target_dir: str | None
         root = MD.entropy_of(pos / (pos + (1 - base_rate))) if base_rate > 0 else 0.0
         model = MD.entropy_tree(weighted, FE.ACTIVITY_FEATURES, weight="__w",
                                 min_info_gain=best.complexity * root)
-        if "left" in MD.tree_structure(model):
+        if model.stages[-1].depth:
             break
     shares = MD.leaf_click_share(model, rows)
     score_side = FE.features_activity(cat).where(F.col("side") == "score")

@@ -274,3 +274,25 @@ def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> D
     pairs = clicks.join(visits, "user_id").withColumn("clicks", F.col("visits") * F.col("n"))
     out = holt_forecast(pairs, "parent_category_id", "day", "clicks", horizon)
     return out.select("parent_category_id", "day", F.col("value").alias("clicks"), "kind")
+
+
+def click_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks per ad category, and how many led to a later page view or phone request."""
+    return R.click_outcomes(Catalog(spark, source_dir))
+
+
+CLICK_OUTCOMES_SQL = """
+WITH c AS (SELECT DISTINCT i.imp_id, s.user_id, i.ad_id, s.search_date, a.category_id
+           FROM impressions i JOIN searches s ON i.search_id = s.search_id JOIN ads a ON i.ad_id = a.ad_id
+           WHERE i.object_type = 3 AND i.is_click = 1 AND s.user_id IS NOT NULL),
+v AS (SELECT user_id, ad_id, CASE WHEN regexp_matches(substr(view_date, 1, 19),
+                                      '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                  THEN try_cast(substr(view_date, 1, 19) AS TIMESTAMP) END AS t FROM visits),
+f AS (SELECT category_id,
+             EXISTS (SELECT 1 FROM v WHERE v.user_id = c.user_id AND v.ad_id = c.ad_id AND v.t >= c.search_date) AS viewed,
+             EXISTS (SELECT 1 FROM phone_requests p WHERE p.user_id = c.user_id AND p.ad_id = c.ad_id
+                     AND p.request_date >= c.search_date) AS requested FROM c)
+SELECT category_id, count(*)::BIGINT AS clicks, count(*) FILTER (WHERE viewed)::BIGINT AS viewed_clicks,
+       count(*) FILTER (WHERE requested)::BIGINT AS requested_clicks,
+       (count(*) FILTER (WHERE requested))::DOUBLE / count(*) AS request_rate
+FROM f GROUP BY category_id"""

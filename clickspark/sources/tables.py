@@ -43,6 +43,23 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column:
     return reader.load()
 
 
+def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """The answer of ``query``, which reads the given frames by their names.
+
+    The names are bound while the query is analysed and free again afterwards.
+    A temporary view that has one of them already is an error, not overwritten.
+    """
+    bound = []
+    try:
+        for name, frame in frames.items():
+            frame.createTempView(name)
+            bound.append(name)
+        return spark.sql(query)
+    finally:
+        for name in bound:
+            spark.catalog.dropTempView(name)
+
+
 class Catalog:
     """The tables of one source folder, bound by name and registered as views."""
 
@@ -69,7 +86,7 @@ class Catalog:
     def sql(self, query: str, **frames: DataFrame) -> DataFrame:
         """Run SQL over the registered tables and, by name, over any given frames."""
         self.register_views()
-        return self.spark.sql(query, **frames)
+        return sql_over(self.spark, query, **frames)
 
     def fetch(self, query: str, n: int = -1, order: Sequence[str] = ()) -> DataFrame:
         """The result of ``query``, all rows for ``n = -1``, else its first ``n``

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickspark.operators import models as MD
+from clickspark.operators.trees import cut_back, tree_nodes
 from clickspark.plans import modeling as MP
 from clickspark.sources.tables import Catalog
 from tests.conftest import assert_matches_sql
@@ -17,6 +18,7 @@ from tests.conftest import assert_matches_sql
 CASES = [
     (MP.features_activity, MP.FEATURES_ACTIVITY_SQL),
     (MP.features_categorical, MP.FEATURES_CATEGORICAL_SQL),
+    (MP.features_before_search, MP.FEATURES_BEFORE_SEARCH_SQL),
     (MP.encode_factor, MP.ENCODE_FACTOR_SQL),
     (MP.design_matrix, MP.DESIGN_MATRIX_SQL),
 ]
@@ -150,14 +152,15 @@ def test_cut_back_tree_equals_refit_with_larger_gain(spark, sf01):
     rows = MP.tree_rows(Catalog(spark, sf01)).withColumn(
         "__w", F.when(F.col("is_click") == 1, F.lit(5.0)).otherwise(F.lit(1.0))).persist()
     features = list(MP.FE.ACTIVITY_FEATURES)
-    small = MD.tree_structure(MD.entropy_tree(rows, features, weight="__w",
-                                              min_info_gain=1e-4, max_depth=5))
-    assert "gain" in small
+    grown = MD.entropy_tree(rows, features, weight="__w", min_info_gain=1e-4, max_depth=5)
+    small = tree_nodes(grown)
+    assert small.children
+    leaves = grown.transform(rows).select("row_id", F.col("leaf").cast("int").alias("small_leaf"))
     sizes = set()
     for gain in (1e-3, 1e-2, 5e-2):
         refit = MD.entropy_tree(rows, features, weight="__w", min_info_gain=gain, max_depth=5)
-        scored = refit.transform(rows).withColumn(
-            "cut", MD.cut_back_prediction(small, features, gain))
+        cut = spark.createDataFrame(list(cut_back(small, gain).items()), "small_leaf int, cut double")
+        scored = refit.transform(rows).join(leaves, "row_id").join(cut, "small_leaf")
         assert scored.where(F.col("cut") != F.col("prediction")).count() == 0
         assert scored.count() == rows.count()
         sizes.add(refit.stages[-1].numNodes)
@@ -228,3 +231,53 @@ def test_calibration_covers_the_holdout(spark, sf01):
         totals[r.model] = rows + r.rows, clicks + r.clicks, score + r.rows * r.mean_score
     assert totals["forest"][:2] == totals["logistic"][:2]
     assert all(abs(score - clicks) <= 0.2 * clicks for _, clicks, score in totals.values())
+
+
+def test_forward_experiment(spark, sf01):
+    rows = MP.experiment_forward(spark, sf01).collect()
+    values = {(r.model, r.metric): r.value for r in rows}
+    assert len(values) == len(rows) == 10 and all(math.isfinite(v) for v in values.values())
+    data = MP.features_before_search(spark, sf01).where("side = 'train' AND is_click IS NOT NULL").select(
+        "is_click", F.to_date("search_date").alias("day"))
+    last = data.agg(F.max("day")).first()[0]
+    train = data.where(F.datediff(F.lit(last), "day") > 2)
+    assert {(r.n_train, r.n_holdout) for r in rows} == {(train.count(), data.count() - train.count())}
+    rate = train.agg(F.avg("is_click")).first()[0]
+    actual = data.where(F.datediff(F.lit(last), "day") <= 2).agg(F.avg("is_click")).first()[0]
+    constant = -(actual * math.log(rate) + (1 - actual) * math.log(1 - rate))
+    for model in ("logistic", "forest"):
+        assert values[model, "auc"] > 0.7 and values[model, "log_loss"] < constant
+
+
+def test_bagged_trees_ignore_the_order_of_rows(spark):
+    rows = [(i, int(i * 7919 % 101 < 5 + i % 50), float(i * 37 % 97), i % 8) for i in range(3000)]
+    curves = []
+    for order in (rows, rows[::-1]):
+        frame = spark.createDataFrame(order, "id long, is_click int, hist_ctr double, position int")
+        seen, trees = MD.fit_bagged_trees(frame, "id", ["hist_ctr", "position"], trees=6, max_depth=4)
+        curves.append(MD.out_of_bag_error(seen, trees, "id").collect())
+        if order is rows:
+            drawn = seen.select("id", "is_click", *[MD._sees("id", i, 7).alias(f"s{i}") for i in range(6)])
+            for i, tree in enumerate(trees):
+                drawn = drawn.join(tree.setFeaturesCol("__features").setPredictionCol(f"p{i}").transform(seen).select("id", f"p{i}"), "id")
+            drawn = drawn.collect()
+        seen.unpersist()
+    assert curves[0] == curves[1]
+    variance = np.var([r.is_click for r in drawn])
+    for curve in curves[0]:
+        errors = []
+        for r in drawn:
+            known = [r[f"p{i}"] for i in range(curve.num_trees) if not r[f"s{i}"]]
+            errors += [(r.is_click - sum(known) / len(known)) ** 2] if known else []
+        assert (curve.train_rows, curve.oob_rows) == (3000, len(errors))
+        assert curve.mse == pytest.approx(np.mean(errors)) and curve.pct_variance == pytest.approx(100 * np.mean(errors) / variance)
+
+
+def test_tree_pruning_laws(spark, sf01):
+    rows = sorted(MP.tree_pruning(spark, sf01).collect(), key=lambda r: r.splits)
+    assert (rows[0].splits, rows[0].relative_cost) == (0, 1.0) and rows[-1].complexity == 0.001
+    for small, large in zip(rows, rows[1:]):
+        assert small.relative_cost > large.relative_cost and small.complexity > large.complexity
+        assert small.complexity == pytest.approx((small.relative_cost - large.relative_cost) / (large.splits - small.splits))
+    chosen = [r for r in rows if r.selected]
+    assert len(chosen) == 1 and chosen[0].cv_cost == min(r.cv_cost for r in rows) < 1
