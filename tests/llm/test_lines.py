@@ -1,9 +1,11 @@
 """Shared lines, against a plain count of every key."""
 
+import hashlib
 import random
 from collections import defaultdict
 
-from clickspark.llm.lines import without_shared_lines
+from clickspark.llm.jobs import shared_line_removal
+from clickspark.llm.lines import LEAST_PARTS, without_shared_lines
 
 WHITE = " \t\n\v\f\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -38,5 +40,22 @@ def test_lines_equal_a_plain_count(spark):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text or "") for r in found.collect()} == by_hand(docs)
 
 
+def test_documents_of_one_key_in_uneven_parts(spark):
+    """A document alone in its part loses its line too if all others share another part."""
+    parts = {r.id: r.part for r in spark.range(3000).selectExpr("id", f"pmod(xxhash64(id), {LEAST_PARTS}) AS part").collect()}
+    others = [i for i in range(1, 3000) if parts[i] == parts[1500]][:3]
+    alone = next(i for i in range(1, 3000) if parts[i] != parts[1500] and i < others[0])
+    docs = [(i, "a line that four documents have\nown") for i in [alone, *others]]
+    found = without_shared_lines(spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS _dropped", "2 AS _doc"))
+    assert found.columns == ["doc_id", "text", "_dropped", "_doc", "n_lines", "n_dropped"]
+    assert {r.doc_id: r.n_dropped for r in found.collect()} == {alone: 1, others[0]: 1, others[1]: 1, others[2]: 0}
+
+
+def test_digests_of_whole_table(spark, odd):
+    docs = [(r.doc_id, r.text, None) for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+    expected = {doc: (n, dropped, hashlib.sha256(text.encode()).hexdigest()) for doc, (n, dropped, text) in by_hand(docs).items()}
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in shared_line_removal(spark, odd).collect()} == expected
+
+
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
