@@ -95,7 +95,8 @@ def _unpack(data: bytes, size: int) -> memoryview:
 
 
 def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
+    # Anchors have small hashes; mixed once more, they spread evenly.
+    bucket = (W.mix(hashes) >> np.uint64(32)).astype(np.int64) * buckets >> 32
     by = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[by], np.arange(buckets + 1))
     for i in np.flatnonzero(np.diff(ends)):
@@ -122,12 +123,10 @@ def sample_anchors(table: pa.Table, buckets: int) -> pa.Table:
 def repeated_anchors(table: pa.Table, most: int) -> pa.Table:
     """Of a bucket's anchors, those that two documents hold and those that over ``most`` do, for each group that has them."""
     parts = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    hashes = np.concatenate(parts)
-    by = np.argsort(hashes)
-    hashes, docs = hashes[by], np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint16)[by]
-    start = np.flatnonzero(np.insert(hashes[1:] != hashes[:-1], 0, True))
-    docs = np.add.reduceat(docs, start, dtype=np.int64)
-    repeated, frequent = ([part[np.isin(part, hashes[start[docs > n]])].tobytes() for part in parts] for n in (1, most))
+    _, place = np.unique(np.concatenate(parts), return_inverse=True)
+    docs = np.bincount(place, np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint16))[place]
+    docs = np.split(docs, np.cumsum([len(part) for part in parts])[:-1])
+    repeated, frequent = ([part[own > n].tobytes() for part, own in zip(parts, docs)] for n in (1, most))
     return pa.table({"group": table["group"], "repeated": pa.array(repeated, pa.binary()), "frequent": pa.array(frequent, pa.binary())})
 
 

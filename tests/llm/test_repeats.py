@@ -3,10 +3,11 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickspark.llm import repeats
-from clickspark.llm.repeats import without_repeats
+from clickspark.llm.repeats import sample_anchors, without_repeats
 
 
 def by_hand(docs):
@@ -56,3 +57,11 @@ def test_surroundings_of_a_frequent_string_are_spread():
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_anchors_spread_evenly_over_buckets(sf01):
+    """The smallest hashes of their windows are chosen, so their leading bits alone would fill the first buckets."""
+    texts = pq.read_table(f"{sf01}/documents.parquet", columns=["doc_id", "text"])
+    found = sample_anchors(texts.append_column("group", pa.array([0] * len(texts))), 30)
+    sizes = [len(x) for x in found["hashes"].to_pylist()]
+    assert len(sizes) == 30 and max(sizes) < 2 * sum(sizes) / 30
