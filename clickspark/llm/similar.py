@@ -245,7 +245,8 @@ def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
+        # Keys are small hashes; mixed once more, they spread evenly.
+        return (W.mix(hashes) >> np.uint64(32)).astype(np.int64) * buckets >> 32
 
     def listed(batches):
         for batch in W.chunks(batches, limit=4 * W.CHUNK_BYTES):
