@@ -101,7 +101,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     """Fit the model on at most ``sample_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows without it don't
-    count). Executors turn the sampled texts into features; one task learns.
+    count). Many tasks find the sample and turn it into features; only those
+    are shuffled to the one task that learns.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")
@@ -126,7 +127,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             "buckets": pa.array([model.buckets.tolist()], pa.list_(pa.int64())),
             "weights": pa.array([model.weights.tolist()], pa.list_(pa.float64())), "intercept": [model.intercept]})
 
-    learned = (sample.mapInArrow(extract, "doc_id long, toxic int, buckets binary").coalesce(1)
+    learned = (sample.mapInArrow(extract, "doc_id long, toxic int, buckets binary").repartition(1)
                .mapInArrow(learn, "buckets array<long>, weights array<double>, intercept double").collect())
     if not learned:
         return SparseModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
