@@ -39,8 +39,6 @@ MOST_REPEATS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents of one source that are put in order together.
 RUN_ROWS = 10_000
-#: NumPy draws from at most this many slots; more are halved evenly, where chance would move them by under 0.01%.
-DRAW_LIMIT = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -75,9 +73,10 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most: float = MOST
 def draw_counts(slots: Sequence[int], shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of ``shard`` each source fills, and how many it fills in the shards before.
 
-    Walks down a tree that halves the range of shards; each half's counts are
-    drawn without replacement from those of the whole. So every shard can be
-    drawn by itself, and the shards together use up ``slots`` exactly.
+    Walks down a tree that halves the range of shards. Each source's part of a
+    half is a binomial draw; then single slots change sides at random until the
+    half is full. So every shard can be drawn by itself, and the shards together
+    use up ``slots`` exactly.
     """
     inside, before = np.array(slots, np.int64), np.zeros(len(slots), np.int64)
     first, last = 0, shards
@@ -85,16 +84,11 @@ def draw_counts(slots: Sequence[int], shards: int, shard: int, seed: int) -> tup
         middle = (first + last) // 2
         take = int(inside.sum()) * (middle - first) // (last - first)
         rng = np.random.default_rng([seed, first, last])
-        left = np.zeros_like(inside)
-        rest, open_ = int(inside.sum()), take
-        for i, n in enumerate(inside):
-            rest -= int(n)
-            if rest + n > DRAW_LIMIT:
-                left[i] = min(open_, round(int(n) * open_ / (rest + int(n))))
-                left[i] = max(left[i], open_ - rest)
-            elif open_ and n:
-                left[i] = rng.hypergeometric(int(n), rest, open_)
-            open_ -= int(left[i])
+        left = rng.binomial(inside, take / max(1, int(inside.sum())))
+        while surplus := int(left.sum()) - take:
+            pool = left if surplus > 0 else inside - left
+            moved = np.minimum(rng.multinomial(abs(surplus), pool / pool.sum()), pool)
+            left = left - moved if surplus > 0 else left + moved
         if shard < middle:
             inside, last = left, middle
         else:
@@ -195,7 +189,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int =
         "doc_id", "source_no", "size", "start",
         F.explode(F.sequence(F.floor(F.col("start") / block_words),
                              F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"))
-    taken = fill_slots(sized, sources, seed).join(pieces, ["source_no", "block"]).select(
+    # Both sides grow with the documents: neither may be broadcast.
+    taken = fill_slots(sized, sources, seed).hint("merge").join(pieces, ["source_no", "block"]).select(
         "doc_id", "shard", "round",
         F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
         F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("start")).alias("end"))
@@ -212,15 +207,15 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_w
     which nothing is taken are left out; ``n_chars`` is counted anew if present.
     """
     _, taken = mix(docs, weights, block_words, seed)
-    parts = taken.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_sort(F.collect_list(F.struct("round", "first", "end"))).alias("_parts"))
-    joined = docs.join(parts, docs["doc_id"] == parts["_doc"]).drop("_doc")
+    added = max(docs.columns, key=len) + "_"  # longer than any column's name, so none has it
+    parts = taken.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("round", "first", "end"))).alias(added))
+    joined = docs.join(parts, docs["doc_id"] == parts["doc_id"]).drop(parts["doc_id"])
 
     def rebuild(batches):
         word = re.compile(WORD)
         for batch in batches:
             texts = []
-            for text, parts in zip(batch["text"].to_pylist(), batch["_parts"].to_pylist()):
+            for text, parts in zip(batch["text"].to_pylist(), batch[added].to_pylist()):
                 spans = [m.span() for m in word.finditer(text)]
                 runs: list[list[int]] = []
                 for part in parts:
