@@ -11,7 +11,7 @@ from clickspark.llm.language import identify_languages, learn_languages
 from clickspark.llm.lines import without_shared_lines
 from clickspark.llm.mixture import mix
 from clickspark.llm.neighbours import nearest
-from clickspark.llm.pair_merges import decode_texts, encode_texts
+from clickspark.llm.pair_merges import encode_and_decode
 from clickspark.llm.repeats import without_repeats
 from clickspark.llm.secrets import find_secrets
 from clickspark.llm.similar import similar_documents
@@ -110,8 +110,7 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def word_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of every document's token ids with a word-level tokenizer, and a digest of the decoded text."""
-    path = tokenizer_file("word_bpe_49k.json")
-    return decode_texts(encode_texts(_read(spark, source_dir, "documents"), path), path).select(
+    return encode_and_decode(_read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

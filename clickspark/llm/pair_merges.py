@@ -20,7 +20,8 @@ import json
 import os
 import re
 from collections import defaultdict
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -236,32 +237,46 @@ def token_texts(tokenizer_json: str) -> dict[int, str]:
     return texts | {token["id"]: token["content"] for token in described["added_tokens"]}
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every document; ``ids`` are little-endian unsigned 32-bit integers."""
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+ENCODED = "doc_id long, n_tokens long, ids binary"
+
+
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    encoder = word_encoder(tokenizer_json)
+    for batch in W.chunks(batches):
+        ids, offsets = encoder.encode(batch["text"])
+        data = ids.astype("<u4").tobytes()
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(offsets)),
+            "ids": pa.array([data[4 * a:4 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
+
+
+def _decode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    token = token_texts(tokenizer_json).__getitem__
+    for batch in batches:
+        texts = [" ".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch["ids"]]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    def encode(batches):
-        encoder = word_encoder(shared.value)
-        for batch in W.chunks(batches):
-            ids, offsets = encoder.encode(batch["text"])
-            data = ids.astype("<u4").tobytes()
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(offsets)),
-                "ids": pa.array([data[4 * a:4 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())})
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
-        encode, "doc_id long, n_tokens long, ids binary")
+def _apply(rows: DataFrame, tokenizer_path: str, steps: Sequence[Callable], schema: str) -> DataFrame:
+    """Run the steps one after another in the same worker, batch by batch."""
+    shared = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    return rows.mapInArrow(lambda batches: reduce(lambda done, step: step(done, shared.value), steps, batches), schema)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of every document; ``ids`` are little-endian unsigned 32-bit integers."""
+    return _apply(_texts(docs), tokenizer_path, [_encode], ENCODED)
 
 
 def decode_texts(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, n_tokens, ids`` of :func:`encode_texts` with ``text`` added: their tokens with a space between them."""
-    shared = tokens.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    return _apply(tokens.select("doc_id", "n_tokens", "ids"), tokenizer_path, [_decode], ENCODED + ", text string")
 
-    def decode(batches):
-        token = token_texts(shared.value).__getitem__
-        for batch in batches:
-            texts = [" ".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return tokens.select("doc_id", "n_tokens", "ids").mapInArrow(
-        decode, "doc_id long, n_tokens long, ids binary, text string")
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """What :func:`decode_texts` makes of :func:`encode_texts`, in one pass with half the workers."""
+    return _apply(_texts(docs), tokenizer_path, [_encode, _decode], ENCODED + ", text string")
