@@ -3,7 +3,9 @@
 The options keep text exact on a round trip: quotes are doubled rather than
 backslash-escaped, surrounding blanks are kept, missing values are written
 as ``NA``, NaN stays ``NaN`` and doubles are written in their shortest exact
-form. Executors write their partitions in parallel; no row passes through
+form. A text that reads ``NA`` itself would come back as missing, so it gets a
+backslash in front, as does one that has such backslashes already; the readers
+here take it off again. Executors write their partitions in parallel; no row passes through
 the Spark driver.
 """
 
@@ -36,6 +38,11 @@ READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 READ_OPTIONS.pop("emptyValue")
 
 
+def _change_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(df[c], pattern, replacement) for c in texts}) if texts else df
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write a frame as a CSV folder (header, ``NA`` for missing); return rows written.
 
@@ -43,7 +50,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     read only once.
     """
     obs = Observation("csv_rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**CSV_OPTIONS).csv(path)
+    _change_texts(df, r"\A(\\*NA)\z", r"\\$1").observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**CSV_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 
@@ -68,13 +75,17 @@ def write_predictions_csv(df: DataFrame, path: str, id_col: str = "id",
     return int(obs.get["rows"])
 
 
+def _read_texts(df: DataFrame) -> DataFrame:
+    return _change_texts(df, r"\A\\(\\*NA)\z", "$1")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder with its header, inferring column types; ``NA`` is missing."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("nullValue", "NA").option("escape", '"').csv(path))
+    return _read_texts(spark.read.option("header", "true").option("inferSchema", "true")
+                       .option("nullValue", "NA").option("escape", '"').csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder with a declared schema; a value that does not fit its
     type reads as NULL instead of failing the job."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _read_texts(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))

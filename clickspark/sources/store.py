@@ -8,7 +8,8 @@ micro-batch with the batch id as a column; a replayed batch rewrites
 identical rows, so readers that keep, per key, the row of the highest batch
 id (duplicates of one batch being equal) see every batch exactly once.
 Files of a failed attempt stay in the writer's ``_temporary`` folder, which
-readers ignore.
+readers ignore. An *event log* is a batch log whose old batches are folded into
+a version from time to time, so that reading it stays cheap.
 """
 
 from __future__ import annotations
@@ -17,12 +18,72 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickspark.session import join_path
 
 
+class EventLog:
+    """A log of events under ``root``, appended to in batches and folded into versions.
+
+    Copies of an event share its ``keys`` and all other columns, and a reader
+    gets each event once, whichever batches it came in. A fold writes all
+    batches up to one as a new version. Readers take the latest finished version
+    and the batches after it; the files they may be reading are never touched,
+    so the rows are the same before, during and after a fold.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.batches, self.versions = join_path(root, "batches"), join_path(root, "versions")
+
+    def append(self, events: DataFrame, batch_id: int) -> None:
+        """Write one batch; writing it again after a failure adds copies only."""
+        (events.select(*self.schema.names, F.lit(int(batch_id)).cast("long").alias("batch_id"))
+         .write.mode("append").partitionBy("batch_id").parquet(self.batches))
+
+    def _folded(self) -> tuple[str | None, int]:
+        """Folder of the latest finished version and the last batch in it."""
+        versions = finished_versions(self.spark, self.versions)
+        return (versions[-1], int(versions[-1].split("version=")[1].split("-")[0])) if versions else (None, -1)
+
+    def _stored_batches(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.batches)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)  # nothing has been appended yet
+
+    def _read(self, last: int | None = None) -> DataFrame:
+        version, folded = self._folded()
+        rows = self._stored_batches().where(F.col("batch_id") > folded)
+        if last is not None:
+            rows = rows.where(F.col("batch_id") <= last)
+        rows = rows.drop("batch_id")
+        if version:
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(version))
+        values = [c for c in self.schema.names if c not in self.keys]
+        events = rows.groupBy(*self.keys).agg(F.any_value(F.struct(*values)).alias("__event"))
+        return events.select(*[F.col(c) if c in self.keys else F.col(f"__event.{c}").alias(c) for c in self.schema.names])
+
+    def read(self) -> DataFrame:
+        """Every event once."""
+        return self._read()
+
+    def fold(self, last: int | None = None) -> None:
+        """Make one version of all batches up to ``last`` (by default the latest); they must be complete."""
+        if last is None:
+            last = self._stored_batches().agg(F.max("batch_id")).first()[0]
+        if last is not None and last > self._folded()[1]:
+            name = f"version={last:019d}-{new_version_id()}"
+            self._read(last).write.mode("errorifexists").parquet(join_path(self.versions, name))
+
+
 def new_version_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 

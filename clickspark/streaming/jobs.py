@@ -19,14 +19,16 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from clickspark.functions.dates import parse_view_time
 from clickspark.operators import features as FE
 from clickspark.operators.models import saved_levels, score_forest
 from clickspark.operators.reports import with_mean_cell
 from clickspark.plans.modeling import train_scoring_forest
 from clickspark.schemas import SCHEMAS
 from clickspark.session import join_path, run_folder
-from clickspark.sources.store import append_batch, read_current
+from clickspark.sources.store import EventLog, append_batch, read_current
 from clickspark.sources.tables import read_table
 
 
@@ -111,6 +113,54 @@ SELECT coalesce(v.user_id, p.user_id) AS user_id, coalesce(v.n, 0)::BIGINT AS nu
 FROM v FULL OUTER JOIN p ON v.user_id = p.user_id"""
 
 
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
+    T.StructField("ad_id", T.LongType()), T.StructField("event_time", T.TimestampNTZType())])
+#: Batches after which the activity log is folded while the stream goes on.
+FOLDED_BATCHES = 20
+
+
+def activity_log(spark: SparkSession, root: str) -> EventLog:
+    """The log that ``stream_activity_log`` keeps under ``root``; it can be read at any time."""
+    return EventLog(spark, join_path(root, "log"), ACTIVITY_SCHEMA, ["kind", "event_id"])
+
+
+def stream_activity_log(spark: SparkSession, source_dir: str, root: str | None = None,
+                        stream_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """One clean log of all page views and phone requests, from both logs as streams.
+
+    Copies are removed when the log is read, so the stream keeps no state and
+    drops nothing for lateness. Old batches are folded into one version every
+    ``FOLDED_BATCHES`` batches and at the end of a run.
+    """
+    root = _root(spark, "stream_activity_log", root)
+    folder, log = stream_dir or source_dir, activity_log(spark, root)
+    views = read_stream(spark, folder, "visits", files_per_batch).select(
+        F.lit("visit").alias("kind"), F.col("visit_id").alias("event_id"), "user_id", "ad_id",
+        parse_view_time("view_date").alias("event_time"))
+    requests = read_stream(spark, folder, "phone_requests", files_per_batch).select(
+        F.lit("phone_request").alias("kind"), F.col("request_id").alias("event_id"), "user_id", "ad_id",
+        F.col("request_date").alias("event_time"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FOLDED_BATCHES == 0:
+            log.fold(batch_id - 1)  # all batches before this one are complete
+        log.append(batch, batch_id)
+
+    query = (views.unionByName(requests).writeStream.foreachBatch(sink)
+             .option("checkpointLocation", join_path(root, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    log.fold()
+    return log.read()
+
+
+STREAM_ACTIVITY_LOG_SQL = """
+SELECT DISTINCT 'visit' AS kind, visit_id AS event_id, user_id, ad_id,
+       CASE WHEN regexp_matches(substr(view_date, 1, 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_cast(substr(view_date, 1, 19) AS TIMESTAMP) END AS event_time FROM visits
+UNION ALL SELECT DISTINCT 'phone_request', request_id, user_id, ad_id, request_date FROM phone_requests"""
+
+
 def stream_category_position_cells(spark: SparkSession, source_dir: str, root: str | None = None,
                                    stream_dir: str | None = None) -> DataFrame:
     """The flagship cells kept current from the impression stream, with the mean."""

@@ -100,6 +100,7 @@ def _arrive(spark, staging: str, name: str, chunk: str):
 @pytest.mark.parametrize("job,names,sql", [
     (ST.stream_hourly_clicks, ["impressions"], ST.STREAM_HOURLY_CLICKS_SQL),
     (ST.stream_user_activity, ["visits", "phone_requests"], ST.STREAM_USER_ACTIVITY_SQL),
+    (ST.stream_activity_log, ["visits", "phone_requests"], ST.STREAM_ACTIVITY_LOG_SQL),
     (ST.stream_category_position_cells, ["impressions"], reports.EXPECTED_CLICKS_SQL),
 ])
 def test_stream_restarts_give_batch_answer(spark, odd, job, names, sql):
@@ -115,6 +116,35 @@ def test_stream_restarts_give_batch_answer(spark, odd, job, names, sql):
     assert rows_of(again) == rows_of(out)
 
 
+def test_activity_log_is_the_same_around_folds(spark, odd, monkeypatch):
+    monkeypatch.setattr(ST, "FOLDED_BATCHES", 2)
+    names = ["visits", "phone_requests"]
+    staging, chunks = _stage_in_parts(spark, odd, names, parts=5)
+    for name in names:
+        for chunk in chunks[name]:
+            _arrive(spark, staging, name, chunk)
+    root = tempfile.mkdtemp(prefix="activity-log-")
+    out = ST.stream_activity_log(spark, odd, root=root, stream_dir=os.path.join(staging, "live"), files_per_batch=1)
+    log = ST.activity_log(spark, root)
+    versions = os.listdir(log.versions)
+    assert len(versions) > 1  # folded on the way and at the end
+    assert_matches_sql(out, odd, ST.STREAM_ACTIVITY_LOG_SQL)
+    rows = rows_of(out)
+    reader = log.read()
+    late = spark.createDataFrame([("visit", 10**15, 1, None, None)], ST.ACTIVITY_SCHEMA)
+    log.append(late, 1000)
+    log.append(late.unionByName(out.limit(5)), 1001)  # written again, with copies of older events
+    with_late = rows_of(log.read())
+    assert len(with_late) == len(rows) + 1
+    log.fold()
+    assert rows_of(log.read()) == with_late and rows_of(reader) == rows
+    newest = max(os.listdir(log.versions))
+    os.remove(os.path.join(log.versions, newest, "_SUCCESS"))  # as if the fold had been cut short
+    assert rows_of(log.read()) == with_late
+    log.fold()
+    assert rows_of(log.read()) == with_late
+
+
 def test_stream_restarts_with_rocksdb_state(spark, odd):
     """The deduplication state kept in RocksDB, as sessions from build_session
     keep it, gives the same answer across restarts."""
