@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 CLUSTER_LABELS = {-1: "Cluster Outliers", 0: "Not Clustered", 1: "Cluster 1", 2: "Cluster 2",
                   3: "Cluster 3", 4: "Cluster 4"}
 
-# Captions of the two summed measures of the position workbook.
-MEASURE_CAPTIONS = {"is_click": "Ad Clicked", "position": "Ad Position"}
-
 # Order of the forecast flag on its axis: the actual days, then the estimates.
 FORECAST_KIND_ORDER = ("actual", "estimate")
 
@@ -42,6 +39,12 @@ def member_rank(column: str | Column, manual: Sequence) -> Column:
     return F.when(place > 0, place).otherwise(F.lit(len(manual) + 1))
 
 
+def member_label(column: str | Column) -> Column:
+    """A member as an axis shows it: its plain text, 'Null' when missing."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(col.cast("string"), F.lit("Null"))
+
+
 def sort_dimension(df: DataFrame, column: str, manual: Sequence | None = None) -> DataFrame:
     """Rows in the order of an ordinal axis: ascending members (NULL last), or
     the ``manual`` member order with unlisted members after it, ascending."""

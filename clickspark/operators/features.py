@@ -98,15 +98,27 @@ def fill_categorical(rows: DataFrame) -> DataFrame:
     return rows.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in rows.columns])
 
 
-def filled_sides(cat: Catalog) -> DataFrame:
-    """Both sides with -1 for NULL or NaN in the five categorical-model features."""
-    train, score = _sides(cat)
-    rows = train.unionByName(score)
+def _filled(rows: DataFrame) -> DataFrame:
     return fill_categorical(rows.select(
         "side", "row_id", "is_click", "position", "price", "hist_ctr", "category_id",
         "search_category_id"))
 
 
+def filled_sides(cat: Catalog) -> DataFrame:
+    """Both sides with -1 for NULL or NaN in the five categorical-model features."""
+    train, score = _sides(cat)
+    return _filled(train.unionByName(score))
+
+
+def filled_training_rows(cat: Catalog) -> DataFrame:
+    return _filled(_sides(cat)[0])
+
+
+def filled_scoring_rows(cat: Catalog) -> DataFrame:
+    """The scoring side alone: a saved model needs no training rows to score it."""
+    return _filled(_sides(cat)[1])
+
+
 def factor_levels(train: DataFrame, factors=FACTORS) -> DataFrame:
     """(column_name, level, level_index, rows): each factor's distinct training
     values ranked in ascending numeric order (-1 first, 2 before 10).

@@ -9,9 +9,72 @@ day of all.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Smoothing weights that are tried, for the level and for the season.
+LEVEL_WEIGHTS = (0.0, 0.002, 0.01, 0.05)
+SEASON_WEIGHTS = (0.0, 0.02, 0.1, 0.3)
+
+# Executors need not have this package installed: the helpers here travel with the pandas function.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def smooth_seasons(values: np.ndarray, horizon: int, seasons: Sequence[int]) -> np.ndarray:
+    """Forecast the next ``horizon`` values by a smoothed level and a smoothed season.
+
+    Every season length and pair of weights runs through the values side by
+    side. The one whose forecasts of the next value were best makes the forecast.
+    """
+    best, forecast = np.inf, np.full(horizon, values.mean() if len(values) else 0.0)
+    a, g = (x.ravel() for x in np.meshgrid(LEVEL_WEIGHTS, SEASON_WEIGHTS))
+    for season in seasons:
+        rounds = len(values) // season
+        if rounds < 2:
+            continue
+        # The season starts as its mean over the first half of the rounds, which is not judged.
+        start = season * max(1, rounds // 2)
+        shape = values[:start].reshape(-1, season).mean(axis=0)
+        level = np.full(len(a), shape.mean())
+        shape = np.tile(shape - shape.mean(), (len(a), 1))
+        error = np.zeros(len(a))
+        for i in range(start, len(values)):
+            own = shape[:, i % season]
+            error += (values[i] - np.maximum(level + own, 0)) ** 2
+            before, level = level, level + a * (values[i] - own - level)
+            shape[:, i % season] = own + g * (values[i] - before - own)
+        k = int(error.argmin())
+        mean = error[k] / (len(values) - start)
+        if mean < best:
+            ahead = np.arange(len(values), len(values) + horizon) % season
+            best, forecast = mean, np.maximum(level[k] + shape[k, ahead], 0)
+    return forecast
+
+
+def seasonal_forecast(counts: DataFrame, series: str, step: str, value: str, length: int, horizon: int,
+                      seasons: Sequence[int]) -> DataFrame:
+    """(series, step, forecast) for the ``horizon`` steps after the ``length`` known ones.
+
+    ``counts`` has at most one row per series and step (0 to ``length`` - 1);
+    steps without a row count as 0. A series is as long as the time it covers,
+    whatever the number of events, so each is smoothed by one task.
+    """
+    kind = counts.schema[series].dataType.simpleString()
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        values = np.zeros(length)
+        values[rows[step].to_numpy()] = rows[value].to_numpy(float)
+        return pd.DataFrame({series: rows[series].iloc[0], step: np.arange(length, length + horizon),
+                             "forecast": smooth_seasons(values, horizon, seasons)})
+
+    return counts.select(series, step, value).groupBy(series).applyInPandas(forecast, f"{series} {kind}, {step} long, forecast double")
+
 
 def holt_forecast(df: DataFrame, series: str, time: str, value: str, horizon: int = 7,
                   alpha: float = 0.5, beta: float = 0.3) -> DataFrame:

@@ -128,7 +128,13 @@ def with_factor_text(df: DataFrame, levels: dict[str, list[int]]) -> DataFrame:
     return df
 
 
-def fit_forest(train: DataFrame, numeric: Sequence[str], levels: dict[str, list[int]] | None = None,
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows dealt out and sorted by their key, so that a fit does not depend on how they were stored."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def fit_forest(train: DataFrame, key: str, numeric: Sequence[str], levels: dict[str, list[int]] | None = None,
                label: str = "is_click", trees: int = FOREST_TREES, seed: int = 7,
                max_depth: int = FOREST_DEPTH, max_memory_mb: int = 1024,
                cache_node_ids: bool = True) -> PipelineModel:
@@ -137,7 +143,9 @@ def fit_forest(train: DataFrame, numeric: Sequence[str], levels: dict[str, list[
     The 0/1 click is a number, so each tree predicts a click share and the
     forest's mean is a probability. Factors enter as categorical features.
     Node ids of the rows are cached between levels (checkpointed to the shared
-    folder), so deep trees do not re-walk every row from the root.
+    folder), so deep trees do not re-walk every row from the root. The same
+    rows (with the unique ``key``) give the same forest in whatever order they
+    are stored.
     """
     levels = levels or {}
     indexers = category_indexers(levels)
@@ -152,7 +160,7 @@ def fit_forest(train: DataFrame, numeric: Sequence[str], levels: dict[str, list[
         cacheNodeIds=cache_node_ids)
     pipeline = Pipeline(stages=[*indexers, VectorAssembler(inputCols=inputs, outputCol="__features"),
                                 forest])
-    return pipeline.fit(with_factor_text(train, levels).withColumn(label, F.col(label).cast("double")))
+    return pipeline.fit(with_factor_text(in_key_order(train, key), levels).withColumn(label, F.col(label).cast("double")))
 
 
 def score_forest(model: PipelineModel, df: DataFrame, levels: dict[str, list[int]] | None = None):
@@ -228,8 +236,7 @@ def fit_bagged_trees(train: DataFrame, key: str, numeric: Sequence[str], levels:
     levels = levels or {}
     inputs = [f"__{c}_idx" for c in levels] + list(numeric)
     prepare = Pipeline(stages=[*category_indexers(levels), VectorAssembler(inputCols=inputs, outputCol="__features")])
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = with_factor_text(train.repartition(partitions, key).sortWithinPartitions(key), levels)
+    rows = with_factor_text(in_key_order(train, key), levels)
     rows = prepare.fit(rows).transform(rows).select(key, F.col(label).cast("double").alias(label), "__features").persist()
     bins = max([32, *[len(v) + 1 for v in levels.values()]])
 

@@ -242,7 +242,7 @@ def logistic_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 def _fit_basic_forest(spark: SparkSession, source_dir: str):
     split = basic_split(Catalog(spark, source_dir))
     train, holdout = _train_holdout(split)
-    model = MD.fit_forest(train, BASIC_FEATURES)
+    model = MD.fit_forest(train, "imp_id", BASIC_FEATURES)
     return model, train, holdout
 
 
@@ -313,7 +313,7 @@ def _experiment_metrics(train: DataFrame, scores: dict[str, DataFrame]) -> DataF
 def _score_basic(split: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     train, holdout = _train_holdout(split)
     logit, _ = MD.fit_logistic(train, BASIC_FEATURES)
-    forest = MD.fit_forest(train, BASIC_FEATURES)
+    forest = MD.fit_forest(train, "imp_id", BASIC_FEATURES)
     return train, _holdout_scores({"logistic": MD.score_logistic(logit, holdout),
                                    "forest": MD.score_forest(forest, holdout)})
 
@@ -377,7 +377,7 @@ def _forest_levels(ordered: dict[str, list[int]]) -> dict[str, list[int]]:
 
 def _score_extended(cat: Catalog) -> tuple[DataFrame, dict[str, DataFrame]]:
     train, holdout, ordered, _ = _extended(cat)
-    forest = MD.fit_forest(train, EXTENDED_NUMERIC, _forest_levels(ordered))
+    forest = MD.fit_forest(train, "row_id", EXTENDED_NUMERIC, _forest_levels(ordered))
     logit, _, design = _fit_extended_logit(train)
     return train, _holdout_scores({"forest": MD.score_forest(forest, holdout, _forest_levels(ordered)),
                                    "logistic": _score_extended_logit(logit, holdout, design)})
@@ -416,7 +416,7 @@ def experiment_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     means = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in FORWARD_FEATURES]).first().asDict()
     train, holdout = _stable(train.na.fill(means)), _stable(holdout.na.fill(means))
     logit, _ = MD.fit_logistic(train, FORWARD_FEATURES)
-    forest = MD.fit_forest(train, FORWARD_FEATURES)
+    forest = MD.fit_forest(train, "row_id", FORWARD_FEATURES)
     return _experiment_metrics(train, _holdout_scores({
         "logistic": MD.score_logistic(logit, holdout), "forest": MD.score_forest(forest, holdout)}))
 
@@ -437,7 +437,7 @@ def forest_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extended forest's mean tree prediction per holdout row."""
     train, holdout, ordered, _ = _extended(Catalog(spark, source_dir))
     levels = _forest_levels(ordered)
-    model = MD.fit_forest(train, EXTENDED_NUMERIC, levels)
+    model = MD.fit_forest(train, "row_id", EXTENDED_NUMERIC, levels)
     return MD.score_forest(model, holdout, levels).select("row_id", "score")
 
 
@@ -455,7 +455,7 @@ def model_save_reload(spark: SparkSession, source_dir: str, target_dir: str | No
     target = target_dir or run_folder(spark, "model_save_reload")
     train, holdout, ordered, levels = _extended(Catalog(spark, source_dir))
     flevels = _forest_levels(ordered)
-    forest = MD.fit_forest(train, EXTENDED_NUMERIC, flevels)
+    forest = MD.fit_forest(train, "row_id", EXTENDED_NUMERIC, flevels)
     logit, _, _ = _fit_extended_logit(train)
     stats = MD.logistic_fit_statistics(spark, logit, train.count())
     forest.save(join_path(target, "forest"))
@@ -570,12 +570,12 @@ def score_with_tree(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def _forest_training(cat: Catalog):
-    rows, levels = FE.features_categorical(cat)
-    ordered = FE.collect_levels(levels)
-    train = rows.where((F.col("side") == "train") & F.col("is_click").isNotNull())
-    sample = _stable(S.stratified_sample(train, "is_click", "row_id", FOREST_SAMPLE_SIZE,
-                                         SAMPLE_SEED))
-    return rows, sample, _forest_levels(ordered)
+    """The scoring forest's training sample, and the factor levels of all training rows."""
+    rows = _stable(FE.filled_training_rows(cat))
+    levels = FE.collect_levels(FE.factor_levels(rows))
+    sample = _stable(S.stratified_sample(rows.where(F.col("is_click").isNotNull()), "is_click", "row_id",
+                                         FOREST_SAMPLE_SIZE, SAMPLE_SEED))
+    return sample, _forest_levels(levels)
 
 
 FOREST_FEATURES_NUMERIC = ["price", "hist_ctr"]
@@ -584,8 +584,8 @@ FOREST_FEATURES_NUMERIC = ["price", "hist_ctr"]
 def train_scoring_forest(spark: SparkSession, source_dir: str, model_dir: str) -> PipelineModel:
     """Fit the 50-tree forest on the 500,000-row stratified sample and save it
     (with its factor levels inside the pipeline) to ``model_dir``."""
-    _, sample, levels = _forest_training(Catalog(spark, source_dir))
-    model = MD.fit_forest(sample, FOREST_FEATURES_NUMERIC, levels)
+    sample, levels = _forest_training(Catalog(spark, source_dir))
+    model = MD.fit_forest(sample, "row_id", FOREST_FEATURES_NUMERIC, levels)
     model.save(model_dir)
     return model
 
@@ -603,8 +603,7 @@ def score_with_forest(spark: SparkSession, source_dir: str, model_dir: str | Non
     """Train and save the scoring forest, then score every unlabelled contextual impression."""
     model_dir = model_dir or join_path(run_folder(spark, "score_with_forest"), "model")
     model = train_scoring_forest(spark, source_dir, model_dir)
-    rows, _ = FE.features_categorical(Catalog(spark, source_dir))
-    return score_rows_with(model, rows.where(F.col("side") == "score"))
+    return score_rows_with(model, FE.filled_scoring_rows(Catalog(spark, source_dir)))
 
 
 def score_batch(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -614,5 +613,4 @@ def score_batch(spark: SparkSession, source_dir: str, model_dir: str | None = No
         model_dir = join_path(run_folder(spark, "score_batch"), "model")
         train_scoring_forest(spark, source_dir, model_dir)
     model = PipelineModel.load(model_dir)
-    rows, _ = FE.features_categorical(Catalog(spark, source_dir))
-    return score_rows_with(model, rows.where(F.col("side") == "score"))
+    return score_rows_with(model, FE.filled_scoring_rows(Catalog(spark, source_dir)))

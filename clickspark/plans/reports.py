@@ -6,13 +6,15 @@ tables, what the job beside it returns; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickspark.functions.labels import CLUSTER_LABELS, label_values, member_label
 from clickspark.operators import reports as R
-from clickspark.operators.forecast import holt_forecast
-from clickspark.operators.joins import distinct_visits, labelled_contextual, user_agent_clicks
+from clickspark.operators.forecast import holt_forecast, seasonal_forecast
+from clickspark.operators.joins import clicked_contextual, distinct_visits, labelled_contextual, user_agent_clicks
 from clickspark.operators.clustering import cluster_marks
+from clickspark.session import ensure_checkpoint_dir
 from clickspark.sources.tables import Catalog
 
 _CLICKED_CELL_ROWS = """
@@ -202,6 +204,20 @@ def cluster_hourly_clicks(spark: SparkSession, source_dir: str, k: int = 3) -> D
     return cluster_marks(marks, "hour", "clicks", k)
 
 
+def dashboard_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's marks with the label and place of each on its axis, and the
+    cluster of each hour on the hourly sheet."""
+    ensure_checkpoint_dir(spark)
+    marks = R.dashboard_reports(Catalog(spark, source_dir)).checkpoint()
+    hours = marks.where((F.col("sheet") == "hour") & F.col("hour").isNotNull())
+    clusters = cluster_marks(hours, "hour", "clicks").select(F.lit("hour").alias("sheet"), "hour", "cluster")
+    member = F.when(F.col("sheet") == "position", F.col("position")).otherwise(F.col("hour"))
+    place = F.dense_rank().over(Window.partitionBy("sheet").orderBy(member.asc_nulls_first()))
+    cluster = F.when(F.col("sheet") == "hour", label_values(F.coalesce("cluster", F.lit(0)), CLUSTER_LABELS))
+    return marks.join(clusters, ["sheet", "hour"], "left").select(
+        *marks.columns, member_label(member).alias("axis_label"), place.alias("axis_order"), cluster.alias("cluster_label"))
+
+
 def histctr_bins(spark: SparkSession, source_dir: str, width: str = "0.01",
                  origin: str = "0") -> DataFrame:
     """Calibration table of historical click rate in fixed-width bins."""
@@ -276,6 +292,32 @@ def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> D
     return out.select("parent_category_id", "day", F.col("value").alias("clicks"), "kind")
 
 
+TEST_DAYS = 7
+#: Hours of a day and of a week.
+HOURLY_SEASONS = (24, 168)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and actual clicks per search parent category and hour of the last
+    week, which the forecast has not seen."""
+    cat = Catalog(spark, source_dir)
+    parents = cat.categories.where(F.col("parent_category_id").isNotNull())
+    ensure_checkpoint_dir(spark)
+    clicks = (clicked_contextual(cat.impressions).select("search_id")
+              .join(cat.searches.select("search_id", "search_date", "category_id"), "search_id").join(parents, "category_id")
+              .groupBy("parent_category_id", F.date_trunc("hour", "search_date").cast("timestamp_ntz").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("clicks"))).checkpoint()
+    first, last = clicks.agg(F.min(F.to_date("hour_start")), F.max(F.to_date("hour_start"))).first()
+    known = 24 * max(0, (last - first).days + 1 - TEST_DAYS) if first else 0
+    start = F.lit(first).cast("timestamp_ntz")
+    counts = clicks.withColumn("hour", F.timestamp_diff("HOUR", start, F.col("hour_start")))
+    ahead = seasonal_forecast(counts.where(F.col("hour") < known), "parent_category_id", "hour", "clicks", known,
+                              24 * TEST_DAYS, HOURLY_SEASONS)
+    return ahead.join(counts.drop("hour_start"), ["parent_category_id", "hour"], "left").select(
+        "parent_category_id", F.timestamp_add("HOUR", F.col("hour"), start).alias("hour_start"),
+        F.coalesce("clicks", F.lit(0).cast("long")).alias("clicks"), "forecast")
+
+
 def click_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clicks per ad category, and how many led to a later page view or phone request."""
     return R.click_outcomes(Catalog(spark, source_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from clickspark.functions.dates import parse_view_time
 from clickspark.operators.relational import distinct_events
-from clickspark.session import join_path, run_folder
+from clickspark.session import ensure_checkpoint_dir, join_path, run_folder
 from clickspark.sources.store import finished_versions, publish_version
 from clickspark.sources.tables import Catalog
 
@@ -85,15 +85,32 @@ class ActivityTable:
             F.max("last_view").alias("last_view"), F.max("last_request").alias("last_request"))
 
 
+#: Days that are merged together when a whole log is loaded.
+MERGED_DAYS = 7
+
+
 def upsert_user_activity(spark: SparkSession, source_dir: str, table_root: str | None = None,
                          days: Sequence[str] | None = None) -> DataFrame:
-    """Merge the given days of both logs (ISO dates or 'undated'; all, if None)
-    into the table under ``table_root`` and return the per-user table."""
+    """Merge days of both logs into the table under ``table_root`` and return the per-user table.
+
+    ``days`` (ISO dates or 'undated') are merged at once. Without them the whole
+    logs are loaded week by week, in the order of their days. The last week is
+    then merged once more, as every later run does with the days that late
+    events can still reach; the table stays the same.
+    """
     views, requests = dated_events(Catalog(spark, source_dir))
-    if days is not None:
-        views, requests = (log.where(F.col("batch").isin(list(days))) for log in (views, requests))
     table = ActivityTable(spark, table_root or run_folder(spark, "upsert_user_activity"))
-    table.merge(views, requests)
+    if days is not None:
+        merges = [list(days)]
+    else:
+        ensure_checkpoint_dir(spark)
+        views, requests = views.checkpoint(), requests.checkpoint()
+        found = views.select("batch").union(requests.select("batch")).distinct()
+        ordered = sorted(row["batch"] for row in found.collect())  # one row a day; 'undated' comes last
+        merges = [ordered[i:i + MERGED_DAYS] for i in range(0, len(ordered), MERGED_DAYS)]
+        merges += merges[-1:]
+    for merged in merges:
+        table.merge(*(log.where(F.col("batch").isin(merged)) for log in (views, requests)))
     return table.users()
 
 

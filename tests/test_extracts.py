@@ -69,11 +69,12 @@ def test_exported_tables_round_trip(spark, odd):
 def test_text_survives_csv_round_trip(spark):
     # made-up titles with quotes, blanks, tabs, commas and Unicode
     rows = [(1, ' padded "quoted" ', 1.5), (2, "tab\there, comma", float("nan")),
-            (3, "", None), (4, None, 0.1 + 0.2), (5, "Ёлка\nnew line", -0.0)]
+            (3, "", None), (4, None, 0.1 + 0.2), (5, "Ёлка\nnew line", -0.0),
+            (6, "NA", 0.0), (7, "\\NA", 0.0), (8, "\\\\NA", 0.0), (9, "NA\n", 0.0), (10, "NAN", 0.0)]
     df = spark.createDataFrame(rows, "id bigint, title string, price double")
     from clickspark.sources.csv import write_csv
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
-    assert write_csv(df, path) == 5
+    assert write_csv(df, path) == 10
     back = read_csv_typed(spark, path, df.schema)
     assert rows_of(back) == rows_of(df)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickspark.plans import reports
 from clickspark.sources.tables import Catalog
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, duck
 
 CASES = [
     (reports.expected_clicks, reports.EXPECTED_CLICKS_SQL),
@@ -72,6 +75,41 @@ def test_member_filter_null_semantics(spark):
     assert filter_members(df, {"c": [1, None]}).count() == 2
 
 
+def test_dashboard_marks_keep_the_reports_rows(spark, sf01):
+    marks = reports.dashboard_marks(spark, sf01).collect()
+    plain = reports.dashboard_reports(spark, sf01).collect()
+    assert sorted(map(str, (tuple(r)[:5] for r in marks))) == sorted(map(str, map(tuple, plain)))
+    clusters = {r.hour: f"Cluster {r.cluster}" for r in reports.cluster_hourly_clicks(spark, sf01).collect()}
+    for sheet in ("position", "hour", "hour_category"):
+        own = [(r, r.position if sheet == "position" else r.hour) for r in marks if r.sheet == sheet]
+        members = sorted({m for _, m in own}, key=lambda m: (m is not None, m or 0))
+        for r, member in own:
+            assert r.axis_label == ("Null" if member is None else str(member))
+            assert r.axis_order == 1 + members.index(member)
+            assert r.cluster_label == (clusters.get(r.hour, "Not Clustered") if sheet == "hour" else None)
+
+
+def test_forecast_backtest(spark, odd):
+    """The test week holds every hour of each series, beats the mean, and never changes the forecast."""
+    source = os.path.join(os.path.dirname(odd), "sf0.1")
+    rows = reports.forecast_backtest(spark, source).collect()
+    series = {r.parent_category_id for r in rows}
+    assert len(rows) == len({(r.parent_category_id, r.hour_start) for r in rows}) == 168 * len(series)
+    assert all(math.isfinite(r.forecast) and r.forecast >= 0 for r in rows)
+    first = min(r.hour_start for r in rows)
+    con = duck(source)
+    clicks = con.execute("""
+        SELECT k.parent_category_id, date_trunc('hour', s.search_date), count(DISTINCT imp_id) FROM impressions i
+        JOIN searches s ON i.search_id = s.search_id JOIN categories k ON s.category_id = k.category_id
+        WHERE object_type = 3 AND is_click = 1 AND parent_category_id IS NOT NULL GROUP BY ALL""").fetchall()
+    actual = {(p, t): n for p, t, n in clicks}
+    assert all(r.clicks == actual.get((r.parent_category_id, r.hour_start), 0) for r in rows)
+    begin = min(t for _, t, _ in clicks).replace(hour=0)
+    hours = (first - begin).total_seconds() / 3600
+    mean = {p: sum(n for q, t, n in clicks if q == p and t < first) / hours for p in series}
+    assert sum((r.clicks - r.forecast) ** 2 for r in rows) < 0.8 * sum((r.clicks - mean[r.parent_category_id]) ** 2 for r in rows)
+
+
 def test_cluster_labels_and_manual_order(spark, sf01):
     from clickspark.functions.labels import (CLUSTER_LABELS, FORECAST_KIND_ORDER, label_values,
                                              sort_dimension)
