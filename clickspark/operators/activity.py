@@ -18,9 +18,6 @@ from clickspark.operators.joins import labelled_contextual
 from clickspark.operators.relational import distinct_events
 from clickspark.sources.tables import Catalog
 
-#: Tasks that share the rows of one user in the join with the counts per user.
-SPREAD = 16
-
 
 def events_per_user(log: DataFrame, key: str, name: str) -> DataFrame:
     """Distinct events per user_id value, NULL included; the NULL group counts
@@ -50,18 +47,15 @@ def user_activity(cat: Catalog) -> DataFrame:
             .join(views, "user_id", "left"))
 
 
-def with_activity_counts(rows: DataFrame, cat: Catalog, key: str = "row_id") -> DataFrame:
+def with_activity_counts(rows: DataFrame, cat: Catalog) -> DataFrame:
     """Left-join the user's phone-request and page-view counts onto feature rows.
 
     Counts are aggregated per user before the join (one row per user), so the
-    join never multiplies rows; users without activity get NULL. A very active
-    user's rows are spread over ``SPREAD`` tasks by their key.
+    join never multiplies rows; users without activity get NULL. Adaptive
+    execution splits the rows of a very active user over several tasks.
     """
     phones, views = _known_user_counts(cat)
-    counts = phones.join(views, "user_id", "full").withColumn(
-        "__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    spread = rows.withColumn("__part", F.pmod(F.hash(key), F.lit(SPREAD)))
-    return spread.join(counts, ["user_id", "__part"], "left").drop("__part")
+    return rows.join(phones.join(views, "user_id", "full"), "user_id", "left")
 
 
 def user_click_profile(cat: Catalog) -> DataFrame:
@@ -112,12 +106,14 @@ def most_active_user(cat: Catalog) -> DataFrame:
 def user_history(cat: Catalog, user: DataFrame | int) -> DataFrame:
     """One user's stored page views and phone requests in time order (NULL last),
     then source, then event id; repeated rows kept as stored."""
-    keys = user if isinstance(user, DataFrame) else cat.spark.range(1).select(
-        F.lit(int(user)).cast("long").alias("user_id"))
-    visits = cat.visits.join(keys, "user_id", "left_semi").select(
+    def own(log: DataFrame) -> DataFrame:
+        # A given id is a plain filter, which reaches the scan.
+        return log.join(user, "user_id", "left_semi") if isinstance(user, DataFrame) else log.where(F.col("user_id") == int(user))
+
+    visits = own(cat.visits).select(
         F.lit("visit").alias("source"), F.col("visit_id").alias("event_id"), "ad_id",
         parse_view_time("view_date").alias("event_time"), F.col("view_date").alias("raw_time"))
-    phones = cat.phone_requests.join(keys, "user_id", "left_semi").select(
+    phones = own(cat.phone_requests).select(
         F.lit("phone_request").alias("source"), F.col("request_id").alias("event_id"), "ad_id",
         F.col("request_date").alias("event_time"), format_time("request_date").alias("raw_time"))
     return visits.unionByName(phones).orderBy(F.col("event_time").asc_nulls_last(),

@@ -1,10 +1,8 @@
-"""Forecast of summed clicks per series with Holt's linear exponential smoothing.
+"""Forecast of summed clicks per series by exponential smoothing with a season.
 
-A series is short (one value per day of the span), so each series is
-smoothed with the ``aggregate`` higher-order function over its ordered
-values, inside the JVM; series are independent and spread over tasks by the
-grouping. Days without clicks count as 0, from a series' first day to the last
-day of all.
+Spark adds the events up to one value per series and day or hour, which leaves
+short series. Each is then smoothed by one task; series are independent. Steps
+without events count as 0, from a series' first step to the last one of all.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Season lengths that are tried for daily values: none, and a week.
+DAILY_SEASONS = (1, 7)
 #: Smoothing weights that are tried, for the level and for the season.
 LEVEL_WEIGHTS = (0.0, 0.002, 0.01, 0.05)
 SEASON_WEIGHTS = (0.0, 0.02, 0.1, 0.3)
@@ -61,52 +61,35 @@ def seasonal_forecast(counts: DataFrame, series: str, step: str, value: str, len
                       seasons: Sequence[int]) -> DataFrame:
     """(series, step, forecast) for the ``horizon`` steps after the ``length`` known ones.
 
-    ``counts`` has at most one row per series and step (0 to ``length`` - 1);
-    steps without a row count as 0. A series is as long as the time it covers,
-    whatever the number of events, so each is smoothed by one task.
+    ``counts`` has at most one row per series and step (0 to ``length`` - 1). A
+    series begins with its first row; later steps without one count as 0.
     """
     kind = counts.schema[series].dataType.simpleString()
 
     def forecast(rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.zeros(length)
-        values[rows[step].to_numpy()] = rows[value].to_numpy(float)
+        first = rows[step].min()
+        values = np.zeros(length - first)
+        values[rows[step].to_numpy() - first] = rows[value].to_numpy(float)
         return pd.DataFrame({series: rows[series].iloc[0], step: np.arange(length, length + horizon),
                              "forecast": smooth_seasons(values, horizon, seasons)})
 
     return counts.select(series, step, value).groupBy(series).applyInPandas(forecast, f"{series} {kind}, {step} long, forecast double")
 
 
-def holt_forecast(df: DataFrame, series: str, time: str, value: str, horizon: int = 7,
-                  alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
-    """(series, time, value, kind): the actual daily values ('actual') and
-    ``horizon`` smoothed estimates after the last day ('estimate')."""
-    daily = df.groupBy(series, time).agg(F.sum(value).cast("double").alias("value"))
-    last = daily.agg(F.max(time)).first()[0]  # all series are known up to the same day
-    spans = daily.groupBy(series).agg(F.min(time).alias("first")).withColumn(
-        "last", F.lit(last).cast(daily.schema[time].dataType))
-    grid = spans.select(series, "last", F.explode(F.sequence("first", "last")).alias(time))
-    g, d = grid.alias("g"), daily.alias("d")
-    cond = F.col(f"g.{series}").eqNullSafe(F.col(f"d.{series}")) & (F.col(f"g.{time}") == F.col(f"d.{time}"))
-    filled = g.join(d, cond, "left").select(
-        F.col(f"g.{series}").alias(series), F.col(f"g.{time}").alias(time), F.col("g.last").alias("last"),
-        F.coalesce(F.col("d.value"), F.lit(0.0)).alias("value"))
-    ordered = filled.groupBy(series, "last").agg(
-        F.array_sort(F.collect_list(F.struct(time, "value"))).alias("points"))
-    a, b = F.lit(alpha), F.lit(beta)
-    first_value = F.col("points")[0]["value"]
-    state = F.aggregate(
-        F.slice("points", F.lit(2), F.size("points")),
-        F.struct(first_value.alias("level"), F.lit(0.0).alias("trend")),
-        lambda acc, p: F.struct(
-            (a * p["value"] + (F.lit(1.0) - a) * (acc["level"] + acc["trend"])).alias("level"),
-            (b * ((a * p["value"] + (F.lit(1.0) - a) * (acc["level"] + acc["trend"]))
-                  - acc["level"]) + (F.lit(1.0) - b) * acc["trend"]).alias("trend")))
-    fitted = ordered.withColumn("state", state)
-    estimates = fitted.select(
-        series, F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h"), "last", "state")
-    estimates = estimates.select(
-        series, F.date_add("last", F.col("h")).alias(time),
-        F.greatest(F.lit(0.0), F.col("state.level") + F.col("h") * F.col("state.trend")).alias("value"),
-        F.lit("estimate").alias("kind"))
-    actual = filled.select(series, time, "value", F.lit("actual").alias("kind"))
-    return actual.unionByName(estimates)
+def daily_forecast(df: DataFrame, series: str, day: str, value: str, horizon: int = 7) -> DataFrame:
+    """(series, day, value, kind): the actual daily sums ('actual') and ``horizon``
+    estimates after the last day of all ('estimate')."""
+    daily = df.groupBy(series, day).agg(F.sum(value).cast("double").alias("value"))
+    first, last = daily.agg(F.min(day), F.max(day)).first()
+    length = (last - first).days + 1 if first else 0
+    start = F.lit(first).cast(daily.schema[day].dataType)
+    steps = daily.select(series, F.datediff(day, start).alias("step"), "value")
+    spans = steps.groupBy(series).agg(F.min("step").alias("first"))
+    grid = spans.select(series, F.explode(F.sequence("first", F.lit(length - 1))).alias("step"))
+    known = grid.alias("g").join(steps.alias("s"), F.col(f"g.{series}").eqNullSafe(F.col(f"s.{series}"))
+                                 & (F.col("g.step") == F.col("s.step")), "left")
+    actual = known.select(F.col(f"g.{series}").alias(series), F.date_add(start, F.col("g.step")).alias(day),
+                          F.coalesce("s.value", F.lit(0.0)).alias("value"), F.lit("actual").alias("kind"))
+    ahead = seasonal_forecast(steps, series, "step", "value", length, horizon, DAILY_SEASONS)
+    return actual.unionByName(ahead.select(series, F.date_add(start, F.col("step").cast("int")).alias(day),
+                                           F.col("forecast").alias("value"), F.lit("estimate").alias("kind")))

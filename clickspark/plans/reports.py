@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.labels import CLUSTER_LABELS, label_values, member_label
 from clickspark.operators import reports as R
-from clickspark.operators.forecast import holt_forecast, seasonal_forecast
+from clickspark.operators.forecast import daily_forecast, seasonal_forecast
 from clickspark.operators.joins import clicked_contextual, distinct_visits, labelled_contextual, user_agent_clicks
 from clickspark.operators.clustering import cluster_marks
 from clickspark.session import ensure_checkpoint_dir
@@ -277,7 +277,7 @@ GROUP BY ALL"""
 
 def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> DataFrame:
     """Daily clicks of click-visit pairs per search parent category, with a
-    seven-day smoothed forecast flagged 'estimate' after the actual days."""
+    seven-day seasonal forecast flagged 'estimate' after the actual days."""
     cat = Catalog(spark, source_dir)
     visits = (distinct_visits(cat).where(F.col("user_id").isNotNull()
                                          & F.col("view_time").isNotNull())
@@ -288,7 +288,7 @@ def forecast_clicks(spark: SparkSession, source_dir: str, horizon: int = 7) -> D
     clicks = (user_agent_clicks(cat).groupBy("user_id", "parent_category_id")
               .agg(F.sum("is_click").alias("n")))
     pairs = clicks.join(visits, "user_id").withColumn("clicks", F.col("visits") * F.col("n"))
-    out = holt_forecast(pairs, "parent_category_id", "day", "clicks", horizon)
+    out = daily_forecast(pairs, "parent_category_id", "day", "clicks", horizon)
     return out.select("parent_category_id", "day", F.col("value").alias("clicks"), "kind")
 
 

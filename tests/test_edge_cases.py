@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from clickspark.operators.forecast import holt_forecast
+from clickspark.operators.forecast import daily_forecast
 from clickspark.operators.sampling import sample_target, stratified_sample
 from clickspark.plans import modeling
 from clickspark.plans.quality import clean_table, quarantine_table
@@ -43,7 +43,7 @@ def test_log_without_rejected_rows(spark, tmp_path):
 def test_forecast_starts_after_the_last_day_of_all_series(spark):
     day = datetime.date(2026, 3, 1)
     rows = [("a", day + datetime.timedelta(i), 5.0) for i in range(6)] + [("b", day + datetime.timedelta(i), 5.0) for i in range(4)]
-    found = holt_forecast(spark.createDataFrame(rows, "s string, d date, v double"), "s", "d", "v", horizon=2)
+    found = daily_forecast(spark.createDataFrame(rows, "s string, d date, v double"), "s", "d", "v", horizon=2)
     first = found.where("kind = 'estimate'").groupBy("s").agg(F.min("d").alias("d")).collect()
     assert {r.s: r.d for r in first} == {"a": day + datetime.timedelta(6), "b": day + datetime.timedelta(6)}
 
