@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.dates import format_time, parse_view_time
-from clickspark.operators.joins import labelled_contextual
-from clickspark.operators.relational import distinct_events
+from clickspark.operators.joins import clicked_contextual, distinct_visits, labelled_contextual
+from clickspark.operators.relational import distinct_events, select_by_keys
+from clickspark.operators.sessions import sessions
 from clickspark.sources.tables import Catalog
 
 
@@ -108,7 +109,7 @@ def user_history(cat: Catalog, user: DataFrame | int) -> DataFrame:
     then source, then event id; repeated rows kept as stored."""
     def own(log: DataFrame) -> DataFrame:
         # A given id is a plain filter, which reaches the scan.
-        return log.join(user, "user_id", "left_semi") if isinstance(user, DataFrame) else log.where(F.col("user_id") == int(user))
+        return select_by_keys(log, user, "user_id") if isinstance(user, DataFrame) else log.where(F.col("user_id") == int(user))
 
     visits = own(cat.visits).select(
         F.lit("visit").alias("source"), F.col("visit_id").alias("event_id"), "ad_id",
@@ -197,3 +198,38 @@ def activity_measures(cat: Catalog) -> DataFrame:
         for log, counts in logs])
     return (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
             .agg(F.max("known").alias("known"), *[F.sum(m).alias(m) for m in MEASURES]).where("known").drop("known"))
+
+
+def user_sessions(cat: Catalog, pause_minutes: int = 30) -> DataFrame:
+    """Each user's searches, page views and phone requests in sessions, with the clicks of the searches."""
+    clicks = clicked_contextual(cat.impressions).groupBy("search_id").agg(F.count(F.lit(1)).alias("clicks"))
+    searches = cat.searches.select("search_id", "user_id", F.col("search_date").alias("time")).join(clicks, "search_id", "left")
+    views = distinct_visits(cat).select("user_id", F.col("view_time").alias("time"))
+    requests = distinct_events(cat.phone_requests, "request_id").select("user_id", F.col("request_date").alias("time"))
+    counts = ("searches", "views", "phone_requests", "clicks")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    events = reduce(DataFrame.unionByName, [
+        log.select("user_id", "time", *[own.get(c, zero).alias(c) for c in counts]) for log, own in (
+            (searches, {"searches": one, "clicks": F.coalesce("clicks", zero)}), (views, {"views": one}),
+            (requests, {"phone_requests": one}))])
+    return sessions(events, "user_id", "time", counts, pause_minutes)
+
+
+def search_terms(cat: Catalog) -> DataFrame:
+    """How often each text was searched, by how many users, and the clicks on the ads shown with it.
+
+    Case and white space don't tell terms apart. Impressions are counted per
+    search first, and users as distinct pairs, so a popular term is combined
+    before the shuffle.
+    """
+    text = F.btrim(F.regexp_replace(F.lower("search_query"), r"\s+", " "))
+    searches = cat.searches.select("search_id", "user_id", text.alias("term")).where(F.col("term") != "")
+    shown = labelled_contextual(cat.impressions).groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("is_click") == 1).alias("clicks"))
+    per_user = searches.join(shown, "search_id", "left").groupBy("term", "user_id").agg(
+        F.count(F.lit(1)).alias("searches"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    zero = F.lit(0).cast("long")
+    return per_user.groupBy("term").agg(
+        F.sum("searches").alias("searches"), F.count("user_id").alias("users"),
+        F.coalesce(F.sum("impressions"), zero).alias("impressions"), F.coalesce(F.sum("clicks"), zero).alias("clicks"),
+        F.try_divide(F.sum("clicks"), F.sum("impressions")).alias("ctr"))

@@ -19,14 +19,15 @@ from clickspark.session import ensure_checkpoint_dir
 
 #: Fits of one number of segments, each from other starting centres; the best one counts.
 RESTARTS = 3
+#: Different points that one task holds.
+TASK_POINTS = 20_000
 
 
-def _scaled_logs(rows: DataFrame, measures: Sequence[str]) -> list[Column]:
-    """ln(1 + measure), scaled to [0, 1] by its range over ``rows``; 0 where all are equal."""
-    logs = [F.log1p(F.col(m).cast("double")) for m in measures]
-    ends = rows.agg(*[f(c) for c in logs for f in (F.min, F.max)]).first()
+def _scaled(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """The values scaled to [0, 1] by their range over ``rows``; 0 where all are equal."""
+    ends = rows.agg(*[f(c) for c in values for f in (F.min, F.max)]).first()
     return [(c - low) / (high - low) if low is not None and high > low else F.lit(0.0)
-            for c, low, high in zip(logs, ends[::2], ends[1::2])]
+            for c, low, high in zip(values, ends[::2], ends[1::2])]
 
 
 def separation(total: float, within: float, n: int, k: int) -> float:
@@ -54,22 +55,28 @@ def _best_model(points: DataFrame, features: Sequence[str], sizes: Sequence[int]
         return max(pool.map(fit, [(k, seed) for k in sizes for seed in range(RESTARTS)]), key=lambda found: found[:3])[3]
 
 
-def with_segments(rows: DataFrame, measures: Sequence[str], number_by: str, sizes: Sequence[int] = range(2, 11)) -> DataFrame:
-    """Add ``cluster``: the row's segment by its ``measures`` (counts, not null), or 0 if all of them are 0.
+def with_segments(rows: DataFrame, measures: Sequence[str], number_by: str, sizes: Sequence[int] = range(2, 11),
+                  counts: bool = True) -> DataFrame:
+    """Add ``cluster``: the row's segment by its ``measures`` (not null).
 
-    The number of segments is the one of ``sizes`` that separates them best.
-    They are numbered from 1 by their ascending mean of ``number_by``. With
-    fewer than three different points all rows are in segment 1.
+    The number of segments is the one of ``sizes`` that separates them best;
+    only sizes below the number of different points are tried, and without any
+    all rows are in segment 1. Segments are numbered from 1 by their ascending
+    mean of ``number_by``. With ``counts`` the measures are compared by their
+    logarithms, and rows where all of them are 0 get cluster 0.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    active = F.greatest(*measures) > 0 if len(measures) > 1 else F.col(measures[0]) > 0
+    active = F.greatest(F.lit(0), *measures) > 0 if counts else F.lit(True)
     features = [f"__{m}" for m in measures]
     counted = rows.where(active).groupBy(*measures).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    scales = dict(zip(features, _scaled_logs(counted, measures)))
+    plain = [F.col(m).cast("double") for m in measures]
+    scales = dict(zip(features, _scaled(counted, [F.log1p(c) for c in plain] if counts else plain)))
     assembler = VectorAssembler(inputCols=features, outputCol="__features")
     # In a fixed order, so that every run starts from the same centres.
-    points = assembler.transform(counted.repartitionByRange(*measures).sortWithinPartitions(*measures).withColumns(scales)).persist()
-    sizes = [k for k in sizes if k < points.count()]
+    different = counted.count()
+    points = assembler.transform(counted.repartitionByRange(1 + different // TASK_POINTS, *measures)
+                                 .sortWithinPartitions(*measures).withColumns(scales)).persist()
+    sizes = [k for k in sizes if k < different]
     if not sizes:
         points.unpersist()
         return rows.withColumn("cluster", F.when(active, 1).otherwise(0))

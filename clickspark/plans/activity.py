@@ -117,3 +117,38 @@ SELECT a.ad_id, a.category_id, a.is_context,
        coalesce(v.n, 0)::BIGINT AS num_views, coalesce(p.n, 0)::BIGINT AS num_phone_requests
 FROM ads a LEFT JOIN i ON a.ad_id = i.ad_id LEFT JOIN v ON a.ad_id = v.ad_id
 LEFT JOIN p ON a.ad_id = p.ad_id"""
+
+
+def user_sessions(spark: SparkSession, source_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Each user's events in sessions that end with a pause of more than ``pause_minutes``."""
+    return A.user_sessions(Catalog(spark, source_dir), pause_minutes)
+
+
+USER_SESSIONS_SQL = """
+WITH c AS (SELECT search_id, count(DISTINCT imp_id) AS n FROM impressions WHERE object_type = 3 AND is_click = 1 GROUP BY 1),
+e AS (
+  SELECT s.user_id, s.search_date AS t, 1 AS s, 0 AS v, 0 AS p, coalesce(c.n, 0) AS c FROM searches s LEFT JOIN c ON s.search_id = c.search_id
+  UNION ALL
+  SELECT user_id, CASE WHEN regexp_matches(substr(view_date, 1, 19), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_cast(substr(view_date, 1, 19) AS TIMESTAMP) END, 0, 1, 0, 0
+  FROM (SELECT DISTINCT visit_id, user_id, view_date FROM visits)
+  UNION ALL SELECT user_id, request_date, 0, 0, 1, 0 FROM (SELECT DISTINCT request_id, user_id, request_date FROM phone_requests)),
+o AS (SELECT *, t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > INTERVAL 30 MINUTES AS pause FROM e
+      WHERE user_id IS NOT NULL AND t IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN pause THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY t) AS k FROM o)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, sum(s)::BIGINT AS searches, sum(v)::BIGINT AS views,
+       sum(p)::BIGINT AS phone_requests, sum(c)::BIGINT AS clicks FROM n GROUP BY user_id, k"""
+
+
+def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Searches, users, impressions and clicks of each searched text."""
+    return A.search_terms(Catalog(spark, source_dir))
+
+
+SEARCH_TERMS_SQL = """
+WITH s AS (SELECT search_id, user_id, trim(regexp_replace(lower(search_query), '\\s+', ' ', 'g')) AS term FROM searches),
+i AS (SELECT DISTINCT imp_id, search_id, is_click FROM impressions WHERE object_type = 3 AND is_click IS NOT NULL)
+SELECT term, count(DISTINCT s.search_id)::BIGINT AS searches, count(DISTINCT user_id)::BIGINT AS users,
+       count(imp_id)::BIGINT AS impressions, count(*) FILTER (WHERE is_click = 1)::BIGINT AS clicks,
+       CASE WHEN count(imp_id) > 0 THEN (count(*) FILTER (WHERE is_click = 1))::DOUBLE / count(imp_id) END AS ctr
+FROM s LEFT JOIN i ON s.search_id = i.search_id WHERE term <> '' GROUP BY term"""

@@ -6,7 +6,8 @@ import random
 import pytest
 
 from clickspark.operators.history import counts_before, followed_by
-from clickspark.plans import modeling, reports
+from clickspark.operators.sessions import sessions
+from clickspark.plans import activity, modeling, reports
 from tests.conftest import assert_matches_sql
 
 START = dt.datetime(2026, 3, 2)
@@ -72,3 +73,28 @@ def test_later_events_leave_features_unchanged(spark, tmp_path, odd):
 def test_click_outcomes_match_sql(spark, request, folder):
     source = request.getfixturevalue(folder)
     assert_matches_sql(reports.click_outcomes(spark, source), source, reports.CLICK_OUTCOMES_SQL)
+
+
+def test_sessions_equal_a_plain_walk(spark):
+    """Sessions run over midnight, and a pause of exactly the limit does not end one."""
+    rng = random.Random(4)
+    seen = [(user, START + dt.timedelta(minutes=rng.randrange(4 * 1440) // 15 * 15), 1) for user in (1, 1, 1, 2, 3, None) for _ in range(90)]
+    seen += [(7, START + dt.timedelta(minutes=30 * i), 1) for i in range(200)] + [(2, None, 1)]
+    expected = []
+    for user in (1, 2, 3, 7):
+        times = sorted(t for u, t, _ in seen if u == user and t)
+        groups = [[times[0]]]
+        for t in times[1:]:
+            if t - groups[-1][-1] > dt.timedelta(minutes=30):
+                groups.append([])
+            groups[-1].append(t)
+        expected += [(user, g[0], g[-1], len(g)) for g in groups]
+    found = sessions(spark.createDataFrame(seen, "u int, t timestamp_ntz, n int"), "u", "t", ["n"])
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("job,sql", [(activity.user_sessions, activity.USER_SESSIONS_SQL), (activity.search_terms, activity.SEARCH_TERMS_SQL)])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_sessions_and_terms_match_sql(spark, request, folder, job, sql):
+    source = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, source), source, sql)
