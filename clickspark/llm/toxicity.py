@@ -74,7 +74,6 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSetti
     seen = np.zeros(size, np.int32)
     for example in examples:
         seen[example] += 1
-    examples = [example[seen[example] > 1] for example in examples]
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     penalty = np.full(size + 1, settings.l1)
     penalty[size] = 0  # the intercept
@@ -85,7 +84,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSetti
 
     for _ in range(settings.epochs):
         for example, label in zip(examples, labels):
-            at = np.append(example, size)
+            at = np.append(example[seen[example] > 1], size)
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             root = np.sqrt(n[at])
@@ -120,9 +119,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                 "buckets": pa.array([bucket[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())})
 
     def learn(batches):
-        rows = [row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "toxic", "buckets")))]
-        rows.sort(key=lambda row: W.mix(np.array([row[0]], np.int64).view(np.uint64))[0])
-        model = fit_ftrl([np.frombuffer(row[2], np.int32) for row in rows], np.array([row[1] for row in rows]), settings)
+        # One array for all features: thousands of small ones would stay in the worker's memory.
+        parts = [(batch["doc_id"].to_numpy(), batch["toxic"].to_numpy(), *W.text_bytes(batch["buckets"])) for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        ids, labels, data, offsets = zip(*parts)
+        ids, labels, ends = np.concatenate(ids), np.concatenate(labels), np.cumsum(np.concatenate([np.diff(x) for x in offsets])) // 4
+        buckets, starts = np.concatenate(data).view(np.int32), np.append(0, ends[:-1])
+        del parts, data
+        by = np.lexsort((ends - starts, labels, W.mix(ids.astype(np.int64).view(np.uint64))))
+        model = fit_ftrl([buckets[starts[i]:ends[i]] for i in by], labels[by], settings)
         yield pa.RecordBatch.from_pydict({
             "buckets": pa.array([model.buckets.tolist()], pa.list_(pa.int64())),
             "weights": pa.array([model.weights.tolist()], pa.list_(pa.float64())), "intercept": [model.intercept]})
