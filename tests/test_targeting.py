@@ -104,3 +104,23 @@ def test_scoring_drift_equals_a_plain_computation(spark, sf01, odd):
         there, back = (share_distance(frame, "v", "side", sides, ordered).first() for sides in (("x", "y"), ("y", "x")))
         assert there.distance == back.distance == 0.5
         assert share_distance(frame, "v", "side", ("x", "z"), ordered).first().distance is None
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_attribute_clicks_match_sql(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    assert_matches_sql(targeting.attribute_clicks(spark, source), source, targeting.ATTRIBUTE_CLICKS_SQL)
+
+
+def test_click_effects_solve_their_equations(spark, sf01):
+    rows = targeting.click_effects(spark, sf01).collect()
+    effect = {(r.factor, r.id): r.effect for r in rows}
+    shown = spark.read.parquet(f"{sf01}/impressions.parquet").where(
+        "object_type = 3 AND is_click IS NOT NULL AND position IS NOT NULL").dropDuplicates(["imp_id"]).toPandas()
+    q, f = (np.array([effect[kind, i] for i in shown[c]]) for kind, c in (("ad", "ad_id"), ("position", "position")))
+    assert len(rows) == shown.ad_id.nunique() + shown.position.nunique()
+    clicks, appeal = shown.is_click.groupby(shown.position).sum(), shown.assign(q=q).groupby("position").q.sum()
+    assert all(effect["position", p] == pytest.approx(clicks[p] / appeal[p]) for p in clicks.index)
+    clicks, rate = shown.is_click.groupby(shown.ad_id).sum(), shown.assign(f=f).groupby("ad_id").f.sum()
+    assert all(effect["ad", a] == pytest.approx((clicks[a] + 1) / (1 + rate[a])) for a in clicks.index)
+    assert (f * q).sum() == pytest.approx(shown.is_click.sum()) and np.mean([r.effect for r in rows if r.factor == "ad"]) == pytest.approx(1)
