@@ -12,7 +12,8 @@ result is exact, and blocks are skipped as far as the data have structure.
 
 Vectors that are null, zero or of another length than most, or that hold a null
 or non-finite component, take no part. Equal scores go to the smaller id. With
-fewer candidates than places, all of them are returned. Ids are unique.
+fewer candidates than places, all of them are returned. Of rows with the same
+id only the one with the largest vector counts, components compared in order.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     good = vectors.where(F.col("vec_id").isNotNull() & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
     lengths = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    return good.where(F.size("vector") == (lengths.n if lengths else 0))
+    return good.where(F.size("vector") == (lengths.n if lengths else 0)).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def build_curves(vectors: DataFrame, curves: int = CURVES, seed: int = 5) -> DataFrame:

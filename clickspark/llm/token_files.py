@@ -10,6 +10,9 @@ ascending order of ``doc_id``:
 * ``data``: the ids, coded by :mod:`clickspark.llm.rans` in segments that have
   their own states and checksum, so they can be decoded in parallel.
 
+The strings of special tokens in a text are ordinary text, as the tokenizer
+files' own guide has it: they are cut into pieces and never become special ids.
+
 A null text is written like an empty one: its end id alone. Repeated rows are
 written again, rows without a ``doc_id`` come first.
 """

@@ -22,7 +22,8 @@ def test_results_equal_all_inner_products(spark, monkeypatch):
     values[700:900] = values[700]  # many ties
     rows = [(i * 2, v.tolist()) for i, v in enumerate(values)]
     odd = [(9000, None), (9020, [0.0] * 16), (9040, [1.0] * 15 + [None]), (9060, [float("nan")] * 16), (9080, [1.0]), (9100, [])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    again = [(i, v) for i, v in rows[::7]] + [(i, [x - 1 for x in v]) for i, v in rows[:40]]  # repeated, and with a smaller vector
+    table = spark.createDataFrame(rows + odd + again, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest(table).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
