@@ -14,6 +14,10 @@ each of which works on all that the one before kept:
    digest for each document.
 
 Each result is written to the shared work folder and read again.
+
+Null and empty texts are neither toxic nor copies; the mixture leaves them out,
+as they have no words. Rows that share a ``doc_id`` stay or go together. A table
+without rows gives a result without rows.
 """
 
 from __future__ import annotations
