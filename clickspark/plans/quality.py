@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.session import join_path, run_folder
+from clickspark.session import join_path, run_folder, shuffles_for
 from clickspark.sources.store import publish_version
 from clickspark.sources.tables import Catalog
 
@@ -45,7 +45,9 @@ def load_impressions(spark: SparkSession, source_dir: str, table_root: str | Non
     """Run the load checks and publish the clean and quarantine tables; return the
     folder of the new version (``outcome=clean`` and ``outcome=quarantine``)."""
     root = table_root or join_path(run_folder(spark, "clean_impressions"), "impressions_checked")
-    return publish_version(classify_impressions(Catalog(spark, source_dir)), root, ["outcome"])
+    cat = Catalog(spark, source_dir)
+    with shuffles_for(spark, cat.impressions.count() + cat.searches.count()):
+        return publish_version(classify_impressions(cat), root, ["outcome"])
 
 
 def clean_table(spark: SparkSession, version_dir: str) -> DataFrame:

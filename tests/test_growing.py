@@ -40,3 +40,11 @@ def test_forest_is_saved_whole(spark, clicks, tmp_path):
     again = G.Forest.load(spark, str(tmp_path / "forest"))
     scored = clicks.select(forest.score().alias("a"), again.score().alias("b"))
     assert scored.where("a <> b OR a < 0 OR a > 1").count() == 0 and scored.select("a").distinct().count() > 10
+
+
+def test_task_size_does_not_grow_with_the_tables(spark):
+    from clickspark.session import TASK_ROWS, shuffles_for
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffles_for(spark, 100 * TASK_ROWS + 1):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "101"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
