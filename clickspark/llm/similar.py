@@ -46,14 +46,16 @@ MAP_WORDS = 16
 FREQUENT = 100_000
 #: Shingles counted together when looking for frequent ones.
 COUNTED_TOGETHER = 4_000_000
-#: Prefix entries in one bucket of lists.
+#: List entries in one bucket of lists.
 BUCKET_ENTRIES = 1_000_000
+#: List entries made together, whatever the number of texts they come from.
+LISTED_TOGETHER = 500_000
 #: Sets in a list from which on it is long, so that its pairs are found by several tasks.
 LONG_LIST = 10_000
 #: Rows of long lists in one of these tasks, and as many again of sets outside the largest components.
 TASK_ROWS = 200_000
 #: Pairs of list entries looked at together.
-BLOCK_PAIRS = 2_000_000
+BLOCK_PAIRS = 1_000_000
 #: Bits of the map of documents whose sets are compared in full.
 MAP_BITS = 23
 _TOP = np.uint64(1 << 63)
@@ -86,6 +88,12 @@ class Sets:
     def text(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def only(self, texts: np.ndarray) -> Sets:
+        """The sets of some of the texts."""
+        sizes = self.sizes[texts]
+        starts = np.cumsum(sizes) - sizes
+        return Sets(self.shingles[np.repeat(self.starts[texts] - starts, sizes) + np.arange(sizes.sum())], sizes, starts)
+
     def names(self) -> np.ndarray:
         """A hash of each whole set."""
         total = np.zeros(len(self.sizes) + 1, np.uint64)
@@ -130,6 +138,20 @@ def choose_boundary(sizes: dict[int, int], scanned: float, percent: int = PERCEN
     return options[int(np.argmin(cost))]
 
 
+def count_entries(sizes: np.ndarray, boundary: int, percent: int) -> np.ndarray:
+    """Number of keys under which a set of each size is listed."""
+    first = prefix_size(sizes, percent, 2)
+    return (np.where(sizes * 100 >= boundary * percent, prefix_size(sizes, percent, 1), 0)
+            + np.where((sizes <= boundary) & (sizes > 1), first * (first - 1) // 2, 0))
+
+
+def listed_together(sizes: np.ndarray, names: np.ndarray, boundary: int, percent: int) -> list[np.ndarray]:
+    """The different sets of a batch in parts of about ``LISTED_TOGETHER`` entries, so that memory doesn't grow with their number."""
+    different = np.sort(np.unique(names, return_index=True)[1])
+    ends = np.cumsum(count_entries(sizes[different], boundary, percent))
+    return np.split(different, np.searchsorted(ends, np.arange(LISTED_TOGETHER, ends[-1], LISTED_TOGETHER)))
+
+
 def entries(sets: Sets, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which the sets are listed, and the text of each."""
     text = sets.text()
@@ -211,7 +233,11 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[Order, float]:
         held, size = [], 0
 
         def row():
-            found, times = np.unique(np.concatenate(held), return_counts=True)
+            shingles = np.concatenate(held)
+            held.clear()
+            shingles.sort()
+            at = np.flatnonzero(np.insert(shingles[1:] != shingles[:-1], 0, True))
+            found, times = shingles[at], np.diff(at, append=len(shingles))
             sample = found < np.uint64(1 << 54)
             keep = (times > 2) | sample
             return pa.RecordBatch.from_pydict({"shingle": pa.array(found[keep].view(np.int64)), "n": pa.array(times[keep])})
@@ -221,7 +247,7 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[Order, float]:
             size += len(held[-1])
             if size > COUNTED_TOGETHER:
                 yield row()
-                held, size = [], 0
+                size = 0
         if size:
             yield row()
 
@@ -248,26 +274,27 @@ def list_sets(docs: DataFrame, n: int, percent: int, order: Order, boundary: int
         return (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
 
     def listed(batches):
-        for batch in W.chunks(batches, limit=4 * W.CHUNK_BYTES):
+        for batch in W.chunks(batches):
             sets = shingle_sets(batch, n, shared.value)
             names = sets.names()
-            first = np.zeros(len(names), bool)
-            first[np.unique(names, return_index=True)[1]] = True
-            keys, text = entries(sets, boundary, percent)
-            keep = first[text]
-            keys, nodes = keys[keep], names[text[keep]]
-            by = np.argsort(keys)
-            keys, nodes = keys[by], nodes[by]
-            bucket = bucket_of(keys)
-            more = 2 + np.flatnonzero(keys[2:] == keys[:-2])
-            bucket[more] = buckets + bucket_of(nodes[more].view(np.uint64))
-            by = np.argsort(bucket, kind="stable")
-            keys, nodes = keys[by], nodes[by]
-            ends = np.searchsorted(bucket[by], np.arange(2 * buckets + 1))
-            used = np.flatnonzero(np.diff(ends))
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(used), "keys": pa.array([keys[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary()),
-                "nodes": pa.array([nodes[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary())})
+            for part in listed_together(sets.sizes, names, boundary, percent):
+                yield by_bucket(sets.only(part), names[part])
+
+    def by_bucket(sets: Sets, names: np.ndarray) -> pa.RecordBatch:
+        keys, text = entries(sets, boundary, percent)
+        nodes = names[text]
+        by = np.argsort(keys)
+        keys, nodes = keys[by], nodes[by]
+        bucket = bucket_of(keys)
+        more = 2 + np.flatnonzero(keys[2:] == keys[:-2])
+        bucket[more] = buckets + bucket_of(nodes[more].view(np.uint64))
+        by = np.argsort(bucket, kind="stable")
+        keys, nodes = keys[by], nodes[by]
+        ends = np.searchsorted(bucket[by], np.arange(2 * buckets + 1))
+        used = np.flatnonzero(np.diff(ends))
+        return pa.RecordBatch.from_pydict({
+            "bucket": pa.array(used), "keys": pa.array([keys[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary()),
+            "nodes": pa.array([nodes[ends[i]:ends[i + 1]].tobytes() for i in used], pa.binary())})
 
     def group(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
@@ -475,7 +502,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
         return described.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     order, scanned = frequent_shingles(docs, n)
     boundary = choose_boundary(sizes, scanned, percent)
-    total = sum(count * int(prefix_size(np.array(size), percent, 1)) for size, count in sizes.items())
+    total = sum(count * int(count_entries(np.array(size), boundary, percent)) for size, count in sizes.items())
     lists = stored(list_sets(docs.where("doc_id is not null"), n, percent, order, boundary, 1 + total // BUCKET_ENTRIES), "shingle-lists")
 
     links = linked(stored(possible(leader_pairs(lists), sets, percent), "leader-pairs"), docs, sets, n, percent)

@@ -117,6 +117,19 @@ def test_pairs_apart_equal_all_pairs_of_different_labels(monkeypatch):
                              and label[a] != label[b] and min(size[a], size[b]) * 100 >= max(size[a], size[b]) * 75]
 
 
+@pytest.mark.parametrize("boundary", [0, 11, 400])
+def test_entries_of_many_sets_are_not_made_at_once(monkeypatch, boundary):
+    monkeypatch.setattr(similar, "LISTED_TOGETHER", 5000)
+    sizes = np.random.default_rng(2).integers(0, 90, 300)
+    sets = similar.Sets(np.arange(sizes.sum()).astype(np.uint64), sizes, np.cumsum(sizes) - sizes)
+    parts = similar.listed_together(sizes, np.arange(300), boundary, 75)
+    made = [similar.entries(sets.only(part), boundary, 75) for part in parts]
+    assert max(len(keys) for keys, _ in made) < 5400
+    text = np.concatenate([part[text] for part, (_, text) in zip(parts, made)])
+    keys, whole = similar.entries(sets, boundary, 75)
+    assert sorted(zip(np.concatenate([k for k, _ in made]).tolist(), text.tolist())) == sorted(zip(keys.tolist(), whole.tolist()))
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
