@@ -1,5 +1,6 @@
 """Trees grown together, against MLlib's trees and the number of passes over the rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +49,15 @@ def test_task_size_does_not_grow_with_the_tables(spark):
     with shuffles_for(spark, 100 * TASK_ROWS + 1):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "101"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_rows_are_followed_to_the_wanted_leaves_only(monkeypatch):
+    monkeypatch.setattr(G, "STEP_ROWS", 7)
+    # Bins 0 and 1 of the first feature lead to node 1, others to node 2, which the second feature splits into 3 and 4.
+    right = np.array([[0, 0, 1, 1], [0] * 4, [0, 1, 1, 1], [0] * 4, [0] * 4], bool)
+    tree = G.Tree(np.array([0, 0, 1, 0, 0]), np.array([1, 1, 3, 3, 4]), right, np.ones((5, 2), np.int64), np.zeros(5), 2)
+    bins = np.random.default_rng(1).integers(0, 4, (2, 50)).astype(np.uint8)
+    leaf = np.where(bins[0] < 2, 1, np.where(bins[1] < 1, 3, 4))
+    assert (tree.leaf_of(bins) == leaf).all()
+    rows, found = tree.reach(bins, np.arange(0, 50, 2), np.array([4]))
+    assert (found == 4).all() and rows.tolist() == [i for i in range(0, 50, 2) if leaf[i] == 4]
