@@ -281,3 +281,16 @@ def test_tree_pruning_laws(spark, sf01):
         assert small.complexity == pytest.approx((small.relative_cost - large.relative_cost) / (large.splits - small.splits))
     chosen = [r for r in rows if r.selected]
     assert len(chosen) == 1 and chosen[0].cv_cost == min(r.cv_cost for r in rows) < 1
+
+
+def test_regression_reads_its_rows_once(spark):
+    from clickspark.operators.models import fit_logistic
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value: float) -> float:
+        read.add(1)
+        return value
+
+    rows = spark.range(1000).selectExpr("id", "double(id % 17) AS price", "int(id * 7919 % 101 < 20 + id % 17) AS is_click")
+    fit_logistic(rows.withColumn("price", F.udf(counted, "double")("price")), ["price"])
+    assert 1000 <= read.value < 3000
