@@ -51,6 +51,19 @@ def test_task_size_does_not_grow_with_the_tables(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_a_task_reads_a_small_part_of_a_large_file(spark, tmp_path):
+    from clickspark.session import shuffles_for
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    path = str(tmp_path / "log")
+    spark.range(5_000_000, numPartitions=1).selectExpr("xxhash64(id) AS imp_id").write.option("parquet.block.size", 1 << 20).parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with shuffles_for(spark, 1):
+        rows = spark.read.parquet(path).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert rows < 1_500_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_rows_are_followed_to_the_wanted_leaves_only(monkeypatch):
     monkeypatch.setattr(G, "STEP_ROWS", 7)
     # Bins 0 and 1 of the first feature lead to node 1, others to node 2, which the second feature splits into 3 and 4.
