@@ -34,7 +34,9 @@ from clickspark.llm.tokens import PieceEncoder, piece_encoder
 
 END_ID = 0
 #: A block is closed after this many ids. A task holds one block in memory.
-BLOCK_IDS = 1 << 22
+BLOCK_IDS = 1 << 20
+#: Bytes of text encoded at a time.
+CHUNK_BYTES = 1 << 20
 BLOCKS = ("shard int, block int, first long, doc_ids array<long>, lengths array<long>, "
           "frequencies binary, data binary")
 
@@ -69,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 "frequencies": pa.array([table.to_bytes()], pa.binary()),
                 "data": pa.array([Coder(table).encode(ids)], pa.binary())})
 
-        for batch in W.chunks(batches):
+        for batch in W.chunks(batches, limit=CHUNK_BYTES):
             ids, offsets = encode_texts(encoder, batch["text"], end_id)
             docs.append(batch["doc_id"].to_pylist())
             lengths.append(np.diff(offsets))

@@ -20,6 +20,8 @@ from clickspark.llm import words as W
 REMEMBERED = 2_000_000
 #: Pieces encoded in one string.
 JOINED = 500
+#: Strings handed to the tokenizer at a time: what it returns takes far more memory than the ids.
+BATCH = 20
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -92,8 +94,9 @@ class PieceEncoder:
         pieces = [text[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
         n = int(joins.sum())
         groups = [b"".join(pieces[i:min(n, i + JOINED)]) for i in range(0, n, JOINED)] + pieces[n:]
-        encoded = self.tokenizer.encode_batch_fast([g.decode() for g in groups], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        ids = np.concatenate([
+            np.array(encoded.ids, np.uint32) for i in range(0, len(groups), BATCH)
+            for encoded in self.tokenizer.encode_batch_fast([g.decode() for g in groups[i:i + BATCH]], add_special_tokens=False)])
         sizes = (ends - starts)[order]
         token_ends = np.cumsum(self.lengths[ids])
         stops = np.searchsorted(token_ends, np.cumsum(sizes), "right")

@@ -2,13 +2,16 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from clickspark.llm import rans
 from clickspark.llm.token_files import digests, read_token_files, tokenizer_file, write_token_files
+from clickspark.llm.tokens import PieceEncoder
 from clickspark.session import run_folder
 
 
@@ -53,3 +56,23 @@ def test_empty_table(spark):
     path = run_folder(spark, "test-token-files")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_file())
     assert read_token_files(spark, path).count() == 0
+
+
+def test_the_tokenizer_gets_little_text_at_a_time():
+    class Watched:
+        """Passes everything on and notes how much text comes at once."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.most = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.most = max(self.most, sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = PieceEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    text = " ".join(f"word{i}" for i in range(50_000))
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = watched = Watched(encoder.tokenizer)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == expected
+    assert watched.most < len(text) / 4
