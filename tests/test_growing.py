@@ -74,3 +74,13 @@ def test_rows_are_followed_to_the_wanted_leaves_only(monkeypatch):
     assert (tree.leaf_of(bins) == leaf).all()
     rows, found = tree.reach(bins, np.arange(0, 50, 2), np.array([4]))
     assert (found == 4).all() and rows.tolist() == [i for i in range(0, 50, 2) if leaf[i] == 4]
+
+
+def test_rows_with_few_combinations_of_bins_go_down_the_trees_by_combination():
+    rng = np.random.default_rng(3)
+    features = [G.Feature("a", np.arange(31.0)), G.Feature("b", np.arange(7.0), True)]
+    bins, clicks = np.stack([rng.integers(0, f.bins, 50_000) for f in features]).astype(np.uint8), rng.integers(0, 2, 50_000).astype(np.uint8)
+    every, click, own = G.combine(features, bins, clicks)
+    assert every.shape[1] == len(click) == 2 * 32 * 8
+    assert (every[:, own] == bins).all() and (click[own] == clicks).all()
+    assert G.combine(features, bins[:, :100], clicks[:100]) is None
