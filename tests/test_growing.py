@@ -84,3 +84,12 @@ def test_rows_with_few_combinations_of_bins_go_down_the_trees_by_combination():
     assert every.shape[1] == len(click) == 2 * 32 * 8
     assert (every[:, own] == bins).all() and (click[own] == clicks).all()
     assert G.combine(features, bins[:, :100], clicks[:100]) is None
+
+
+def test_large_shuffles_split_the_partitions_of_frequent_keys(spark):
+    from clickspark.session import shuffles_for
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    before = spark.conf.get(key)
+    with shuffles_for(spark, 1):
+        assert spark.conf.get(key) == "16MB"
+    assert spark.conf.get(key) == before
