@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickspark import session
 from clickspark.operators import models as MD
 from clickspark.operators.trees import cut_back, tree_nodes
 from clickspark.plans import modeling as MP
@@ -187,6 +188,35 @@ def test_bootstrap_resample_is_complete_and_reproducible(spark, odd):
     assert weights.exceptAll(again).count() == 0 and again.exceptAll(weights).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_incomplete_rows_leave_before_the_joins(spark, request, folder, capsys):
+    cat = Catalog(spark, request.getfixturevalue(folder))
+    rows = MP.FE.complete_training_rows(cat)
+    rows.explain()
+    plan = capsys.readouterr().out.splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet [imp_id" in line)
+    assert all(f"isnotnull({c}#" in plan[scan - 1] for c in ("is_click", "hist_ctr", "position"))
+    found = sorted(rows.collect())
+    assert found and found == sorted(MP.tree_rows(cat).select(rows.columns).collect())
+
+
+def test_rows_of_a_frequent_ad_are_dealt_out(spark, sf01, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", "16KB")
+    monkeypatch.setattr(session, "SKEWED_BYTES", "16KB")
+    small = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.shuffle.partitions": "40"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        sizes = [r["count"] for r in MP._stable_tree_rows(Catalog(spark, sf01)).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == MP.tree_rows(Catalog(spark, sf01)).count()
+    assert max(sizes) < 0.09 * sum(sizes)  # the most frequent ad has a tenth of the impressions
+
+
 def test_logistic_importance_is_absolute_z(spark, sf01):
     terms = {r.term: r for r in MP.logistic_basic(spark, sf01).collect()}
     imp = {r.term: r for r in MP.logistic_importance(spark, sf01).collect()}
